@@ -10,7 +10,7 @@ NaN is treated as missing wherever values are counted, averaged or ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.constants import KPI_ID_COLUMNS, ROWS_PER_DAY, TREND_DAY_CHOICES
@@ -42,7 +42,7 @@ def distinct_kpi_cells(kpi: DataFrame) -> DataFrame:
     return numbered_distinct(kpi, "cell")
 
 
-def last_rows(kpi: DataFrame, measure: str, days: int = 1, cell: str | None = None) -> DataFrame:
+def last_rows(kpi: DataFrame, measure: str, days: int = 1, cell=None) -> DataFrame:
     """Last ``24 * days`` rows of each cell (or one cell), numbered oldest first.
 
     The window counts rows, not hours.  Newest first means time descending
@@ -56,7 +56,7 @@ def last_rows(kpi: DataFrame, measure: str, days: int = 1, cell: str | None = No
     value = _measure(kpi, measure)
     rows = kpi.where(F.col("cell").isNotNull())
     if cell is not None:
-        rows = rows.where(F.col("cell") == F.lit(cell))
+        rows = rows.where(F.col("cell") == (cell if isinstance(cell, Column) else F.lit(cell)))
     newest_first = Window.partitionBy("cell").orderBy(F.col("ts").desc_nulls_first(), F.col("src_row").desc())
     kept = (rows.select("cell", "ts", "src_row", value.alias("value"))
             .withColumn("_rn", F.row_number().over(newest_first))
@@ -66,7 +66,7 @@ def last_rows(kpi: DataFrame, measure: str, days: int = 1, cell: str | None = No
                        "ts", "src_row", "value")
 
 
-def kpi_trend(kpi: DataFrame, cell: str, measure: str, days: int = 1) -> DataFrame:
+def kpi_trend(kpi: DataFrame, cell, measure: str, days: int = 1) -> DataFrame:
     """One cell's last ``24 * days`` rows of a measure: (position, ts, src_row, value)."""
     return last_rows(kpi, measure, days, cell).select("position", "ts", "src_row", "value")
 
