@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from cellwatch.functions.values import nan_to_null
 
-_DAY = F.expr("INTERVAL 24 HOURS")
+
+
+def _day():
+    return F.expr("INTERVAL 24 HOURS")
 
 
 def ticket_keys(enriched: DataFrame, kpi: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def ticket_kpi_context(enriched: DataFrame, kpi: DataFrame,
     rows = kpi.where(F.col("ts").isNotNull()).select(
         "cell", F.to_date("ts").alias("_day"), "ts", "src_row", *measures)
     cand = (_day_buckets(keys, [-1, 0]).join(rows, ["cell", "_day"])
-            .where((F.col("ts") > F.col("reported") - _DAY) & (F.col("ts") <= F.col("reported"))))
+            .where((F.col("ts") > F.col("reported") - _day()) & (F.col("ts") <= F.col("reported"))))
     best = cand.groupBy("ticket_id", "reported", "cell").agg(
         F.max_by(F.struct("src_row", "ts", *measures), F.struct("ts", "src_row")).alias("_k"))
     return (keys.join(best, ["ticket_id", "reported", "cell"], "left")
@@ -51,8 +54,8 @@ def ticket_kpi_before_after(enriched: DataFrame, kpi: DataFrame, measure: str =
     keys = ticket_keys(enriched, kpi)
     rows = kpi.where(F.col("ts").isNotNull()).select(
         "cell", F.to_date("ts").alias("_day"), "ts", nan_to_null(F.col(f"`{measure}`")).alias("v"))
-    start = F.col("reported") - _DAY
-    end = F.col("reported") + _DAY
+    start = F.col("reported") - _day()
+    end = F.col("reported") + _day()
     cand = (_day_buckets(keys, [-1, 0, 1]).join(rows, ["cell", "_day"])
             .where((F.col("ts") >= start) & (F.col("ts") < end)))
     before = F.col("ts") < F.col("reported")

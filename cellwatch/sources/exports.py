@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from cellwatch.constants import EXPORT_COLUMNS, EXPORT_TIME_PATTERN
-from cellwatch.functions.values import null_if_missing
+from cellwatch.constants import EXPORT_COLUMNS, EXPORT_TIME_PATTERN, MISSING_TOKENS
 
 # The 11 export fields in header order, with the types they are converted to.
 EXPORT_SCHEMA = StructType([
@@ -32,19 +31,26 @@ EXPORT_SCHEMA = StructType([
     StructField("description", StringType()),
 ])
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# A quoted field ("..." with "" for a quote, written as an unrolled loop with
+# possessive quantifiers so long fields never recurse per character), a plain
+# field (no leading quote, no comma) or an empty field.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN = r'[^,"][^,]*+'
+_FIELD = r"(?:" + _QUOTED + "|" + _PLAIN + "|)"
 # A whole record: fields separated by commas, nothing left over (an unclosed quote fails).
-RECORD_PATTERN = r"^" + _FIELD + r"(?:," + _FIELD + r")*\z"
+RECORD_PATTERN = r"^" + _FIELD + r"(?:," + _FIELD + r")*+\z"
 # One field after a leading comma; records get a comma prepended so every match is non-empty.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
+FIELD_PATTERN = r",(" + _QUOTED + "|" + _PLAIN + "|)"
 WHOLE_NUMBER = r"^-?[0-9]+$"
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 
-def _unquote(f):
-    inner = F.regexp_replace(F.expr(f"substring({f}, 2, length({f}) - 2)"), '""', '"')
-    return F.when(F.col(f).startswith('"'), inner).otherwise(F.col(f))
+def _clean_field(x):
+    """Unquote one field and turn the missing tokens into null (also when quoted)."""
+    unquoted = F.when(x.startswith('"'),
+                      F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"')).otherwise(x)
+    return F.when(~unquoted.isin(*MISSING_TOKENS), unquoted)
 
 
 def _parse_time(c):
@@ -53,36 +59,32 @@ def _parse_time(c):
 
 
 def parse_export_records(records: DataFrame) -> DataFrame:
-    """All non-empty, non-header records with typed fields and a ``reason`` (null when good)."""
+    """All non-empty, non-header records with typed fields and a ``reason`` (null when good).
+
+    Each step is its own projection over an array of fields, cleaned once with
+    ``transform``, so every record is scanned by each expression only once.
+    """
     body = records.where((F.col("line_no") != 1) & (F.col("line") != F.lit("")))
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD_PATTERN), 1)
-    raw = body.select("file_name", "line_no", "line",
-                      F.col("line").rlike(RECORD_PATTERN).alias("_wellformed"), fields.alias("_f"))
-    named = raw.select("*", *[null_if_missing(F.get("_f", i)).alias(f"_s{i}") for i in range(11)])
-    text = named.select("*", *[_unquote(f"_s{i}").alias(f"_v{i}") for i in range(11)])
-    # Missing tokens are checked again after unquoting ("NA" in quotes is still missing).
-    vals = [null_if_missing(F.col(f"_v{i}")) for i in range(11)]
-    typed = text.select(
-        "file_name", "line_no", "line", "_wellformed", F.size("_f").alias("_n"),
-        *[vals[i].alias(f"_t{i}") for i in range(11)])
-    reported, cleared, alarms = F.col("_t1"), F.col("_t9"), F.col("_t6")
-    rep_ts, clr_ts = _parse_time(reported), _parse_time(cleared)
-    alarm_ok = alarms.isNull() | (alarms.rlike(WHOLE_NUMBER) & alarms.try_cast("bigint").isNotNull())
+    split = body.select("file_name", "line_no", "line",
+                        F.col("line").rlike(RECORD_PATTERN).alias("_wellformed"),
+                        F.transform(fields, _clean_field).alias("_v"))
+    named = split.select("file_name", "line_no", "line", "_wellformed", F.size("_v").alias("_n"),
+                         *[F.get("_v", i).alias(f.name) for i, f in enumerate(EXPORT_SCHEMA.fields)])
+    typed = named.select(
+        "*", _parse_time(F.col("reported")).alias("_rep"), _parse_time(F.col("cleared")).alias("_clr"),
+        F.when(F.col("alarm_count").rlike(WHOLE_NUMBER), F.col("alarm_count").try_cast("bigint")).alias("_alarms"))
     reason = (F.when(~F.col("_wellformed"), F.lit("malformed_quotes"))
               .when(F.col("_n") != 11, F.lit("field_count"))
-              .when(reported.isNotNull() & rep_ts.isNull(), F.lit("bad_reported"))
-              .when(cleared.isNotNull() & clr_ts.isNull(), F.lit("bad_cleared"))
-              .when(~alarm_ok, F.lit("bad_alarm_count")))
-    broken = ~F.col("_wellformed") | (F.col("_n") != 11)
-    out_cols = []
-    for i, field in enumerate(EXPORT_SCHEMA.fields):
-        c = F.col(f"_t{i}")
-        if field.name in ("reported", "cleared"):
-            c = _parse_time(c)
-        elif field.name == "alarm_count":
-            c = F.when(alarm_ok, c.try_cast("bigint"))
-        out_cols.append(F.when(~broken, c).cast(field.dataType).alias(field.name))
-    return typed.select(*out_cols, "file_name", "line_no", "line", reason.alias("reason"))
+              .when(F.col("reported").isNotNull() & F.col("_rep").isNull(), F.lit("bad_reported"))
+              .when(F.col("cleared").isNotNull() & F.col("_clr").isNull(), F.lit("bad_cleared"))
+              .when(F.col("alarm_count").isNotNull() & F.col("_alarms").isNull(), F.lit("bad_alarm_count")))
+    out = []
+    for f in EXPORT_SCHEMA.fields:
+        c = {"reported": F.col("_rep"), "cleared": F.col("_clr"), "alarm_count": F.col("_alarms")}.get(
+            f.name, F.col(f.name))
+        out.append(c.cast(f.dataType).alias(f.name))
+    return typed.select(*out, "file_name", "line_no", "line", reason.alias("reason"))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

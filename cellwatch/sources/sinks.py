@@ -20,6 +20,9 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": CSV_TIME_FORMAT,
     "timestampFormat": CSV_TIME_FORMAT,
     "encoding": "UTF-8",
+    # Spark trims blanks around values on write by default; text must survive unchanged.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
