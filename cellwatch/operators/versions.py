@@ -19,11 +19,16 @@ from cellwatch.operators.enrich import filter_radio_equipment, issue_type
 
 
 def latest_version(tickets: DataFrame, order_by: str = "extracted") -> DataFrame:
-    """One row per non-null ticket_id: its row with the greatest ``order_by``."""
+    """One row per non-null ticket_id: its row with the greatest ``order_by``.
+
+    Rows tied on ``order_by`` are ordered by their remaining columns (null
+    lowest), so the choice is the same on every run and after every retry.
+    """
     others = [c for c in tickets.columns if c != "ticket_id"]
+    key = F.struct(F.col(order_by), *[F.col(c) for c in others if c != order_by])
     return (tickets.where(F.col("ticket_id").isNotNull())
             .groupBy("ticket_id")
-            .agg(F.max_by(F.struct(*others), F.col(order_by)).alias("_r"))
+            .agg(F.max_by(F.struct(*others), key).alias("_r"))
             .select("ticket_id", *[F.col(f"_r.{c}").alias(c) for c in others]))
 
 

@@ -23,7 +23,12 @@ from cellwatch.sources import sinks
 LATEST_VERSION_SQL = """
 latest AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY extracted DESC) AS rn
+    SELECT *, row_number() OVER (
+      PARTITION BY ticket_id
+      ORDER BY extracted DESC, reported DESC NULLS LAST, equipment_type DESC NULLS LAST,
+               equipment_index DESC NULLS LAST, degraded_kpi DESC NULLS LAST, root_cause DESC NULLS LAST,
+               alarm_count DESC NULLS LAST, status DESC NULLS LAST, severity DESC NULLS LAST,
+               cleared DESC NULLS LAST, description DESC NULLS LAST) AS rn
     FROM trouble_tickets WHERE ticket_id IS NOT NULL)
   WHERE rn = 1
 )"""
