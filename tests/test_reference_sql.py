@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-MODULES = ["tickets", "geo", "kpi", "quality", "feeds"]
+MODULES = ["tickets", "geo", "kpi", "quality", "feeds", "streams"]
 
 
 def _cases():
