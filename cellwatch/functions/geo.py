@@ -52,6 +52,36 @@ def sector_ring(lon, lat, azimuth, radius_km, width: float = BEAM_WIDTH_DEG,
     return F.when(known, F.array(site, *arc, site))
 
 
+def add_sector_ring(df, lon, lat, azimuth, radius_km, name: str = "ring", width: float = BEAM_WIDTH_DEG,
+                    points: int = ARC_POINTS, radius_of_earth_km: float = EARTH_RADIUS_KM):
+    """``df`` with the wedge ring of ``sector_ring`` added as column ``name``.
+
+    The ring is built in stages (inputs, then sines and cosines, then bearings,
+    then arc latitudes, then the points) so that every trigonometric term is
+    computed once per row.  Spark keeps the stages apart because their
+    expressions are reused, and each stage compiles to compact code even when
+    the inputs are themselves expressions of an upstream plan.
+    """
+    tmp = [f"_ring_{k}" for k in ("lon", "lat", "az", "r", "p", "l", "d", "sp", "cp", "sd", "cd")]
+    s = df.select("*", _col(lon).alias(tmp[0]), _col(lat).alias(tmp[1]), _col(azimuth).alias(tmp[2]),
+                  _col(radius_km).alias(tmp[3]))
+    s = s.select("*", F.radians(tmp[1]).alias(tmp[4]), F.radians(tmp[0]).alias(tmp[5]),
+                 (F.col(tmp[3]) / F.lit(radius_of_earth_km)).alias(tmp[6]))
+    s = s.select("*", F.sin(tmp[4]).alias(tmp[7]), F.cos(tmp[4]).alias(tmp[8]), F.sin(tmp[6]).alias(tmp[9]),
+                 F.cos(tmp[6]).alias(tmp[10]))
+    thetas = [f"_ring_t{j}" for j in range(points)]
+    lats = [f"_ring_q{j}" for j in range(points)]
+    s = s.select("*", *[F.radians(b).alias(t) for b, t in zip(beam_bearings(F.col(tmp[2]), width, points), thetas)])
+    sp, cp, sd, cd = (F.col(c) for c in tmp[7:11])
+    s = s.select("*", *[F.asin(sp * cd + cp * sd * F.cos(t)).alias(q) for t, q in zip(thetas, lats)])
+    arc = [F.array(F.degrees(F.col(tmp[5]) + F.atan2(F.sin(t) * sd * cp, cd - sp * F.sin(q))), F.degrees(q))
+           for t, q in zip(thetas, lats)]
+    site = F.array(tmp[0], tmp[1])
+    known = F.col(tmp[0]).isNotNull() & F.col(tmp[1]).isNotNull() & F.col(tmp[2]).isNotNull() \
+        & F.col(tmp[3]).isNotNull()
+    return s.withColumn(name, F.when(known, F.array(site, *arc, site))).drop(*tmp, *thetas, *lats)
+
+
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance in km by the haversine formula."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellwatch.constants import (
     AVAILABILITY_TICKET, KPI_TICKET, LAYER_AVAILABILITY, LAYER_KPI, LAYER_SITES,
 )
-from cellwatch.functions.geo import ring_geojson, round_half_even, sector_ring
+from cellwatch.functions.geo import add_sector_ring, ring_geojson, round_half_even
 from cellwatch.operators.tickets import filter_province, filter_report_day
 
 
@@ -46,9 +46,9 @@ def ticket_footprints(enriched_with_flag: DataFrame) -> DataFrame:
     bearing is told apart from a stored one.
     """
     rows = enriched_with_flag.where(F.col("issue_type") == F.lit(KPI_TICKET))
-    ring = sector_ring("longitude", "latitude", "azimuth", "ta")
-    return rows.select("ticket_id", "sector", "azimuth", "ta", ring.alias("ring"),
-                       (~F.col("_azimuth_filled")).alias("azimuth_known"))
+    rows = rows.select("ticket_id", "sector", "azimuth", "ta", "longitude", "latitude", "_azimuth_filled")
+    return add_sector_ring(rows, "longitude", "latitude", "azimuth", "ta").select(
+        "ticket_id", "sector", "azimuth", "ta", "ring", (~F.col("_azimuth_filled")).alias("azimuth_known"))
 
 
 def footprint_vertices(footprints: DataFrame) -> DataFrame:
@@ -67,8 +67,9 @@ def footprint_geojson(footprints: DataFrame) -> DataFrame:
 
 def sector_coverage_polygons(sectors: DataFrame) -> DataFrame:
     """Wedge of every inventory row from its own position, azimuth and rounded TA."""
-    ring = sector_ring("longitude", "latitude", "azimuth", round_half_even("ta", 3))
-    return sectors.select("src_row", "site", "sector", ring.alias("ring"))
+    rows = sectors.select("src_row", "site", "sector", "longitude", "latitude", "azimuth", "ta")
+    return add_sector_ring(rows, "longitude", "latitude", "azimuth", round_half_even("ta", 3)).select(
+        "src_row", "site", "sector", "ring")
 
 
 def province_footprint_collection(footprints_with_province: DataFrame, salt_buckets: int = 64) -> DataFrame:

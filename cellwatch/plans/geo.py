@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.constants import KPI_TICKET
-from cellwatch.functions.geo import ring_geojson, sector_ring
+from cellwatch.functions.geo import add_sector_ring, ring_geojson
 from cellwatch.operators import geo as G
 from cellwatch.operators import spatial as S
 from cellwatch.plans import inputs
@@ -98,9 +98,10 @@ def province_footprint_collection(spark: SparkSession, folder: str) -> DataFrame
 
 
 def _footprints_with_province(enriched: DataFrame) -> DataFrame:
-    rows = enriched.where(F.col("issue_type") == F.lit(KPI_TICKET))
-    return rows.select("province", "ticket_id", "sector",
-                       sector_ring("longitude", "latitude", "azimuth", "ta").alias("ring"))
+    rows = enriched.where(F.col("issue_type") == F.lit(KPI_TICKET)).select(
+        "province", "ticket_id", "sector", "longitude", "latitude", "azimuth", "ta")
+    return add_sector_ring(rows, "longitude", "latitude", "azimuth", "ta").select(
+        "province", "ticket_id", "sector", "ring")
 
 
 def sector_coverage_polygons(spark: SparkSession, folder: str) -> DataFrame:
