@@ -58,7 +58,9 @@ def add_sector_ring(df, lon, lat, azimuth, radius_km, name: str = "ring", width:
 
     The ring is built in stages (inputs, then sines and cosines, then bearings,
     then arc latitudes, then the points) so that every trigonometric term is
-    computed once per row.  Spark keeps the stages apart because their
+    computed once per row.  A boolean ``<name>_known`` column tells whether the
+    ring is non-null; filter on it rather than on the ring, because Spark would
+    otherwise push the whole ring expression down into the filter.  Spark keeps the stages apart because their
     expressions are reused, and each stage compiles to compact code even when
     the inputs are themselves expressions of an upstream plan.
     """
@@ -79,7 +81,8 @@ def add_sector_ring(df, lon, lat, azimuth, radius_km, name: str = "ring", width:
     site = F.array(tmp[0], tmp[1])
     known = F.col(tmp[0]).isNotNull() & F.col(tmp[1]).isNotNull() & F.col(tmp[2]).isNotNull() \
         & F.col(tmp[3]).isNotNull()
-    return s.withColumn(name, F.when(known, F.array(site, *arc, site))).drop(*tmp, *thetas, *lats)
+    return (s.withColumn(name, F.when(known, F.array(site, *arc, site)))
+            .withColumn(f"{name}_known", known).drop(*tmp, *thetas, *lats))
 
 
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> Column:

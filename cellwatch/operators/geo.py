@@ -39,37 +39,47 @@ def map_center(enriched: DataFrame, day=None, province: str | None = None) -> Da
     return rows.agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
 
 
-def ticket_footprints(enriched_with_flag: DataFrame) -> DataFrame:
+def ticket_footprints(enriched_with_flag: DataFrame, with_known: bool = False) -> DataFrame:
     """Wedge ring per KPI ticket from its site, azimuth (or -1) and rounded TA radius.
 
     Expects the enrichment with its ``_azimuth_filled`` flag so that a filled
-    bearing is told apart from a stored one.
+    bearing is told apart from a stored one.  ``with_known`` keeps the
+    ``ring_known`` flag that the vertex and GeoJSON steps filter on.
     """
     rows = enriched_with_flag.where(F.col("issue_type") == F.lit(KPI_TICKET))
     rows = rows.select("ticket_id", "sector", "azimuth", "ta", "longitude", "latitude", "_azimuth_filled")
+    cols = ["ticket_id", "sector", "azimuth", "ta", "ring", (~F.col("_azimuth_filled")).alias("azimuth_known")]
     return add_sector_ring(rows, "longitude", "latitude", "azimuth", "ta").select(
-        "ticket_id", "sector", "azimuth", "ta", "ring", (~F.col("_azimuth_filled")).alias("azimuth_known"))
+        *cols, *(["ring_known"] if with_known else []))
+
+
+def _known(footprints: DataFrame):
+    return F.col("ring_known") if "ring_known" in footprints.columns else F.col("ring").isNotNull()
 
 
 def footprint_vertices(footprints: DataFrame) -> DataFrame:
-    """One row per ring vertex (0..6) of every non-null footprint."""
-    exploded = footprints.where(F.col("ring").isNotNull()).select(
-        "ticket_id", "sector", F.posexplode("ring").alias("vertex", "point"))
+    """One row per ring vertex (0..6) of every non-null footprint.
+
+    ``posexplode_outer`` over rows already known to have a ring gives the same
+    rows as ``posexplode`` without letting Spark infer a filter on the ring.
+    """
+    exploded = footprints.where(_known(footprints)).select(
+        "ticket_id", "sector", F.posexplode_outer("ring").alias("vertex", "point"))
     return exploded.select("ticket_id", "sector", F.col("vertex").cast("int").alias("vertex"),
                            F.col("point")[0].alias("longitude"), F.col("point")[1].alias("latitude"))
 
 
 def footprint_geojson(footprints: DataFrame) -> DataFrame:
     """One FeatureCollection document per non-null footprint."""
-    return footprints.where(F.col("ring").isNotNull()).select(
+    return footprints.where(_known(footprints)).select(
         "ticket_id", "sector", ring_geojson("ring").alias("geojson"))
 
 
-def sector_coverage_polygons(sectors: DataFrame) -> DataFrame:
+def sector_coverage_polygons(sectors: DataFrame, with_known: bool = False) -> DataFrame:
     """Wedge of every inventory row from its own position, azimuth and rounded TA."""
     rows = sectors.select("src_row", "site", "sector", "longitude", "latitude", "azimuth", "ta")
     return add_sector_ring(rows, "longitude", "latitude", "azimuth", round_half_even("ta", 3)).select(
-        "src_row", "site", "sector", "ring")
+        "src_row", "site", "sector", "ring", *(["ring_known"] if with_known else []))
 
 
 def province_footprint_collection(footprints_with_province: DataFrame, salt_buckets: int = 64) -> DataFrame:
@@ -80,7 +90,7 @@ def province_footprint_collection(footprints_with_province: DataFrame, salt_buck
     many tasks, then the few bucket pieces of each province are concatenated.
     No task has to serialise a whole province.
     """
-    rows = footprints_with_province.where(F.col("ring").isNotNull() & F.col("province").isNotNull())
+    rows = footprints_with_province.where(_known(footprints_with_province) & F.col("province").isNotNull())
     geometry = F.struct(F.lit("MultiPolygon").alias("type"), F.array(F.array("ring")).alias("coordinates"))
     feature = F.to_json(F.struct(
         F.lit("Feature").alias("type"),

@@ -64,7 +64,7 @@ def sites_within_radius(sites: DataFrame, radius_km: float) -> DataFrame:
     return close_pairs(located_sites(sites), radius_km)
 
 
-def site_nearest_neighbour(sites: DataFrame, start_km: float = 2.0, growth: float = 4.0) -> DataFrame:
+def site_nearest_neighbour(sites: DataFrame, start_km: float = 5.0, growth: float = 4.0) -> DataFrame:
     """Nearest other located site of every located site, ties by site ascending.
 
     Sites sharing exact coordinates are settled first (distance 0, the smallest
@@ -88,7 +88,8 @@ def site_nearest_neighbour(sites: DataFrame, start_km: float = 2.0, growth: floa
                        .otherwise(F.col("first")).alias("neighbour"),
                        F.lit(0.0).alias("distance_km")))
 
-    reps = by_place.select(F.col("first").alias("site"), "latitude", "longitude")
+    # The representatives are read by every round: materialise them once.
+    reps = by_place.select(F.col("first").alias("site"), "latitude", "longitude").checkpoint(eager=True)
     pending = reps
     settled_parts = []
     h = chord_for_km(start_km)
@@ -139,7 +140,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str],
     Each round's labels are checkpointed so the plan never grows.
     """
     both = edges.select(*keys, "a", "b").unionByName(edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select(*keys, "node", F.col("node").alias("label"))
+    # Every round reads the edges: materialise them once instead of recomputing their plan.
+    both = both.checkpoint(eager=True)
+    labels = nodes.select(*keys, "node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         nbr = (both.join(labels.select(*keys, F.col("node").alias("b"), F.col("label").alias("lb")), keys + ["b"])
                .groupBy(*keys, "a").agg(F.min("lb").alias("lb")))

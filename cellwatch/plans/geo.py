@@ -73,7 +73,7 @@ FROM enriched WHERE issue_type = 'KPI_TT'""")
 
 
 def ticket_footprint_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    return G.footprint_vertices(ticket_footprints(spark, folder))
+    return G.footprint_vertices(G.ticket_footprints(inputs.enriched(spark, folder, keep_fill_flag=True), True))
 
 
 TICKET_FOOTPRINT_VERTICES_SQL = with_enriched(f"""
@@ -85,7 +85,7 @@ FROM fp, range(1, 8) r(v) WHERE ring IS NOT NULL""")
 
 def ticket_footprint_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """One GeoJSON FeatureCollection per footprint, also written one document per line."""
-    docs = G.footprint_geojson(ticket_footprints(spark, folder))
+    docs = G.footprint_geojson(G.ticket_footprints(inputs.enriched(spark, folder, keep_fill_flag=True), True))
     sinks.write_text(docs, "geojson", work_path(spark, "ticket_footprints_geojson"))
     return docs
 
@@ -101,13 +101,14 @@ def _footprints_with_province(enriched: DataFrame) -> DataFrame:
     rows = enriched.where(F.col("issue_type") == F.lit(KPI_TICKET)).select(
         "province", "ticket_id", "sector", "longitude", "latitude", "azimuth", "ta")
     return add_sector_ring(rows, "longitude", "latitude", "azimuth", "ta").select(
-        "province", "ticket_id", "sector", "ring")
+        "province", "ticket_id", "sector", "ring", "ring_known")
 
 
 def sector_coverage_polygons(spark: SparkSession, folder: str) -> DataFrame:
     """Wedge of every inventory row, also written as one GeoJSON document per sector."""
-    polys = G.sector_coverage_polygons(inputs.sectors(spark, folder))
-    docs = polys.where(F.col("ring").isNotNull()).select(ring_geojson("ring").alias("geojson"))
+    polys = G.sector_coverage_polygons(inputs.sectors(spark, folder), with_known=True)
+    docs = polys.where(F.col("ring_known")).select(ring_geojson("ring").alias("geojson"))
+    polys = polys.drop("ring_known")
     sinks.write_text(docs, "geojson", work_path(spark, "sector_polygons"))
     return polys
 
