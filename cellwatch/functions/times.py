@@ -54,6 +54,16 @@ def epoch_micros(ts: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)), _col(ts))
 
 
+def parse_timestamps(text: str | Column, fmt: str | None = None) -> Column:
+    """Text to zone-less timestamp; ISO text by default, else the given pattern.
+
+    Missing text stays null and text that does not match raises an error, so a
+    wrong pattern is noticed instead of silently producing nulls.
+    """
+    c = _col(text)
+    return F.to_timestamp_ntz(c) if fmt is None else F.to_timestamp_ntz(c, F.lit(fmt))
+
+
 def report_day(ts: str | Column) -> Column:
     """``YYYY-MM-DD`` text of a timestamp, for display."""
     return F.date_format(_col(ts), "yyyy-MM-dd")

@@ -92,6 +92,17 @@ def attach_sector(located: DataFrame, sectors: DataFrame) -> DataFrame:
     return located.join(attrs, "sector", "left")
 
 
+def drop_unlocated(df: DataFrame) -> DataFrame:
+    """Rows with a latitude; longitude is not checked."""
+    return df.where(F.col("latitude").isNotNull())
+
+
+def fill_missing_azimuth(df: DataFrame) -> DataFrame:
+    """KPI tickets without an azimuth get the bearing -1; availability tickets keep null."""
+    filled = (F.col("issue_type") == F.lit(KPI_TICKET)) & F.col("azimuth").isNull()
+    return df.withColumn("azimuth", F.when(filled, F.lit(UNKNOWN_AZIMUTH)).otherwise(F.col("azimuth")))
+
+
 def finish(attached: DataFrame, keep_fill_flag: bool = False) -> DataFrame:
     """Round the timing advance, fill the KPI-ticket azimuth, order columns."""
     is_kpi = F.col("issue_type") == F.lit(KPI_TICKET)

@@ -66,6 +66,27 @@ def last_rows(kpi: DataFrame, measure: str, days: int = 1, cell=None) -> DataFra
                        "ts", "src_row", "value")
 
 
+def select_cell_kpi(kpi: DataFrame, cell: str, measure: str) -> DataFrame:
+    """One cell's (ts, src_row, value) series of a measure chosen at run time."""
+    return kpi.where(F.col("cell") == F.lit(cell)).select("ts", "src_row", _measure(kpi, measure).alias("value"))
+
+
+def sort_kpi_by_time(df: DataFrame) -> DataFrame:
+    """Ascending by time with null times last, ties in export order."""
+    return df.orderBy(F.col("ts").asc_nulls_last(), F.col("src_row").asc())
+
+
+def kpi_history(kpi: DataFrame, cell: str | None = None, measure: str | None = None, days: int = 1) -> DataFrame:
+    """KPI chart data: a cell's last ``24 * days`` rows of a measure, oldest first.
+
+    Until both a cell and a measure are chosen the chart shows the whole table,
+    unfiltered and unlimited, which is what this returns in that case.
+    """
+    if cell is None or measure is None:
+        return kpi
+    return kpi_trend(kpi, cell, measure, days).orderBy("position")
+
+
 def kpi_trend(kpi: DataFrame, cell, measure: str, days: int = 1) -> DataFrame:
     """One cell's last ``24 * days`` rows of a measure: (position, ts, src_row, value)."""
     return last_rows(kpi, measure, days, cell).select("position", "ts", "src_row", "value")

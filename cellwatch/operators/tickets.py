@@ -40,6 +40,12 @@ def _calendar(bounds: DataFrame, keys: list[str]) -> DataFrame:
     return bounds.select(*keys, F.explode(F.sequence("first_day", "last_day")).alias("day"))
 
 
+def count_by_timestamp(rows: DataFrame) -> DataFrame:
+    """Tickets (non-null ids) per exact report time; null times are left out."""
+    return (rows.where(F.col("reported").isNotNull()).groupBy("reported")
+            .agg(F.count("ticket_id").alias("tickets")))
+
+
 def daily_counts_zero_filled(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per key, one row per day from its first to its last report day, 0 for empty days.
 

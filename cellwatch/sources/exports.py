@@ -93,3 +93,30 @@ def good_records(parsed: DataFrame) -> DataFrame:
 
 def bad_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def read_ticket_csv(spark, path: str) -> DataFrame:
+    """Ticket export CSV files under ``path``, typed and validated like export records.
+
+    Spark's CSV reader splits the files into records (quoted fields may span
+    lines) with the 11 header fields as text; records it cannot split land in
+    ``reason`` as ``malformed``.  Missing tokens, times and alarm counts are then
+    checked exactly as for single records.
+    """
+    text_schema = StructType([StructField(f.name, StringType()) for f in EXPORT_SCHEMA.fields]
+                             + [StructField("_corrupt", StringType())])
+    raw = (spark.read.schema(text_schema).option("header", "true").option("multiLine", "true")
+           .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt").csv(path)
+           .withColumn("file_name", F.input_file_name()))
+    vals = raw.select("file_name", "_corrupt", *[F.when(~F.col(f.name).isin(*MISSING_TOKENS), F.col(f.name))
+                                                 .alias(f.name) for f in EXPORT_SCHEMA.fields])
+    rep, clr = _parse_time(F.col("reported")), _parse_time(F.col("cleared"))
+    alarms = F.when(F.col("alarm_count").rlike(WHOLE_NUMBER), F.col("alarm_count").try_cast("bigint"))
+    reason = (F.when(F.col("_corrupt").isNotNull(), F.lit("malformed"))
+              .when(F.col("reported").isNotNull() & rep.isNull(), F.lit("bad_reported"))
+              .when(F.col("cleared").isNotNull() & clr.isNull(), F.lit("bad_cleared"))
+              .when(F.col("alarm_count").isNotNull() & alarms.isNull(), F.lit("bad_alarm_count")))
+    typed = {"reported": rep, "cleared": clr, "alarm_count": alarms}
+    return vals.select(*[typed.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
+                         for f in EXPORT_SCHEMA.fields], "file_name", reason.alias("reason"))

@@ -26,11 +26,22 @@ _CSV_OPTIONS = {
 }
 
 
+def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    Without it every task writes a file for every partition value it holds.
+    The rebalance shuffle lets adaptive execution split a hot value over
+    several tasks and merge small ones, so files come out near the advisory
+    partition size whatever the skew.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        _rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -47,14 +58,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_text(df: DataFrame, column: str, path: str, partition_by: list[str] | None = None) -> None:
     """One line per row holding ``column`` (for example a GeoJSON document)."""
     cols = [column] + (partition_by or [])
-    writer = df.select(*cols).write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+        _rebalanced(df.select(*cols), partition_by).write.mode("overwrite").partitionBy(*partition_by).text(path)
+    else:
+        df.select(*cols).write.mode("overwrite").text(path)
 
 
 def write_by_day(df: DataFrame, path: str, ts: str = "reported", day_column: str = "report_day") -> None:
     """Write partitioned by calendar day, replacing only the days present in ``df``."""
-    dated = df.withColumn(day_column, F.to_date(ts))
+    dated = _rebalanced(df.withColumn(day_column, F.to_date(ts)), [day_column])
     (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_column).parquet(path))

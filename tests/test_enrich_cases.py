@@ -126,3 +126,9 @@ def test_footprint_marks_filled_azimuth(spark):
                            sectors_df(spark, [sector(0, "KH0042", "KH0042A", azimuth=None)]), keep_fill_flag=True)
     fp = G.ticket_footprints(out).first()
     assert fp.azimuth == -1.0 and fp.azimuth_known is False and len(fp.ring) == 7
+
+
+def test_count_by_timestamp_skips_null_ids_and_times(spark):
+    rows = [ticket("1"), ticket("2"), ticket(None), ticket("3", reported=None)]
+    out = T.count_by_timestamp(tickets_df(spark, rows)).collect()
+    assert [(r.reported, r.tickets) for r in out] == [(T0, 2)]

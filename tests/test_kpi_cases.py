@@ -89,3 +89,16 @@ def test_percentiles_are_ranks_within_tolerance(spark):
     r = {x.measure: x for x in K.approx_kpi_percentiles(kpi_df(spark, rows)).collect()}["tch_availability"]
     assert r.samples == 1000
     assert abs(r.p50 - 500) <= 10 and abs(r.p95 - 950) <= 10
+
+
+def test_history_without_cell_or_measure_is_the_whole_table(spark):
+    df = kpi_df(spark, [kpi_row(i, T0 + i * H) for i in range(30)])
+    assert K.kpi_history(df, None, "tch_availability").count() == 30
+    assert K.kpi_history(df, "KH0042A", None).count() == 30
+    assert K.kpi_history(df, "KH0042A", "tch_availability").count() == 24
+
+
+def test_select_and_sort_cell_series(spark):
+    rows = [kpi_row(2, None), kpi_row(1, T0 + H), kpi_row(0, T0 + H), kpi_row(3, T0, cell="OTHER")]
+    out = K.sort_kpi_by_time(K.select_cell_kpi(kpi_df(spark, rows), "KH0042A", "tch_availability")).collect()
+    assert [r.src_row for r in out] == [0, 1, 2]
