@@ -126,13 +126,21 @@ def report_date_bounds(enriched: DataFrame) -> DataFrame:
 def numbered_distinct(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Distinct non-null values numbered from 1 in ascending binary order.
 
-    The distinct step aggregates on every partition first, so only the set of
-    distinct values reaches the single ordered numbering step; these lists feed
-    filter choices and stay small (provinces, KPI names, cells of a network).
+    The values are range-partitioned, so partition i holds only values below
+    those of partition i + 1.  Each value's position is its rank inside its
+    partition plus the sizes of all earlier partitions.  Only the partition
+    sizes (one row per partition) are ordered globally, so no task ever holds
+    all values.
     """
     name = name or column
     values = df.where(F.col(column).isNotNull()).select(F.col(column).alias(name)).distinct()
-    return values.select(F.row_number().over(Window.orderBy(name)).alias("position"), name)
+    ranged = values.repartitionByRange(name).withColumn("_part", F.spark_partition_id())
+    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(name))
+    return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
+            .select((F.col("_offset") + F.col("_local")).cast("int").alias("position"), name))
 
 
 def distinct_provinces(enriched: DataFrame) -> DataFrame:

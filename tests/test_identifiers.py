@@ -67,3 +67,14 @@ def test_ring_is_null_when_an_input_is_null(spark):
 def test_haversine_of_null_is_null(spark):
     df = spark.createDataFrame([(None, 1.0, 2.0, 3.0)], "a double, b double, c double, d double")
     assert df.select(haversine_km("a", "b", "c", "d")).first()[0] is None
+
+
+def test_numbered_distinct_matches_sorted_order(spark):
+    import random
+    from cellwatch.operators.tickets import numbered_distinct
+    rnd = random.Random(3)
+    words = ["".join(rnd.choice("abcXYZ _|é") for _ in range(rnd.randint(1, 6))) for _ in range(3000)]
+    df = spark.createDataFrame([(w,) for w in words] + [(None,)], "w string").repartition(9)
+    got = [(r.position, r.w) for r in numbered_distinct(df, "w").orderBy("position").collect()]
+    want = sorted(set(words), key=lambda x: x.encode("utf-8"))
+    assert got == list(enumerate(want, start=1))
