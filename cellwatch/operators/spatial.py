@@ -64,7 +64,20 @@ def sites_within_radius(sites: DataFrame, radius_km: float) -> DataFrame:
     return close_pairs(located_sites(sites), radius_km)
 
 
-def site_nearest_neighbour(sites: DataFrame, start_km: float = 5.0, growth: float = 4.0) -> DataFrame:
+def _typical_spacing_km(pts: DataFrame) -> float:
+    """Twice the mean spacing of points spread evenly over their bounding box (one small row)."""
+    import math
+    b = pts.agg(F.count("*").alias("n"), F.min("latitude").alias("a"), F.max("latitude").alias("b"),
+                F.min("longitude").alias("c"), F.max("longitude").alias("d")).first()
+    if not b or not b.n:
+        return 1.0
+    mid = math.radians((b.a + b.b) / 2)
+    height = max((b.b - b.a) * 111.2, 0.001)
+    width = max((b.d - b.c) * 111.2 * max(math.cos(mid), 0.01), 0.001)
+    return max(2 * math.sqrt(height * width / b.n), 0.05)
+
+
+def site_nearest_neighbour(sites: DataFrame, start_km: float | None = None, growth: float = 8.0) -> DataFrame:
     """Nearest other located site of every located site, ties by site ascending.
 
     Sites sharing exact coordinates are settled first (distance 0, the smallest
@@ -74,6 +87,8 @@ def site_nearest_neighbour(sites: DataFrame, start_km: float = 5.0, growth: floa
     best candidate is closer than the cube edge, because nothing outside its 27
     neighbour cubes can be closer.  Only unsettled sites go to the next round,
     and the last round's cubes span the whole sphere, so the answer is exact.
+    Without ``start_km`` the first cube edge is twice the mean spacing of the
+    sites over their bounding box, so most sites settle in the first round.
     """
     pts = located_sites(sites)
 
@@ -92,7 +107,7 @@ def site_nearest_neighbour(sites: DataFrame, start_km: float = 5.0, growth: floa
     reps = by_place.select(F.col("first").alias("site"), "latitude", "longitude").checkpoint(eager=True)
     pending = reps
     settled_parts = []
-    h = chord_for_km(start_km)
+    h = chord_for_km(start_km if start_km is not None else _typical_spacing_km(reps))
     while True:
         last = h >= 2.0
         cubed = _with_cube(pending, h)

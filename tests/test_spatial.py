@@ -37,11 +37,12 @@ def frame(spark, sites):
     return spark.createDataFrame(sites, "site string, latitude double, longitude double, province string")
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_nearest_neighbour_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,start_km", [(1, None), (2, None), (1, 0.5)])
+def test_nearest_neighbour_matches_brute_force(spark, seed, start_km):
     sites = make_sites(seed)
     pts = {s: (a, b) for s, a, b, _ in sites if a is not None and b is not None}
-    got = {r.site: (r.neighbour, r.distance_km) for r in S.site_nearest_neighbour(frame(spark, sites)).collect()}
+    got = {r.site: (r.neighbour, r.distance_km)
+           for r in S.site_nearest_neighbour(frame(spark, sites), start_km=start_km).collect()}
     assert set(got) == set(pts)
     for s, p in pts.items():
         best = min((hav(p, q), o) for o, q in pts.items() if o != s)
