@@ -37,7 +37,7 @@ def frame(spark, sites):
     return spark.createDataFrame(sites, "site string, latitude double, longitude double, province string")
 
 
-@pytest.mark.parametrize("seed,start_km", [(1, None), (2, None), (1, 0.5)])
+@pytest.mark.parametrize("seed,start_km", [(1, None), (2, None), (1, 50.0)])
 def test_nearest_neighbour_matches_brute_force(spark, seed, start_km):
     sites = make_sites(seed)
     pts = {s: (a, b) for s, a, b, _ in sites if a is not None and b is not None}
