@@ -15,9 +15,10 @@ Steps, each a lazy transformation:
    without an azimuth the bearing -1.
 
 Both joins are equi-joins against dimensions derived from the sector inventory.
-Adaptive execution broadcasts them when their measured size is small and falls
-back to a shuffle join (with skew splitting for hot sites) when it is not, so
-no hint ties the plan to one data size.
+The inventory is counted first: a small one is broadcast (the ticket side is
+then never shuffled), a large one is joined by shuffle with the sites and
+sectors that hold a large share of the tickets salted, so that a flapping cell
+carrying a tenth of the feed or more is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +33,14 @@ from cellwatch.constants import (
 from cellwatch.functions.geo import round_half_even
 from cellwatch.functions.identifiers import province_from_site, with_decoded_index
 from cellwatch.functions.values import null_if_missing
+from cellwatch.operators.skew import hot_keys_from_counts, salted_join
+
+# Sites and sectors holding at least this share of the tickets are spread over
+# several tasks in the joins (see ``cellwatch.operators.skew``).
+SKEW_SHARE = 0.01
+# Inventories up to this many rows are broadcast: the joined columns (codes,
+# position, azimuth, timing advance, coverage) take well under 100 bytes a row.
+BROADCAST_ROWS = 2_000_000
 
 
 def filter_radio_equipment(tickets: DataFrame, types=RADIO_EQUIPMENT_TYPES) -> DataFrame:
@@ -76,20 +85,25 @@ def decode_tickets(tickets: DataFrame) -> DataFrame:
     return with_decoded_index(clean_root_cause(classify_issue_type(radio)))
 
 
-def locate_tickets(decoded: DataFrame, sites: DataFrame) -> DataFrame:
+def locate_tickets(decoded: DataFrame, sites: DataFrame, hot_sites: DataFrame | None = None) -> DataFrame:
     """Attach site latitude and longitude; drop tickets with no site or no latitude.
 
     A left join followed by dropping null latitudes equals an inner join with
-    the located sites, which is what is written here.
+    the located sites, which is what is written here.  ``hot_sites`` (from
+    ``cellwatch.operators.skew``) spreads the busiest sites over several tasks.
     """
     located_sites = sites.where(F.col("latitude").isNotNull()).select("site", "latitude", "longitude")
-    return decoded.join(located_sites, "site", "inner")
+    if hot_sites is None:
+        return decoded.join(located_sites, "site", "inner")
+    return salted_join(decoded, located_sites, ["site"], "inner", hot_sites)
 
 
-def attach_sector(located: DataFrame, sectors: DataFrame) -> DataFrame:
+def attach_sector(located: DataFrame, sectors: DataFrame, hot_sectors: DataFrame | None = None) -> DataFrame:
     """Left join on the exact sector code; duplicated sectors multiply tickets."""
     attrs = sectors.where(F.col("sector").isNotNull()).select("sector", "azimuth", "ta", "coverage")
-    return located.join(attrs, "sector", "left")
+    if hot_sectors is None:
+        return located.join(attrs, "sector", "left")
+    return salted_join(located, attrs, ["sector"], "left", hot_sectors)
 
 
 def drop_unlocated(df: DataFrame) -> DataFrame:
@@ -115,10 +129,34 @@ def finish(attached: DataFrame, keep_fill_flag: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
-def enrich_tickets(tickets: DataFrame, sectors: DataFrame, keep_fill_flag: bool = False) -> DataFrame:
-    """The full enrichment as one lazy plan (see module docstring)."""
-    located = locate_tickets(decode_tickets(tickets), site_dimension(sectors))
-    return finish(attach_sector(located, sectors), keep_fill_flag)
+def enrich_tickets(tickets: DataFrame, sectors: DataFrame, keep_fill_flag: bool = False,
+                   skew_share: float | None = SKEW_SHARE, broadcast_rows: int | None = BROADCAST_ROWS) -> DataFrame:
+    """The full enrichment as one lazy plan (see module docstring).
+
+    Join strategy, chosen by a size check of the inventory:
+
+    * at most ``broadcast_rows`` inventory rows: both dimensions (which have
+      no more rows than the inventory) are broadcast, and the ticket side is
+      never shuffled, however skewed;
+    * more rows: shuffle joins, with the sites and sectors that hold at least
+      ``skew_share`` of the tickets salted.  They are found together from one
+      count of the decoded tickets per (site, sector).
+
+    ``skew_share=None`` and ``broadcast_rows=None`` give plain joins that are
+    left to adaptive execution.
+    """
+    decoded = decode_tickets(tickets)
+    sites = site_dimension(sectors)
+    if broadcast_rows is not None and sectors.count() <= broadcast_rows:
+        located = locate_tickets(decoded, F.broadcast(sites))
+        return finish(attach_sector(located, F.broadcast(sectors)), keep_fill_flag)
+    hot_sites = hot_sectors = None
+    if skew_share is not None and not tickets.isStreaming:
+        counts = decoded.groupBy("site", "sector").agg(F.count("*").alias("_n"))
+        hot_sites = hot_keys_from_counts(counts, ["site"], skew_share)
+        hot_sectors = hot_keys_from_counts(counts, ["sector"], skew_share)
+    located = locate_tickets(decoded, sites, hot_sites)
+    return finish(attach_sector(located, sectors, hot_sectors), keep_fill_flag)
 
 
 def split_by_issue_type(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -132,3 +132,19 @@ def test_count_by_timestamp_skips_null_ids_and_times(spark):
     rows = [ticket("1"), ticket("2"), ticket(None), ticket("3", reported=None)]
     out = T.count_by_timestamp(tickets_df(spark, rows)).collect()
     assert [(r.reported, r.tickets) for r in out] == [(T0, 2)]
+
+
+def test_salted_enrichment_equals_plain_join_with_a_hot_site(spark):
+    # Made-up feed where one sector carries a third of all tickets.
+    rows = [ticket(str(i), equipment_index="BSC07|HM0100A" if i % 3 == 0 else f"BSC01|KH00{i % 40:02d}B")
+            for i in range(600)]
+    sectors = [sector(0, "HM0100", "HM0100A"), sector(1, "HM0100", "HM0100A", azimuth=10.0)] + \
+        [sector(2 + i, f"KH00{i:02d}", f"KH00{i:02d}B") for i in range(0, 40, 2)]
+    t, s = tickets_df(spark, rows), sectors_df(spark, sectors)
+    salted = E.enrich_tickets(t, s, broadcast_rows=None)
+    plain = E.enrich_tickets(t, s, skew_share=None, broadcast_rows=None)
+    broadcast = E.enrich_tickets(t, s)
+    assert sorted(map(tuple, broadcast.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert salted.count() == 400 + 20 * 10
