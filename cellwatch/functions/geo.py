@@ -9,6 +9,8 @@ unrolled into plain expressions so the whole ring stays in generated code.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,7 +106,6 @@ def unit_vector(lat, lon) -> tuple[Column, Column, Column]:
 
 def chord_for_km(km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
     """Chord length on the unit sphere that matches a great-circle distance."""
-    import math
     angle = min(km / radius_km, math.pi)
     return 2 * math.sin(angle / 2)
 

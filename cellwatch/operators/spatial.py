@@ -11,6 +11,7 @@ Cubes on the sphere behave the same at every latitude, poles included.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,6 @@ def sites_within_radius(sites: DataFrame, radius_km: float) -> DataFrame:
 
 def _typical_spacing_km(pts: DataFrame) -> float:
     """Twice the mean spacing of points spread evenly over their bounding box (one small row)."""
-    import math
     b = pts.agg(F.count("*").alias("n"), F.min("latitude").alias("a"), F.max("latitude").alias("b"),
                 F.min("longitude").alias("c"), F.max("longitude").alias("d")).first()
     if not b or not b.n:
@@ -141,7 +141,6 @@ def site_nearest_neighbour(sites: DataFrame, start_km: float | None = None, grow
 
 
 def _asin_half(h: float) -> float:
-    import math
     return math.asin(min(h / 2, 1.0))
 
 

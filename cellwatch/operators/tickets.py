@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.constants import AVAILABILITY_TICKET, KPI_TICKET
-from cellwatch.functions.identifiers import province_from_site
+from cellwatch.functions.identifiers import province_from_site, site_from_cell
 from cellwatch.functions.times import on_day
 
 
@@ -188,7 +188,6 @@ def top_cells_per_province(enriched: DataFrame, k: int = 5) -> DataFrame:
 
 def repeat_ticket_cells(enriched: DataFrame, min_days: int = 3) -> DataFrame:
     """Cells with KPI tickets on at least ``min_days`` distinct report days."""
-    from cellwatch.functions.identifiers import site_from_cell
     rows = kpi_only(enriched).where(F.col("reported").isNotNull() & F.col("ticket_id").isNotNull())
     day = F.to_date("reported")
     per_cell = rows.groupBy("cell").agg(

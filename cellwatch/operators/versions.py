@@ -16,6 +16,7 @@ from cellwatch.functions.identifiers import cell_from_index, province_from_site,
 from cellwatch.functions.times import hours_between
 from cellwatch.functions.values import null_if_missing
 from cellwatch.operators.enrich import filter_radio_equipment, issue_type
+from cellwatch.operators.stats import exact_median
 
 
 def latest_version(tickets: DataFrame, order_by: str = "extracted") -> DataFrame:
@@ -41,9 +42,11 @@ def ticket_resolution_time(latest: DataFrame) -> DataFrame:
     """Hours from report to clearance per province and issue type."""
     rows = (_radio_province(latest).where(F.col("reported").isNotNull() & F.col("cleared").isNotNull())
             .select("province", issue_type().alias("issue_type"), hours_between("reported", "cleared").alias("h")))
-    return rows.groupBy("province", "issue_type").agg(
-        F.count("*").alias("tickets"), F.avg("h").alias("mean_hours"),
-        F.median("h").alias("median_hours"), F.max("h").alias("max_hours"))
+    summary = rows.groupBy("province", "issue_type").agg(
+        F.count("*").alias("tickets"), F.avg("h").alias("mean_hours"), F.max("h").alias("max_hours"))
+    median = exact_median(rows, ["province", "issue_type"], "h", "median_hours")
+    return (summary.join(median, ["province", "issue_type"])
+            .select("province", "issue_type", "tickets", "mean_hours", "median_hours", "max_hours"))
 
 
 def ticket_backlog_daily(latest: DataFrame) -> DataFrame:

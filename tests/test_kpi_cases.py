@@ -102,3 +102,19 @@ def test_select_and_sort_cell_series(spark):
     rows = [kpi_row(2, None), kpi_row(1, T0 + H), kpi_row(0, T0 + H), kpi_row(3, T0, cell="OTHER")]
     out = K.sort_kpi_by_time(K.select_cell_kpi(kpi_df(spark, rows), "KH0042A", "tch_availability")).collect()
     assert [r.src_row for r in out] == [0, 1, 2]
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 6])
+def test_exact_median_matches_python(spark, n):
+    import random
+    import statistics
+    from cellwatch.operators.stats import exact_median
+    rnd = random.Random(n)
+    rows = [("a" if i % 3 else "b", float(rnd.randint(0, 4))) for i in range(n * 7)] + [("a", None)]
+    got = {r.k: r.median for r in exact_median(spark.createDataFrame(rows, "k string, v double"),
+                                                ["k"], "v").collect()}
+    want = {}
+    for k, v in rows:
+        if v is not None:
+            want.setdefault(k, []).append(v)
+    assert got == {k: statistics.median(vs) for k, vs in want.items()}

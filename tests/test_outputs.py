@@ -6,7 +6,6 @@ import os
 from pyspark.sql import functions as F
 
 from cellwatch.constants import ENRICHED_COLUMNS
-from cellwatch.operators import enrich as E
 from cellwatch.operators import versions as V
 from cellwatch.plans import feeds, geo, inputs, tickets
 from cellwatch.sources import exports as X
