@@ -82,13 +82,16 @@ def sector_coverage_polygons(sectors: DataFrame, with_known: bool = False) -> Da
         "src_row", "site", "sector", "ring", *(["ring_known"] if with_known else []))
 
 
-def province_footprint_collection(footprints_with_province: DataFrame, salt_buckets: int = 64) -> DataFrame:
+def province_footprint_collection(footprints_with_province: DataFrame,
+                                  features_per_piece: int = 20_000) -> DataFrame:
     """One FeatureCollection per province with every footprint feature of it.
 
     A province may hold a large share of all tickets, so features are serialised
-    and joined in two steps: first within (province, bucket) groups spread over
-    many tasks, then the few bucket pieces of each province are concatenated.
-    No task has to serialise a whole province.
+    and joined in two steps: first within (province, bucket) groups of about
+    ``features_per_piece`` features each, spread over many tasks, then the
+    pieces of each province are concatenated.  The bucket count of a province
+    follows its feature count (from a small per-province count), so no task
+    serialises more than one piece.
     """
     rows = footprints_with_province.where(_known(footprints_with_province) & F.col("province").isNotNull())
     geometry = F.struct(F.lit("MultiPolygon").alias("type"), F.array(F.array("ring")).alias("coordinates"))
@@ -97,8 +100,12 @@ def province_footprint_collection(footprints_with_province: DataFrame, salt_buck
         F.struct("ticket_id", "sector").alias("properties"),
         geometry.alias("geometry")))
     featured = rows.select("province", feature.alias("feature"))
-    bucket = F.pmod(F.xxhash64("feature"), F.lit(salt_buckets))
-    pieces = (featured.select("province", bucket.alias("bucket"), "feature")
+    buckets = (featured.groupBy("province").agg(F.count("*").alias("_n"))
+               .select("province", F.ceil(F.col("_n") / F.lit(features_per_piece)).cast("long").alias("_b")))
+    bucket = F.pmod(F.xxhash64("feature"), F.col("_b"))
+    # One row per province, and a province is a two-character code: small by construction.
+    pieces = (featured.join(F.broadcast(buckets), "province")
+              .select("province", bucket.alias("bucket"), "feature")
               .groupBy("province", "bucket")
               .agg(F.count("*").alias("n"), F.concat_ws(",", F.collect_list("feature")).alias("piece")))
     whole = (pieces.groupBy("province")

@@ -133,3 +133,15 @@ def test_outage_clusters_match_union_find(spark, sf001):
             for s in g:
                 want[(day, s)] = (min(g), len(g))
     assert {(r.day, r.site): (r.cluster_id, r.cluster_sites) for r in clusters} == want
+
+
+def test_province_collection_pieces_do_not_change_documents(spark, sf0001):
+    from cellwatch.operators import geo as G
+    from cellwatch.plans.geo import _footprints_with_province
+    fps = _footprints_with_province(inputs.enriched(spark, sf0001))
+
+    def features(df):
+        return {r.province: sorted(json.dumps(f, sort_keys=True) for f in json.loads(r.geojson)["features"])
+                for r in df.collect()}
+    assert features(G.province_footprint_collection(fps, features_per_piece=3)) == \
+        features(G.province_footprint_collection(fps))
