@@ -11,6 +11,7 @@ from cellwatch.constants import ENRICHED_COLUMNS, TICKET_COLUMNS
 from cellwatch.operators.enrich import enrich_tickets
 from cellwatch.operators.versions import latest_version, upsert_merge
 from cellwatch.sources import exports as X
+from cellwatch.sources import sinks
 from cellwatch.streaming.sources import run_to_end
 
 
@@ -75,6 +76,16 @@ def read_current_state(spark: SparkSession, changes_path: str) -> DataFrame:
     return latest_version(spark.read.parquet(changes_path).select(*TICKET_COLUMNS))
 
 
+def compact_current_state(spark: SparkSession, changes_path: str, output_path: str) -> str:
+    """Write the current state folded from all recorded batches as one table.
+
+    Run it periodically (to a new location each time) so readers scan one row
+    per ticket instead of every batch written since the stream started.
+    """
+    sinks.write_table(read_current_state(spark, changes_path), output_path)
+    return output_path
+
+
 def export_upsert_stream(records: DataFrame, root: str, checkpoint: str):
     """Parse arriving export records; keep good rows and quarantine bad ones per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:

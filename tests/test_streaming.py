@@ -109,3 +109,14 @@ def test_alert_stream_restarts(spark, sf0001, tmp_path):
         SK.availability_alert_stream(parquet_stream(spark, path, kpi.schema, 1), out, ckpt, 95.0)
     _run_in_two_rounds(src, tmp_path, start)
     assert _rows(spark.read.parquet(out)) == _rows(K.availability_breaches(kpi, 95.0))
+
+
+def test_compacted_state_equals_folded_changes(spark, ticket_drops, tmp_path):
+    tickets, src = ticket_drops
+    changes, ckpt, out = str(tmp_path / "changes"), str(tmp_path / "ckpt"), str(tmp_path / "state")
+
+    def start(path, _):
+        ST.current_state_stream(parquet_stream(spark, path, tickets.schema, 1), changes, ckpt)
+    _run_in_two_rounds(src, tmp_path, start)
+    ST.compact_current_state(spark, changes, out)
+    assert _rows(spark.read.parquet(out).select(*TICKET_COLUMNS)) == _rows(ST.read_current_state(spark, changes))
