@@ -66,17 +66,16 @@ def site_dimension(sectors: DataFrame, order_by: str = "src_row") -> DataFrame:
     """One row per site with the position of its first inventory row.
 
     The first row wins even when its latitude is null and a later row has one.
-    ``min_by`` over a struct keeps latitude and longitude of the same row and
-    aggregates partially before the shuffle, so a site with many rows costs no
-    more than one with few.
+    ``order_by`` is unique per row, so ``min_by`` of latitude and of longitude
+    come from the same row; both keep fixed-width buffers, so the aggregation
+    is hash-based and combines partially before the shuffle, and a site with
+    many rows costs no more than one with few.
     """
-    first = F.min_by(F.struct("latitude", "longitude"), F.col(order_by))
+    order = F.col(order_by)
     return (sectors.where(F.col("site").isNotNull())
             .groupBy("site")
-            .agg(first.alias("_first"))
-            .select("site", F.col("_first.latitude").alias("latitude"),
-                    F.col("_first.longitude").alias("longitude"),
-                    province_from_site("site").alias("province")))
+            .agg(F.min_by("latitude", order).alias("latitude"), F.min_by("longitude", order).alias("longitude"))
+            .select("site", "latitude", "longitude", province_from_site("site").alias("province")))
 
 
 def decode_tickets(tickets: DataFrame) -> DataFrame:
