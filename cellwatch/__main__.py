@@ -26,6 +26,7 @@ from cellwatch.sources import exports, sinks
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; returns the exit status."""
     parser = argparse.ArgumentParser(prog="cellwatch")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[*]")
     sub = parser.add_subparsers(dest="job", required=True)

@@ -55,10 +55,12 @@ def issue_type(degraded_kpi="degraded_kpi", availability_kpis=AVAILABILITY_KPIS)
 
 
 def classify_issue_type(tickets: DataFrame, availability_kpis=AVAILABILITY_KPIS) -> DataFrame:
+    """Add ``issue_type`` from the degraded KPI name."""
     return tickets.withColumn("issue_type", issue_type("degraded_kpi", availability_kpis))
 
 
 def clean_root_cause(tickets: DataFrame) -> DataFrame:
+    """Root cause ``NA``, ``N/A`` or empty becomes null."""
     return tickets.withColumn("root_cause", null_if_missing("root_cause"))
 
 
@@ -165,8 +167,10 @@ def split_by_issue_type(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def kpi_tickets(enriched: DataFrame) -> DataFrame:
+    """KPI tickets of an enrichment."""
     return enriched.where(F.col("issue_type") == F.lit(KPI_TICKET))
 
 
 def availability_tickets(enriched: DataFrame) -> DataFrame:
+    """Availability tickets of an enrichment."""
     return enriched.where(F.col("issue_type") == F.lit(AVAILABILITY_TICKET))

@@ -39,6 +39,7 @@ def _measure(kpi: DataFrame, measure: str):
 
 
 def distinct_kpi_cells(kpi: DataFrame) -> DataFrame:
+    """Cells of the KPI table numbered in code order."""
     return numbered_distinct(kpi, "cell")
 
 

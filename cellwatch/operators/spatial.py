@@ -41,6 +41,7 @@ def _own_cube(df: DataFrame) -> DataFrame:
 
 
 def located_sites(sites: DataFrame) -> DataFrame:
+    """Sites with both latitude and longitude."""
     return sites.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
         .select("site", "latitude", "longitude")
 

@@ -26,6 +26,7 @@ def filter_province(df: DataFrame, province: str | None = None) -> DataFrame:
 
 
 def filter_degraded_kpi(df: DataFrame, kpi: str | None = None) -> DataFrame:
+    """Exact degraded-KPI filter; ``None`` adds no filter."""
     return df if kpi is None else df.where(F.col("degraded_kpi") == F.lit(kpi))
 
 
@@ -100,6 +101,7 @@ def hourly_ticket_profile(enriched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- counts
 
 def kpi_only(enriched: DataFrame) -> DataFrame:
+    """KPI tickets of an enrichment."""
     return enriched.where(F.col("issue_type") == F.lit(KPI_TICKET))
 
 
@@ -144,10 +146,12 @@ def numbered_distinct(df: DataFrame, column: str, name: str | None = None) -> Da
 
 
 def distinct_provinces(enriched: DataFrame) -> DataFrame:
+    """Provinces with KPI tickets, numbered in code order."""
     return numbered_distinct(kpi_only(enriched), "province")
 
 
 def distinct_degraded_kpis(enriched: DataFrame) -> DataFrame:
+    """Degraded KPI names of KPI tickets, numbered in binary order."""
     return numbered_distinct(kpi_only(enriched), "degraded_kpi")
 
 

@@ -40,6 +40,7 @@ def write_latest_version(tickets: DataFrame, path: str) -> None:
 
 
 def ticket_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest exported state of every ticket, written as the current-state table and read back."""
     out = work_path(spark, "ticket_current_state")
     write_latest_version(inputs.tickets(spark, folder), out)
     return spark.read.parquet(out).select(*TICKET_COLUMNS)
@@ -49,6 +50,7 @@ TICKET_LATEST_VERSION_SQL = "WITH " + LATEST_VERSION_SQL + "\nSELECT * FROM late
 
 
 def ticket_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from report to clearance of current radio tickets per province and issue type: count, mean, median, max."""
     return V.ticket_resolution_time(V.latest_version(inputs.tickets(spark, folder)))
 
 
@@ -64,6 +66,7 @@ FROM h GROUP BY 1, 2"""
 
 
 def ticket_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Open radio tickets per province at the end of every day of the report span."""
     return V.ticket_backlog_daily(V.latest_version(inputs.tickets(spark, folder)))
 
 
@@ -80,6 +83,7 @@ FROM days CROSS JOIN p"""
 
 
 def root_cause_by_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Current tickets per (degraded KPI, root cause) with the cause's share of the KPI."""
     return V.root_cause_by_kpi(V.latest_version(inputs.tickets(spark, folder)))
 
 
@@ -154,6 +158,7 @@ def upsert_tickets(spark: SparkSession, target_path: str, source: DataFrame, out
 
 
 def ticket_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticket table with the good export records applied by ticket number, written and read back."""
     parsed = X.good_records(X.parse_export_records(inputs.exports(spark, folder)))
     out = work_path(spark, "tickets_merged")
     upsert_tickets(spark, table_path(folder, TROUBLE_TICKETS), parsed, out)
@@ -186,6 +191,7 @@ WRITE_ENRICHED_BY_DAY_SQL = with_enriched(
 
 
 def enriched_schema(df: DataFrame) -> StructType:
+    """Schema of the enriched ticket columns, for reading written copies back."""
     return StructType([StructField(f.name, f.dataType) for f in df.select(*ENRICHED_COLUMNS).schema.fields])
 
 
@@ -208,6 +214,7 @@ EXPORT_ENRICHED_TICKETS_CSV_SQL = with_enriched(
 # ------------------------------------------------------------ tickets with KPI context
 
 def ticket_kpi_context(spark: SparkSession, folder: str) -> DataFrame:
+    """For each located ticket on a KPI cell, the values of the latest KPI hour within the 24 hours up to the report."""
     return C.ticket_kpi_context(inputs.enriched(spark, folder), inputs.kpi(spark, folder))
 
 
@@ -229,6 +236,7 @@ FROM keys k LEFT JOIN c ON c.ticket_id = k.ticket_id AND c.reported = k.reported
 
 
 def ticket_kpi_before_after(spark: SparkSession, folder: str, measure: str = "tch_availability") -> DataFrame:
+    """Mean of a measure over the 24 hours before and after each ticket's report, and the change."""
     return C.ticket_kpi_before_after(inputs.enriched(spark, folder), inputs.kpi(spark, folder), measure)
 
 
@@ -249,10 +257,12 @@ SELECT *, after_mean - before_mean AS change FROM s""")
 # ------------------------------------------------------------ sketches
 
 def approx_distinct_cells_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct cells with KPI tickets per report day and province."""
     return A.approx_distinct_cells_per_day(inputs.enriched(spark, folder))
 
 
 def approx_heavy_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites carrying at least one percent of all radio ticket rows, with their counts and share."""
     return A.approx_heavy_sites(inputs.tickets(spark, folder))
 
 

@@ -26,6 +26,7 @@ SITE_DIMENSION_SQL = "WITH " + DECODED_TICKETS_SQL + "\nSELECT site, latitude, l
 
 
 def map_layers(spark: SparkSession, folder: str, day=None, province: str | None = None) -> DataFrame:
+    """Sites, availability tickets and KPI tickets as one point table, optionally for one day and province."""
     return G.map_layers(inputs.enriched(spark, folder), inputs.sites(spark, folder), day, province)
 
 
@@ -38,6 +39,7 @@ FROM enriched""")
 
 
 def map_center(spark: SparkSession, folder: str, day=None, province: str | None = None) -> DataFrame:
+    """Mean position of the KPI tickets left after the optional day and province filters (one row)."""
     return G.map_center(inputs.enriched(spark, folder), day, province)
 
 
@@ -73,6 +75,7 @@ FROM enriched WHERE issue_type = 'KPI_TT'""")
 
 
 def ticket_footprint_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every KPI ticket footprint as seven vertex rows (0 and 6 are the site)."""
     return G.footprint_vertices(G.ticket_footprints(inputs.enriched(spark, folder, keep_fill_flag=True), True))
 
 
@@ -120,6 +123,7 @@ FROM sector_inventory"""
 
 
 def province_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites, located sites and mean located position per province."""
     return G.province_centroids(inputs.sites(spark, folder))
 
 
@@ -132,6 +136,7 @@ FROM site_dim GROUP BY province"""
 
 
 def ticket_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPI-ticket counts and distinct sites on a 0.1-degree grid."""
     return G.ticket_density_grid(inputs.enriched(spark, folder))
 
 
@@ -150,6 +155,7 @@ _HAVERSINE_SQL = ("2 * 6378.1 * asin(sqrt(pow(sin(radians(b.latitude - a.latitud
 
 
 def site_nearest_neighbour(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest other located site of every located site and its distance in km."""
     return S.site_nearest_neighbour(inputs.sites(spark, folder))
 
 
@@ -162,6 +168,7 @@ SELECT p.site, r.neighbour, r.distance_km FROM pts p LEFT JOIN r ON p.site = r.s
 
 
 def sites_within_radius(spark: SparkSession, folder: str, radius_km: float = 10.0) -> DataFrame:
+    """Pairs of located sites at most ``radius_km`` apart."""
     return S.sites_within_radius(inputs.sites(spark, folder), radius_km)
 
 
@@ -172,5 +179,6 @@ FROM pts a JOIN pts b ON a.site < b.site WHERE {_HAVERSINE_SQL} <= 10.0"""
 
 
 def outage_clusters(spark: SparkSession, folder: str, radius_km: float = 10.0) -> DataFrame:
+    """Per report day, availability-ticket sites chained within ``radius_km`` grouped into clusters."""
     return S.outage_clusters(inputs.enriched(spark, folder), inputs.sites(spark, folder), radius_km)
 

@@ -9,26 +9,32 @@ from cellwatch.sources import tables
 
 
 def tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw ticket feed."""
     return tables.trouble_tickets(spark, folder)
 
 
 def sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector inventory."""
     return tables.sector_inventory(spark, folder)
 
 
 def kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide hourly KPI table."""
     return tables.cell_kpi_hourly(spark, folder)
 
 
 def exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw CSV export records."""
     return tables.ticket_exports(spark, folder)
 
 
 def enriched(spark: SparkSession, folder: str, keep_fill_flag: bool = False) -> DataFrame:
+    """The enriched ticket table as a lazy plan."""
     return enrich_tickets(tickets(spark, folder), sectors(spark, folder), keep_fill_flag)
 
 
 def sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The site table (first inventory row per site)."""
     return site_dimension(sectors(spark, folder))
 
 

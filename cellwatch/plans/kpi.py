@@ -22,6 +22,7 @@ long AS (
 
 
 def kpi_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure columns of the hourly KPI table with their position in name order."""
     return K.kpi_catalog(inputs.kpi(spark, folder))
 
 
@@ -32,6 +33,7 @@ WHERE column_name NOT IN ('src_row', 'ts', 'cell', 'bsc', 'region', 'province',
 
 
 def distinct_kpi_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of the hourly KPI table numbered in code order."""
     return K.distinct_kpi_cells(inputs.kpi(spark, folder))
 
 
@@ -58,6 +60,7 @@ SELECT CAST(count(*) OVER () - rn + 1 AS INTEGER) AS position, ts, src_row, valu
 
 def kpi_last_n_all_cells(spark: SparkSession, folder: str, measure: str = DEFAULT_MEASURE,
                          days: int = 1) -> DataFrame:
+    """The last ``24 * days`` rows of a measure for every cell, oldest first."""
     return K.last_rows(inputs.kpi(spark, folder), measure, days)
 
 
@@ -80,6 +83,7 @@ KPI_LONG_FORM_SQL = "WITH " + _LONG_SQL + "\nSELECT * FROM long"
 
 
 def kpi_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily samples, mean, minimum and maximum of every measure per cell."""
     return K.kpi_daily_rollup(inputs.kpi(spark, folder))
 
 
@@ -90,6 +94,7 @@ FROM long WHERE ts IS NOT NULL GROUP BY 1, 2, 3"""
 
 
 def kpi_rolling_24h(spark: SparkSession, folder: str, measure: str = DEFAULT_MEASURE) -> DataFrame:
+    """Trailing 24-hour mean of a measure at every hourly row."""
     return K.kpi_rolling_24h(inputs.kpi(spark, folder), measure)
 
 
@@ -102,6 +107,7 @@ GROUP BY a.src_row, a.cell, a.ts"""
 
 
 def kpi_availability_breaches(spark: SparkSession, folder: str, threshold: float = 90.0) -> DataFrame:
+    """Hourly rows with traffic-channel availability below ``threshold`` percent."""
     return K.availability_breaches(inputs.kpi(spark, folder), threshold)
 
 
@@ -111,6 +117,7 @@ WHERE tch_availability IS NOT NULL AND NOT isnan(tch_availability) AND tch_avail
 
 
 def kpi_outage_periods(spark: SparkSession, folder: str, threshold: float = 90.0) -> DataFrame:
+    """Runs of consecutive hours below the availability ``threshold`` per cell."""
     return K.kpi_outage_periods(inputs.kpi(spark, folder), threshold)
 
 
@@ -126,6 +133,7 @@ FROM g GROUP BY cell, run"""
 
 
 def kpi_zscore_anomalies(spark: SparkSession, folder: str, k: float = 3.0) -> DataFrame:
+    """Values more than ``k`` standard deviations from their cell's mean, per measure."""
     return K.kpi_zscore_anomalies(inputs.kpi(spark, folder), k)
 
 
@@ -137,6 +145,7 @@ WHERE l.value IS NOT NULL AND st.sd > 0 AND abs((l.value - st.mu) / st.sd) > 3.0
 
 
 def kpi_province_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells reporting, rows, carried traffic and mean availability per province and hour."""
     return K.kpi_province_hourly(inputs.kpi(spark, folder))
 
 
@@ -148,6 +157,7 @@ FROM cell_kpi_hourly WHERE ts IS NOT NULL GROUP BY 1, 2"""
 
 
 def kpi_hourly_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected, present and missing hours of each cell's series and its longest gap."""
     return K.kpi_hourly_gaps(inputs.kpi(spark, folder))
 
 
@@ -162,6 +172,7 @@ FROM g GROUP BY cell"""
 
 
 def kpi_duplicate_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell-hours stored more than once and whether the copies agree."""
     return K.kpi_duplicate_hours(inputs.kpi(spark, folder))
 
 
@@ -174,4 +185,5 @@ FROM v GROUP BY cell, ts HAVING sum(n) > 1"""
 
 
 def approx_kpi_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of every measure per cell."""
     return K.approx_kpi_percentiles(inputs.kpi(spark, folder))

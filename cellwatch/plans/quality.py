@@ -10,6 +10,7 @@ from cellwatch.plans.inputs import DECODED_TICKETS_SQL, with_enriched
 
 
 def decode_equipment_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct equipment index with its decoded cell, site, sector and province."""
     return Q.decode_equipment_index(inputs.tickets(spark, folder))
 
 
@@ -33,6 +34,7 @@ SELECT equipment_index, cell, site, sector, substring(site, 1, 2) AS province FR
 
 
 def ticket_decode_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Radio ticket rows per equipment type whose index gives no cell or an empty cell."""
     return Q.ticket_decode_failures(inputs.tickets(spark, folder))
 
 
@@ -43,6 +45,7 @@ FROM decoded GROUP BY equipment_type"""
 
 
 def unlocated_ticket_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket sites missing from the site table or without a latitude there, with counts."""
     return Q.unlocated_ticket_sites(inputs.tickets(spark, folder), inputs.sectors(spark, folder))
 
 
@@ -55,6 +58,7 @@ GROUP BY d.site, s.site"""
 
 
 def unmatched_ticket_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sectors of located tickets with no inventory row, with ticket counts."""
     return Q.unmatched_ticket_sectors(inputs.tickets(spark, folder), inputs.sectors(spark, folder))
 
 
@@ -65,6 +69,7 @@ GROUP BY sector, site"""
 
 
 def duplicate_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sectors listed more than once in the inventory and the extra ticket rows they cause."""
     return Q.duplicate_sectors(inputs.tickets(spark, folder), inputs.sectors(spark, folder))
 
 
@@ -77,6 +82,7 @@ FROM dup LEFT JOIN t USING (sector)"""
 
 
 def site_coordinate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites whose inventory rows disagree on position or whose first row lacks a latitude."""
     return Q.site_coordinate_conflicts(inputs.sectors(spark, folder))
 
 
@@ -92,6 +98,7 @@ WHERE min_latitude <> max_latitude OR min_longitude <> max_longitude OR first_ro
 
 
 def sector_inventory_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-province completeness counts of the sector inventory."""
     return Q.sector_inventory_quality(inputs.sectors(spark, folder))
 
 
@@ -108,6 +115,7 @@ FROM sector_inventory GROUP BY 1"""
 
 
 def sectors_without_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory sectors that no enriched ticket refers to."""
     return Q.sectors_without_tickets(inputs.enriched(spark, folder), inputs.sectors(spark, folder))
 
 
@@ -118,6 +126,7 @@ GROUP BY sector""")
 
 
 def duplicate_ticket_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket rows exported more than once, identical in every column, with their copies."""
     return Q.duplicate_ticket_rows(inputs.tickets(spark, folder))
 
 
@@ -126,6 +135,7 @@ SELECT *, count(*) AS copies FROM trouble_tickets GROUP BY ALL HAVING count(*) >
 
 
 def ticket_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, late rows and largest export delay per report day."""
     return Q.ticket_feed_lateness(inputs.tickets(spark, folder))
 
 

@@ -24,6 +24,7 @@ from cellwatch.streaming.sources import table_stream
 
 
 def stream_ticket_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets read as a stream and appended enriched; returns the enriched output table."""
     root = work_path(spark, "stream_enrichment")
     out = os.path.join(root, "enriched")
     ST.enrich_stream(table_stream(spark, folder, TROUBLE_TICKETS), inputs.sectors(spark, folder), out,
@@ -35,6 +36,7 @@ STREAM_TICKET_ENRICHMENT_SQL = ENRICH_TICKETS_SQL
 
 
 def stream_ticket_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily ticket counts per province and issue type kept current from the stream."""
     root = work_path(spark, "stream_daily_counts")
     out = os.path.join(root, "counts")
     ST.daily_counts_stream(table_stream(spark, folder, TROUBLE_TICKETS), inputs.sectors(spark, folder), out,
@@ -48,6 +50,7 @@ FROM enriched WHERE reported IS NOT NULL GROUP BY 1, 2, 3""")
 
 
 def stream_ticket_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest state of every ticket maintained from the stream."""
     root = work_path(spark, "stream_current_state")
     changes = os.path.join(root, "changes")
     ST.current_state_stream(table_stream(spark, folder, TROUBLE_TICKETS), changes, os.path.join(root, "checkpoint"))
@@ -58,6 +61,7 @@ STREAM_TICKET_CURRENT_STATE_SQL = TICKET_LATEST_VERSION_SQL
 
 
 def stream_ticket_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Export records applied to the ticket table as they arrive; returns the merged table."""
     root = work_path(spark, "stream_upsert")
     ST.export_upsert_stream(table_stream(spark, folder, TICKET_EXPORTS), root, os.path.join(root, "checkpoint"))
     return ST.read_upserted(spark, inputs.tickets(spark, folder), root)
@@ -67,6 +71,7 @@ STREAM_TICKET_UPSERT_SQL = TICKET_UPSERT_MERGE_SQL
 
 
 def stream_kpi_availability_alerts(spark: SparkSession, folder: str, threshold: float = 90.0) -> DataFrame:
+    """Alerts for hourly KPI rows below the availability threshold, from the stream."""
     root = work_path(spark, "stream_kpi_alerts")
     out = os.path.join(root, "alerts")
     SK.availability_alert_stream(table_stream(spark, folder, CELL_KPI_HOURLY), out,

@@ -31,6 +31,7 @@ def run_enrichment(spark: SparkSession, tickets_path: str, sectors_path: str, ou
 
 
 def read_enriched(spark: SparkSession, path: str, issue_type: str | None = None) -> DataFrame:
+    """Read an enriched table written by ``run_enrichment``, optionally one issue type."""
     df = spark.read.parquet(path)
     if issue_type is not None:
         df = df.where(F.col("issue_type") == F.lit(issue_type))
@@ -70,6 +71,7 @@ FROM trouble_tickets WHERE equipment_type IN ('BTS', 'ENODEB', 'NODEB', 'WBTS')"
 
 
 def kpi_ticket_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell, KPI, root cause, alarms, timing advance, coverage and azimuth of every KPI ticket row."""
     return T.ticket_details(inputs.enriched(spark, folder))
 
 
@@ -96,6 +98,7 @@ SELECT cal.day, coalesce(counts.tickets, 0) AS tickets FROM cal LEFT JOIN counts
 
 
 def ticket_trend_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPI-ticket counts for every province, each zero-filled over its own span."""
     return T.ticket_trend_by_province(inputs.enriched(spark, folder))
 
 
@@ -109,6 +112,7 @@ FROM cal LEFT JOIN counts USING (province, day)""")
 
 
 def daily_tickets_by_issue_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily availability and KPI ticket counts over the whole report span."""
     return T.daily_tickets_by_issue_type(inputs.enriched(spark, folder))
 
 
@@ -122,6 +126,7 @@ FROM cal CROSS JOIN types LEFT JOIN counts ON counts.day = cal.day AND counts.is
 
 
 def hourly_ticket_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI ticket arrivals by weekday and hour of day (all 168 cells)."""
     return T.hourly_ticket_profile(inputs.enriched(spark, folder))
 
 
@@ -138,6 +143,7 @@ FROM grid LEFT JOIN counts USING (weekday, hour)""")
 
 def tickets_per_province_kpi(spark: SparkSession, folder: str, day=None,
                              degraded_kpi: str | None = None) -> DataFrame:
+    """KPI tickets per province and degraded KPI, optionally for one day and one KPI."""
     return T.tickets_per_province(inputs.enriched(spark, folder), day, degraded_kpi)
 
 
@@ -149,6 +155,7 @@ GROUP BY 1, 2""")
 
 def kpi_ticket_count(spark: SparkSession, folder: str, day=None, province: str | None = None,
                      degraded_kpi: str | None = None) -> DataFrame:
+    """Number of KPI tickets after the optional day, province and KPI filters (one row)."""
     return T.ticket_count(inputs.enriched(spark, folder), day, province, degraded_kpi)
 
 
@@ -157,6 +164,7 @@ KPI_TICKET_COUNT_SQL = with_enriched(
 
 
 def report_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest report time of KPI tickets (one row)."""
     return T.report_date_bounds(inputs.enriched(spark, folder))
 
 
@@ -166,6 +174,7 @@ FROM enriched WHERE issue_type = 'KPI_TT'""")
 
 
 def distinct_provinces(spark: SparkSession, folder: str) -> DataFrame:
+    """Provinces with KPI tickets, numbered in code order."""
     return T.distinct_provinces(inputs.enriched(spark, folder))
 
 
@@ -175,6 +184,7 @@ FROM (SELECT DISTINCT province FROM enriched WHERE issue_type = 'KPI_TT' AND pro
 
 
 def distinct_degraded_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Degraded KPI names of KPI tickets, numbered in binary order."""
     return T.distinct_degraded_kpis(inputs.enriched(spark, folder))
 
 
@@ -186,6 +196,7 @@ FROM (SELECT DISTINCT degraded_kpi FROM enriched WHERE issue_type = 'KPI_TT' AND
 # ------------------------------------------------------------ rankings
 
 def top_sites_by_tickets(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` sites with the most distinct tickets."""
     return T.top_sites_by_tickets(inputs.enriched(spark, folder), k)
 
 
@@ -198,6 +209,7 @@ SELECT rank, site, substring(site, 1, 2) AS province, tickets, kpi_tickets FROM
 
 
 def top_cells_per_province(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Per province, the ``k`` cells with the most distinct KPI tickets."""
     return T.top_cells_per_province(inputs.enriched(spark, folder), k)
 
 
@@ -210,6 +222,7 @@ SELECT province, rank, cell, tickets FROM r WHERE rank <= 5""")
 
 
 def repeat_ticket_cells(spark: SparkSession, folder: str, min_days: int = 3) -> DataFrame:
+    """Cells with KPI tickets on at least ``min_days`` distinct days."""
     return T.repeat_ticket_cells(inputs.enriched(spark, folder), min_days)
 
 

@@ -88,10 +88,12 @@ def parse_export_records(records: DataFrame) -> DataFrame:
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
+    """Typed rows of the records that passed validation."""
     return parsed.where(F.col("reason").isNull()).select(*EXPORT_COLUMNS, "file_name", "line_no")
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
+    """Records that failed validation, with their file, number, text and reason."""
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 

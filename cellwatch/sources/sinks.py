@@ -38,6 +38,7 @@ def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write Parquet, replacing the target; partitioned writes are rebalanced first."""
     if partition_by:
         _rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:

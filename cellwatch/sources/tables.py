@@ -27,6 +27,7 @@ REQUIRED_COLUMNS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` under ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
@@ -40,16 +41,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def trouble_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw ticket feed table."""
     return read_table(spark, folder, TROUBLE_TICKETS)
 
 
 def sector_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector inventory table."""
     return read_table(spark, folder, SECTOR_INVENTORY)
 
 
 def cell_kpi_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly KPI table."""
     return read_table(spark, folder, CELL_KPI_HOURLY)
 
 
 def ticket_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV export records table."""
     return read_table(spark, folder, TICKET_EXPORTS)

@@ -127,6 +127,7 @@ def _decode_rows(batches):
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``.xlsx`` file under ``path`` as (path, content, ...) rows."""
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
 
 

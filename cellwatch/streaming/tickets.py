@@ -32,6 +32,7 @@ def enrich_stream(tickets: DataFrame, sectors: DataFrame, output_path: str, chec
 
 
 def read_enriched_stream_output(spark: SparkSession, output_path: str) -> DataFrame:
+    """The enriched table written by ``enrich_stream``."""
     return spark.read.parquet(output_path).select(*ENRICHED_COLUMNS)
 
 
@@ -109,4 +110,5 @@ def read_upserted(spark: SparkSession, target: DataFrame, root: str) -> DataFram
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Export records quarantined by ``export_upsert_stream``."""
     return spark.read.parquet(os.path.join(root, "quarantine"))
