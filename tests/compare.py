@@ -48,12 +48,55 @@ def multiset(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
+def _flat(v):
+    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
+        out = []
+        for x in v:
+            out.extend(_flat(x))
+        return out
+    return [v]
+
+
+def _close(a, b, tol: float) -> bool:
+    fa, fb = _flat(a), _flat(b)
+    if len(fa) != len(fb):
+        return False
+    for x, y in zip(fa, fb):
+        if isinstance(x, float) and isinstance(y, float):
+            if math.isnan(x) or math.isnan(y):
+                if not (math.isnan(x) and math.isnan(y)):
+                    return False
+            elif not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _match_with_tolerance(got_rows, want_rows, digits: int, tol: float = 1e-9) -> bool:
+    """Pair rows that differ only by float rounding at the last compared digit."""
+    coarse = digits - 2
+    buckets = {}
+    for r in want_rows:
+        buckets.setdefault(tuple(_norm(v, coarse) for v in r), []).append(r)
+    for r in got_rows:
+        cands = buckets.get(tuple(_norm(v, coarse) for v in r), [])
+        for i, c in enumerate(cands):
+            if _close(r, c, tol):
+                cands.pop(i)
+                break
+        else:
+            return False
+    return all(not v for v in buckets.values())
+
+
 def assert_same_rows(spark_df, folder: str, sql: str, digits: int = 6):
     cols, expected = duckdb_rows(folder, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = multiset(spark_rows(spark_df), digits)
+    got_rows = spark_rows(spark_df)
+    got = multiset(got_rows, digits)
     want = multiset(expected, digits)
-    if got != want:
+    if got != want and not _match_with_tolerance(got_rows, expected, digits):
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(f"rows differ: {sum(got.values())} vs {sum(want.values())}; "
