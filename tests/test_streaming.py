@@ -35,9 +35,9 @@ def ticket_drops(spark, sf0001, tmp_path):
     return tickets, src
 
 
-def _run_in_two_rounds(src, tmp_path, start):
+def _run_in_two_drops(src, tmp_path, start):
     """Process drop0 first, then the remaining drops on the same checkpoint."""
-    for round_no, allowed in enumerate((["drop0"], ["drop0", "drop1", "drop2"])):
+    for drop_no, allowed in enumerate((["drop0"], ["drop0", "drop1", "drop2"])):
         for d in allowed:
             os.makedirs(os.path.join(str(tmp_path), "live", d), exist_ok=True)
             for f in os.listdir(os.path.join(src, d)):
@@ -45,7 +45,7 @@ def _run_in_two_rounds(src, tmp_path, start):
                 if f.endswith(".parquet") and not os.path.exists(target):
                     with open(os.path.join(src, d, f), "rb") as a, open(target, "wb") as b:
                         b.write(a.read())
-        start(os.path.join(str(tmp_path), "live", "*", "*.parquet"), round_no)
+        start(os.path.join(str(tmp_path), "live", "*", "*.parquet"), drop_no)
 
 
 def test_enrichment_stream_restarts_without_loss_or_doubles(spark, sf0001, ticket_drops, tmp_path):
@@ -55,7 +55,7 @@ def test_enrichment_stream_restarts_without_loss_or_doubles(spark, sf0001, ticke
 
     def start(path, _):
         ST.enrich_stream(parquet_stream(spark, path, tickets.schema, 1), sectors, out, ckpt)
-    _run_in_two_rounds(src, tmp_path, start)
+    _run_in_two_drops(src, tmp_path, start)
     start(os.path.join(str(tmp_path), "live", "*", "*.parquet"), 2)
     assert _rows(ST.read_enriched_stream_output(spark, out)) == _rows(E.enrich_tickets(tickets, sectors))
 
@@ -66,7 +66,7 @@ def test_current_state_stream_ignores_older_late_rows(spark, ticket_drops, tmp_p
 
     def start(path, _):
         ST.current_state_stream(parquet_stream(spark, path, tickets.schema, 1), changes, ckpt)
-    _run_in_two_rounds(src, tmp_path, start)
+    _run_in_two_drops(src, tmp_path, start)
     assert _rows(ST.read_current_state(spark, changes)) == _rows(V.latest_version(tickets).select(*TICKET_COLUMNS))
 
 
@@ -77,7 +77,7 @@ def test_daily_counts_stream_counts_late_rows(spark, sf0001, ticket_drops, tmp_p
 
     def start(path, _):
         ST.daily_counts_stream(parquet_stream(spark, path, tickets.schema, 1), sectors, out, ckpt)
-    _run_in_two_rounds(src, tmp_path, start)
+    _run_in_two_drops(src, tmp_path, start)
     want = (E.enrich_tickets(tickets, sectors).where(F.col("reported").isNotNull())
             .groupBy(F.to_date("reported").alias("day"), "province", "issue_type")
             .agg(F.count("ticket_id").alias("tickets")))
@@ -92,7 +92,7 @@ def test_export_upsert_stream_matches_batch_merge(spark, sf0001, tmp_path):
 
     def start(path, _):
         ST.export_upsert_stream(parquet_stream(spark, path, records.schema, 1), root, ckpt)
-    _run_in_two_rounds(src, tmp_path, start)
+    _run_in_two_drops(src, tmp_path, start)
     target = inputs.tickets(spark, sf0001)
     parsed = X.parse_export_records(records)
     assert _rows(ST.read_upserted(spark, target, root)) == _rows(V.upsert_merge(target, X.good_records(parsed)))
@@ -107,7 +107,7 @@ def test_alert_stream_restarts(spark, sf0001, tmp_path):
 
     def start(path, _):
         SK.availability_alert_stream(parquet_stream(spark, path, kpi.schema, 1), out, ckpt, 95.0)
-    _run_in_two_rounds(src, tmp_path, start)
+    _run_in_two_drops(src, tmp_path, start)
     assert _rows(spark.read.parquet(out)) == _rows(K.availability_breaches(kpi, 95.0))
 
 
@@ -117,6 +117,6 @@ def test_compacted_state_equals_folded_changes(spark, ticket_drops, tmp_path):
 
     def start(path, _):
         ST.current_state_stream(parquet_stream(spark, path, tickets.schema, 1), changes, ckpt)
-    _run_in_two_rounds(src, tmp_path, start)
+    _run_in_two_drops(src, tmp_path, start)
     ST.compact_current_state(spark, changes, out)
     assert _rows(spark.read.parquet(out).select(*TICKET_COLUMNS)) == _rows(ST.read_current_state(spark, changes))
