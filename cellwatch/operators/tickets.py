@@ -136,7 +136,10 @@ def numbered_distinct(df: DataFrame, column: str, name: str | None = None) -> Da
     """
     name = name or column
     values = df.where(F.col(column).isNotNull()).select(F.col(column).alias(name)).distinct()
-    ranged = values.repartitionByRange(name).withColumn("_part", F.spark_partition_id())
+    # An explicit partition count keeps adaptive execution from merging range
+    # partitions, so partition ids mean the same in both branches below.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = values.repartitionByRange(parts, name).withColumn("_part", F.spark_partition_id())
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
