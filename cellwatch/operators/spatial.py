@@ -175,16 +175,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str],
     return labels
 
 
-def outage_clusters(enriched: DataFrame, sites: DataFrame, radius_km: float = 5.0) -> DataFrame:
-    """Per report day, group availability-ticket sites within ``radius_km`` chains."""
+def outage_clusters(enriched: DataFrame, sites: DataFrame, radius_km: float = 10.0) -> DataFrame:
+    """Per report day, group availability-ticket sites within ``radius_km`` chains.
+
+    Sites sharing a position are always in one cluster, so each day's distinct
+    positions are the graph nodes (named by their smallest site); pairs are
+    only formed between different positions, and a crowded position never
+    produces all pairs of its sites.
+    """
     rows = enriched.where((F.col("issue_type") == F.lit(AVAILABILITY_TICKET)) & F.col("reported").isNotNull()
                           & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     day_sites = rows.select(F.to_date("reported").alias("day"), "site").distinct()
     pts = day_sites.join(located_sites(sites), "site")
-    pairs = close_pairs(pts, radius_km, keys=["day"])
-    labels = connected_components(pts.select("day", F.col("site").alias("node")),
+    places = pts.groupBy("day", "latitude", "longitude").agg(F.min("site").alias("place"))
+    members = pts.join(places, ["day", "latitude", "longitude"]).select("day", "site", "place")
+    pairs = close_pairs(places.select("day", F.col("place").alias("site"), "latitude", "longitude"),
+                        radius_km, keys=["day"])
+    labels = connected_components(places.select("day", F.col("place").alias("node")),
                                   pairs.select("day", F.col("site_a").alias("a"), F.col("site_b").alias("b")),
                                   ["day"])
-    sizes = labels.groupBy("day", "label").agg(F.count("*").alias("cluster_sites"))
-    return (labels.join(sizes, ["day", "label"])
-            .select("day", F.col("node").alias("site"), F.col("label").alias("cluster_id"), "cluster_sites"))
+    clustered = members.join(labels.select("day", F.col("node").alias("place"), "label"), ["day", "place"])
+    sizes = clustered.groupBy("day", "label").agg(F.count("*").alias("cluster_sites"))
+    return (clustered.join(sizes, ["day", "label"])
+            .select("day", "site", F.col("label").alias("cluster_id"), "cluster_sites"))

@@ -73,3 +73,18 @@ def test_connected_components_follow_chains(spark):
         assert got[(1, f"N{i:02d}")] == "N00"
     assert got[(1, "N09")] == "N08" and got[(1, "N11")] == "N10" and got[(1, "N07")] == "N07"
     assert got[(2, "N05")] == "N05"
+
+
+def test_outage_clusters_with_shared_positions(spark):
+    from cellwatch.operators import enrich as E
+    from tests.frames import sector, sectors_df, ticket, tickets_df
+    # Made-up inventory: five sites at one position, one 2 km away, one far away.
+    pos = {"KH0001": (36.0, 59.0), "KH0002": (36.0, 59.0), "KH0003": (36.0, 59.0), "KH0004": (36.0, 59.0),
+           "KH0005": (36.0, 59.0), "KH0006": (36.018, 59.0), "KH0007": (40.0, 50.0)}
+    sectors = [sector(i, s, s + "A", latitude=a, longitude=b) for i, (s, (a, b)) in enumerate(sorted(pos.items()))]
+    rows = [ticket(str(i), equipment_index=f"BSC01|{s}A", degraded_kpi="TCH_Availability(HU_Cell)")
+            for i, s in enumerate(sorted(pos))]
+    enriched = E.enrich_tickets(tickets_df(spark, rows), sectors_df(spark, sectors))
+    sites = E.site_dimension(sectors_df(spark, sectors))
+    got = {r.site: (r.cluster_id, r.cluster_sites) for r in S.outage_clusters(enriched, sites, 5.0).collect()}
+    assert got == {**{s: ("KH0001", 6) for s in list(pos)[:6]}, "KH0007": ("KH0007", 1)}
