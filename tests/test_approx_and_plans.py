@@ -66,3 +66,23 @@ def test_windows_are_partitioned(spark, sf001):
     plan = _plan(kpi.kpi_last_n_all_cells(spark, sf001))
     assert "SinglePartition" not in plan
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_trend_laws_hold_for_every_province(spark, sf001):
+    import datetime as dt
+    enriched = inputs.enriched(spark, sf001)
+    kpi_rows = T.kpi_only(enriched)
+    by_province = {}
+    for r in T.ticket_trend_by_province(enriched).collect():
+        by_province.setdefault(r.province, []).append((r.day, r.tickets))
+    want = {r.province: r.n for r in kpi_rows.where(F.col("ticket_id").isNotNull() & F.col("reported").isNotNull())
+            .groupBy("province").agg(F.count("*").alias("n")).collect()}
+    assert set(by_province) == set(want)
+    for province, rows in by_province.items():
+        rows.sort()
+        days = [d for d, _ in rows]
+        assert days == [days[0] + dt.timedelta(days=i) for i in range(len(days))]
+        assert sum(n for _, n in rows) == want[province]
+    one = sorted(next(iter(by_province.items()))[1])
+    province = next(iter(by_province))
+    assert sorted(map(tuple, T.ticket_trend(enriched, province=province).collect())) == one
