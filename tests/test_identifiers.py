@@ -78,3 +78,17 @@ def test_numbered_distinct_matches_sorted_order(spark):
     got = [(r.position, r.w) for r in numbered_distinct(df, "w").orderBy("position").collect()]
     want = sorted(set(words), key=lambda x: x.encode("utf-8"))
     assert got == list(enumerate(want, start=1))
+
+
+def test_parse_timestamps_pattern_and_errors(spark):
+    import datetime as dt
+
+    from cellwatch.functions.times import parse_timestamps
+    ok = spark.createDataFrame([("3/7/2024 9:05",), (None,)], "s string")
+    got = [r.t for r in ok.select(parse_timestamps("s", "M/d/yyyy H:mm").alias("t")).collect()]
+    assert got == [dt.datetime(2024, 3, 7, 9, 5), None]
+    iso = spark.createDataFrame([("2024-03-07 09:05:00",)], "s string")
+    assert iso.select(parse_timestamps("s").alias("t")).first().t == dt.datetime(2024, 3, 7, 9, 5)
+    bad = spark.createDataFrame([("not a time",)], "s string")
+    with pytest.raises(Exception):
+        bad.select(parse_timestamps("s", "M/d/yyyy H:mm")).collect()
