@@ -40,13 +40,17 @@ def ticket_kpi_context(enriched: DataFrame, kpi: DataFrame,
     keys = ticket_keys(enriched, kpi)
     rows = kpi.where(F.col("ts").isNotNull()).select(
         "cell", F.to_date("ts").alias("_day"), "ts", "src_row", *measures)
-    cand = (_day_buckets(keys, [-1, 0]).join(rows, ["cell", "_day"])
-            .where((F.col("ts") > F.col("reported") - _day()) & (F.col("ts") <= F.col("reported"))))
+    buckets = _day_buckets(keys, [-1, 0]).alias("t")
+    in_window = ((F.col("t.cell") == F.col("k.cell")) & (F.col("t._day") == F.col("k._day"))
+                 & (F.col("k.ts") > F.col("t.reported") - _day()) & (F.col("k.ts") <= F.col("t.reported")))
+    # A left join keeps tickets without any KPI row in their window; their ordering key is null.
+    cand = buckets.join(rows.alias("k"), in_window, "left").select(
+        "t.ticket_id", "t.reported", "t.cell", "k.ts", "k.src_row", *[f"k.{m}" for m in measures])
+    order = F.when(F.col("ts").isNotNull(), F.struct("ts", "src_row"))
     best = cand.groupBy("ticket_id", "reported", "cell").agg(
-        F.max_by(F.struct("src_row", "ts", *measures), F.struct("ts", "src_row")).alias("_k"))
-    return (keys.join(best, ["ticket_id", "reported", "cell"], "left")
-            .select("ticket_id", "reported", "cell", F.col("_k.src_row").alias("kpi_src_row"),
-                    F.col("_k.ts").alias("kpi_ts"), *[F.col(f"_k.{m}").alias(m) for m in measures]))
+        F.max_by(F.struct("src_row", "ts", *measures), order).alias("_k"))
+    return best.select("ticket_id", "reported", "cell", F.col("_k.src_row").alias("kpi_src_row"),
+                       F.col("_k.ts").alias("kpi_ts"), *[F.col(f"_k.{m}").alias(m) for m in measures])
 
 
 def ticket_kpi_before_after(enriched: DataFrame, kpi: DataFrame, measure: str = "tch_availability") -> DataFrame:
@@ -54,18 +58,18 @@ def ticket_kpi_before_after(enriched: DataFrame, kpi: DataFrame, measure: str =
     keys = ticket_keys(enriched, kpi)
     rows = kpi.where(F.col("ts").isNotNull()).select(
         "cell", F.to_date("ts").alias("_day"), "ts", nan_to_null(F.col(f"`{measure}`")).alias("v"))
-    start = F.col("reported") - _day()
-    end = F.col("reported") + _day()
-    cand = (_day_buckets(keys, [-1, 0, 1]).join(rows, ["cell", "_day"])
-            .where((F.col("ts") >= start) & (F.col("ts") < end)))
+    buckets = _day_buckets(keys, [-1, 0, 1]).alias("t")
+    in_window = ((F.col("t.cell") == F.col("k.cell")) & (F.col("t._day") == F.col("k._day"))
+                 & (F.col("k.ts") >= F.col("t.reported") - _day())
+                 & (F.col("k.ts") < F.col("t.reported") + _day()))
+    # A left join keeps tickets without any KPI row in their window; they count 0 samples.
+    cand = buckets.join(rows.alias("k"), in_window, "left").select(
+        "t.ticket_id", "t.reported", "t.cell", "k.ts", "k.v")
     before = F.col("ts") < F.col("reported")
     stats = cand.groupBy("ticket_id", "reported", "cell").agg(
         F.count(F.when(before, F.col("v"))).alias("before_samples"),
         F.avg(F.when(before, F.col("v"))).alias("before_mean"),
         F.count(F.when(~before, F.col("v"))).alias("after_samples"),
         F.avg(F.when(~before, F.col("v"))).alias("after_mean"))
-    out = keys.join(stats, ["ticket_id", "reported", "cell"], "left")
-    return out.select("ticket_id", "reported", "cell",
-                      F.coalesce("before_samples", F.lit(0)).alias("before_samples"), "before_mean",
-                      F.coalesce("after_samples", F.lit(0)).alias("after_samples"), "after_mean",
-                      (F.col("after_mean") - F.col("before_mean")).alias("change"))
+    return stats.select("ticket_id", "reported", "cell", "before_samples", "before_mean", "after_samples",
+                        "after_mean", (F.col("after_mean") - F.col("before_mean")).alias("change"))
