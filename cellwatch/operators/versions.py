@@ -61,11 +61,14 @@ def ticket_backlog_daily(latest: DataFrame) -> DataFrame:
     rows = (_radio_province(latest)
             .where(F.col("reported").isNotNull()
                    & (F.col("status").isNull() | (F.col("status") != F.lit("Cancelled"))))
-            .select("province", F.to_date("reported").alias("r"), F.to_date("cleared").alias("c")))
+            .groupBy("province", F.to_date("reported").alias("r"), F.to_date("cleared").alias("c"))
+            .agg(F.count("*").alias("n")))
+    # ``rows`` is small (one row per province, report day and clear day); every
+    # part below reads it, never the tickets again.
     opens = rows.where(F.col("c").isNull() | (F.col("c") > F.col("r")))
-    deltas = (opens.select("province", F.col("r").alias("day"), F.lit(1).alias("d"))
+    deltas = (opens.select("province", F.col("r").alias("day"), F.col("n").alias("d"))
               .unionByName(opens.where(F.col("c").isNotNull())
-                           .select("province", F.col("c").alias("day"), F.lit(-1).alias("d")))
+                           .select("province", F.col("c").alias("day"), (-F.col("n")).alias("d")))
               .groupBy("province", "day").agg(F.sum("d").alias("d")))
     # The span is two scalar subqueries, so every province row carries the
     # whole calendar without joining provinces to days.
