@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cellwatch.constants import KPI_ID_COLUMNS, ROWS_PER_DAY, TREND_DAY_CHOICES
 from cellwatch.functions.times import MICROS_PER_HOUR, epoch_micros, hours_between
 from cellwatch.functions.values import nan_to_null
+from cellwatch.operators.skew import salted_join
 from cellwatch.operators.tickets import numbered_distinct
 
 
@@ -156,7 +157,9 @@ def kpi_zscore_anomalies(kpi: DataFrame, k: float = 3.0) -> DataFrame:
         v = nan_to_null(F.col(f"`{m}`"))
         stats_aggs += [F.avg(v).alias(f"mu{i}"), F.stddev_pop(v).alias(f"sd{i}")]
     stats = kpi.groupBy("cell").agg(*stats_aggs)
-    joined = kpi.join(stats, "cell")
+    # The statistics side is an aggregate, which adaptive skew splitting cannot
+    # split; busy cells are salted instead (small statistics are still broadcast).
+    joined = salted_join(kpi, stats, ["cell"], "inner")
     parts = F.array(*[F.struct(F.lit(m).alias("measure"), nan_to_null(F.col(f"`{m}`")).alias("value"),
                                F.col(f"mu{i}").alias("mu"), F.col(f"sd{i}").alias("sd"))
                       for i, m in enumerate(measures)])
