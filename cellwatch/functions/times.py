@@ -45,13 +45,22 @@ def on_day(ts: str | Column, day) -> Column:
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
-    """``end - start`` in fractional hours."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(float(MICROS_PER_HOUR))
+    """``end - start`` in fractional hours, on the wall clock (no time zone involved)."""
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(float(MICROS_PER_HOUR))
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)), _col(ts))
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from the date and the time-of-day fields, which carry no time zone;
+    ``timestamp_diff`` would pass through the session zone and move wall-clock
+    times that fall into a daylight-saving gap there.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds_micros = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    return (days * F.lit(86_400_000_000) + F.hour(c).cast("long") * F.lit(MICROS_PER_HOUR)
+            + F.minute(c).cast("long") * F.lit(60_000_000) + seconds_micros)
 
 
 def parse_timestamps(text: str | Column, fmt: str | None = None) -> Column:

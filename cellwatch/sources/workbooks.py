@@ -154,9 +154,20 @@ def _header_positions(headers: list[list[str]]) -> dict[str, int]:
 
 
 def _serial_or_text_time(c):
+    """Spreadsheet date serial (days since 1899-12-30) or ISO text to a zone-less timestamp.
+
+    The serial is split into a day count and microseconds of the day and put
+    together with ``make_timestamp_ntz``, so no session time zone is involved.
+    """
     serial = c.try_cast("double")
-    from_serial = F.timestamp_add("MICROSECOND", F.round(serial * F.lit(86_400_000_000.0)).cast("long"),
-                                  F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
+    micros = F.round(serial * F.lit(86_400_000_000.0)).cast("long")
+    day_count = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    of_day = micros - day_count.cast("long") * F.lit(86_400_000_000)
+    day = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), day_count)
+    seconds = ((of_day % F.lit(60_000_000)) / F.lit(1_000_000.0)).cast("decimal(8,6)")
+    from_serial = F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day), (of_day / F.lit(3_600_000_000)).cast("int"),
+        ((of_day % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"), seconds)
     return F.when(serial.isNotNull(), from_serial).otherwise(F.to_timestamp_ntz(c))
 
 

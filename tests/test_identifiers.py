@@ -92,3 +92,19 @@ def test_parse_timestamps_pattern_and_errors(spark):
     bad = spark.createDataFrame([("not a time",)], "s string")
     with pytest.raises(Exception):
         bad.select(parse_timestamps("s", "M/d/yyyy H:mm")).collect()
+
+
+def test_wall_clock_arithmetic_ignores_session_zone(spark):
+    import datetime as dt
+
+    from cellwatch.functions.times import epoch_micros, hours_between
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 2, 30, 0, 5))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        r = df.select(epoch_micros("b").alias("e"), hours_between("a", "b").alias("h")).first()
+        assert r.e == int((dt.datetime(2024, 3, 10, 2, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 10**6 + 5
+        assert abs(r.h - (1 + 5 / 3.6e9)) < 1e-12
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
