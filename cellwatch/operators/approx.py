@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,5 +30,7 @@ def approx_heavy_sites(tickets: DataFrame, share: float = 0.01) -> DataFrame:
     radio = filter_radio_equipment(tickets).select(site_from_cell(cell_from_index("equipment_index")).alias("site"))
     total = radio.select(F.count("*")).scalar()
     per_site = radio.groupBy("site").agg(F.count("*").alias("rows"))
-    return (per_site.where(F.col("rows") >= F.lit(share) * total)
+    # In decimals, so that a site at exactly the share is in.
+    least = F.lit(Decimal(str(share))) * total
+    return (per_site.where(F.col("rows") >= least)
             .select("site", "rows", (F.col("rows") / total).alias("share")))

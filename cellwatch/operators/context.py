@@ -1,11 +1,9 @@
 """Tickets in their KPI context: as-of and windowed joins against hourly KPIs.
 
 Spark has no as-of join, and a window over a whole cell's history would put a
-busy cell into one task.  Instead both sides carry a calendar-day bucket: a
-ticket lists the few days its time window can touch, the KPI rows carry their
-own day, and an equi-join on (cell, day) followed by an exact time filter yields
-only the KPI rows inside the window.  The work per ticket is bounded by the
-hours in its window, and hot (cell, day) keys are split by adaptive execution.
+busy cell into one task.  Instead the KPI rows of a cell and day become one
+array, a ticket meets the two or three days its time window touches, and the
+exact hours are picked inside the row.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from pyspark.sql import functions as F
 from cellwatch.functions.values import nan_to_null
 
 
-
 def _day():
     return F.expr("INTERVAL 24 HOURS")
 
@@ -29,47 +26,51 @@ def ticket_keys(enriched: DataFrame, kpi: DataFrame) -> DataFrame:
             .join(cells, "cell", "left_semi"))
 
 
-def _day_buckets(keys: DataFrame, offsets: list[int]) -> DataFrame:
-    days = F.array(*[F.date_add(F.to_date("reported"), o) for o in offsets])
-    return keys.select("*", F.explode(days).alias("_day"))
+def _hours_per_day(kpi: DataFrame, measures: dict) -> DataFrame:
+    """(cell, day, hours): one array of the day's KPI rows per cell, in time order."""
+    return (kpi.where(F.col("ts").isNotNull())
+            .groupBy("cell", F.to_date("ts").alias("day"))
+            .agg(F.sort_array(F.collect_list(F.struct("ts", "src_row", *[c.alias(m) for m, c in measures.items()]))).alias("hours")))
+
+
+def _with_hours(keys: DataFrame, days: DataFrame, offsets: list[int]) -> DataFrame:
+    """One row per ticket and day that its window touches, with that day's KPI rows (null if there are none)."""
+    touched = F.array(*[F.date_add(F.to_date("reported"), o) for o in offsets])
+    return keys.select("*", F.explode(touched).alias("day")).join(days, ["cell", "day"], "left")
 
 
 def ticket_kpi_context(enriched: DataFrame, kpi: DataFrame,
                        measures=("tch_availability", "tch_drop_rate", "tch_traffic_erl")) -> DataFrame:
     """KPI values of the latest hour in ``(reported - 24 h, reported]`` of the ticket's cell."""
-    keys = ticket_keys(enriched, kpi)
-    rows = kpi.where(F.col("ts").isNotNull()).select(
-        "cell", F.to_date("ts").alias("_day"), "ts", "src_row", *measures)
-    buckets = _day_buckets(keys, [-1, 0]).alias("t")
-    in_window = ((F.col("t.cell") == F.col("k.cell")) & (F.col("t._day") == F.col("k._day"))
-                 & (F.col("k.ts") > F.col("t.reported") - _day()) & (F.col("k.ts") <= F.col("t.reported")))
-    # A left join keeps tickets without any KPI row in their window; their ordering key is null.
-    cand = buckets.join(rows.alias("k"), in_window, "left").select(
-        "t.ticket_id", "t.reported", "t.cell", "k.ts", "k.src_row", *[f"k.{m}" for m in measures])
-    order = F.when(F.col("ts").isNotNull(), F.struct("ts", "src_row"))
-    best = cand.groupBy("ticket_id", "reported", "cell").agg(
-        F.max_by(F.struct("src_row", "ts", *measures), order).alias("_k"))
+    days = _hours_per_day(kpi, {m: F.col(m) for m in measures})
+    inside = F.filter("hours", lambda h: (h["ts"] > F.col("reported") - _day()) & (h["ts"] <= F.col("reported")))
+    best = (_with_hours(ticket_keys(enriched, kpi), days, [-1, 0])
+            .select("ticket_id", "reported", "cell", F.try_element_at(inside, F.lit(-1)).alias("_k"))
+            .groupBy("ticket_id", "reported", "cell").agg(F.max("_k").alias("_k")))
     return best.select("ticket_id", "reported", "cell", F.col("_k.src_row").alias("kpi_src_row"),
                        F.col("_k.ts").alias("kpi_ts"), *[F.col(f"_k.{m}").alias(m) for m in measures])
 
 
 def ticket_kpi_before_after(enriched: DataFrame, kpi: DataFrame, measure: str = "tch_availability") -> DataFrame:
     """Mean of a measure in the 24 h before versus the 24 h after each report."""
-    keys = ticket_keys(enriched, kpi)
-    rows = kpi.where(F.col("ts").isNotNull()).select(
-        "cell", F.to_date("ts").alias("_day"), "ts", nan_to_null(F.col(f"`{measure}`")).alias("v"))
-    buckets = _day_buckets(keys, [-1, 0, 1]).alias("t")
-    in_window = ((F.col("t.cell") == F.col("k.cell")) & (F.col("t._day") == F.col("k._day"))
-                 & (F.col("k.ts") >= F.col("t.reported") - _day())
-                 & (F.col("k.ts") < F.col("t.reported") + _day()))
-    # A left join keeps tickets without any KPI row in their window; they count 0 samples.
-    cand = buckets.join(rows.alias("k"), in_window, "left").select(
-        "t.ticket_id", "t.reported", "t.cell", "k.ts", "k.v")
-    before = F.col("ts") < F.col("reported")
-    stats = cand.groupBy("ticket_id", "reported", "cell").agg(
-        F.count(F.when(before, F.col("v"))).alias("before_samples"),
-        F.avg(F.when(before, F.col("v"))).alias("before_mean"),
-        F.count(F.when(~before, F.col("v"))).alias("after_samples"),
-        F.avg(F.when(~before, F.col("v"))).alias("after_mean"))
-    return stats.select("ticket_id", "reported", "cell", "before_samples", "before_mean", "after_samples",
+    days = _hours_per_day(kpi, {"v": nan_to_null(F.col(f"`{measure}`"))})
+    known = F.filter("hours", lambda h: h["v"].isNotNull())
+    before = F.filter("known", lambda h: (h["ts"] >= F.col("reported") - _day()) & (h["ts"] < F.col("reported")))
+    after = F.filter("known", lambda h: (h["ts"] >= F.col("reported")) & (h["ts"] < F.col("reported") + _day()))
+
+    def total(hours: str):
+        return F.sum(F.aggregate(hours, F.lit(0.0), lambda s, h: s + h["v"]))
+
+    def samples(hours: str):
+        return F.coalesce(F.sum(F.array_size(hours)), F.lit(0)).cast("long")
+
+    sums = (_with_hours(ticket_keys(enriched, kpi), days, [-1, 0, 1])
+            .select("ticket_id", "reported", "cell", known.alias("known"))
+            .select("ticket_id", "reported", "cell", before.alias("before"), after.alias("after"))
+            .groupBy("ticket_id", "reported", "cell").agg(
+                samples("before").alias("before_samples"), total("before").alias("_b"),
+                samples("after").alias("after_samples"), total("after").alias("_a")))
+    means = sums.select("*", F.try_divide("_b", "before_samples").alias("before_mean"),
+                        F.try_divide("_a", "after_samples").alias("after_mean"))
+    return means.select("ticket_id", "reported", "cell", "before_samples", "before_mean", "after_samples",
                         "after_mean", (F.col("after_mean") - F.col("before_mean")).alias("change"))

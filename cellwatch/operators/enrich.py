@@ -41,6 +41,8 @@ SKEW_SHARE = 0.01
 # Inventories up to this many rows are broadcast: the joined columns (codes,
 # position, azimuth, timing advance, coverage) take well under 100 bytes a row.
 BROADCAST_ROWS = 2_000_000
+#: Columns that tell most rows of a busy site apart.
+ROW_MARKS = ["ticket_id", "reported", "extracted"]
 
 
 def filter_radio_equipment(tickets: DataFrame, types=RADIO_EQUIPMENT_TYPES) -> DataFrame:
@@ -96,7 +98,7 @@ def locate_tickets(decoded: DataFrame, sites: DataFrame, hot_sites: DataFrame |
     located_sites = sites.where(F.col("latitude").isNotNull()).select("site", "latitude", "longitude")
     if hot_sites is None:
         return decoded.join(located_sites, "site", "inner")
-    return salted_join(decoded, located_sites, ["site"], "inner", hot_sites)
+    return salted_join(decoded, located_sites, ["site"], ROW_MARKS, "inner", hot_sites)
 
 
 def attach_sector(located: DataFrame, sectors: DataFrame, hot_sectors: DataFrame | None = None) -> DataFrame:
@@ -104,7 +106,7 @@ def attach_sector(located: DataFrame, sectors: DataFrame, hot_sectors: DataFrame
     attrs = sectors.where(F.col("sector").isNotNull()).select("sector", "azimuth", "ta", "coverage")
     if hot_sectors is None:
         return located.join(attrs, "sector", "left")
-    return salted_join(located, attrs, ["sector"], "left", hot_sectors)
+    return salted_join(located, attrs, ["sector"], ROW_MARKS, "left", hot_sectors)
 
 
 def drop_unlocated(df: DataFrame) -> DataFrame:

@@ -159,7 +159,7 @@ def kpi_zscore_anomalies(kpi: DataFrame, k: float = 3.0) -> DataFrame:
     stats = kpi.groupBy("cell").agg(*stats_aggs)
     # The statistics side is an aggregate, which adaptive skew splitting cannot
     # split; busy cells are salted instead (small statistics are still broadcast).
-    joined = salted_join(kpi, stats, ["cell"], "inner")
+    joined = salted_join(kpi, stats, ["cell"], ["src_row"], "inner")
     parts = F.array(*[F.struct(F.lit(m).alias("measure"), nan_to_null(F.col(f"`{m}`")).alias("value"),
                                F.col(f"mu{i}").alias("mu"), F.col(f"sd{i}").alias("sd"))
                       for i, m in enumerate(measures)])

@@ -2,7 +2,7 @@
 
 Training and scoring run on the executors: the classifier is a Spark ML
 pipeline (string indexing, one-hot encoding, imputation, multinomial logistic
-regression), and the forecasts are DataFrame aggregates over the recent
+regression), and the forecasts are DataFrame aggregates over the whole
 history of every series, so each province or cell is forecast in parallel.
 """
 
@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions.values import nan_to_null
@@ -67,37 +67,46 @@ def fill_root_cause(model, rows: DataFrame, keep: list[str]) -> DataFrame:
                        F.col("root_cause").isNull().alias("was_missing"))
 
 
-def seasonal_daily_forecast(daily: DataFrame, key: str, horizon: int = 7, weeks: int = 4) -> DataFrame:
-    """Next ``horizon`` days per key: mean of the same weekday over the last ``weeks`` weeks.
+def _seasonal_profile(rows: DataFrame, key: str, season: Column, half_life: float) -> DataFrame:
+    """(key, last_day, season -> mean and samples, level) from (key, day, value), in one pass over all of it.
+
+    A value's weight doubles with every ``half_life`` days that it is younger, so old
+    history counts little but is never cut off.
+    """
+    weight = F.pow(F.lit(2.0), F.datediff("day", F.lit("2020-01-01").cast("date")) / F.lit(half_life))
+    known = F.col("value").isNotNull()
+    sums = rows.groupBy(key, season.alias("season")).agg(
+        F.max("day").alias("last_day"), F.count("value").alias("samples"),
+        F.sum(F.when(known, weight)).alias("w"), F.sum(weight * F.col("value")).alias("wv"))
+    return sums.groupBy(key).agg(
+        F.max("last_day").alias("last_day"), F.try_divide(F.sum("wv"), F.sum("w")).alias("level"),
+        F.map_from_entries(F.collect_list(F.struct("season", F.struct(
+            F.try_divide("wv", "w").alias("mean"), "samples")))).alias("profile"))
+
+
+def _forecast(season: Column) -> list[Column]:
+    found = F.element_at("profile", season)
+    return [F.coalesce(found["mean"], "level").alias("forecast"), F.coalesce(found["samples"], F.lit(0)).alias("samples")]
+
+
+def daily_forecast(daily: DataFrame, key: str, horizon: int = 7, half_life: float = 28.0) -> DataFrame:
+    """Next ``horizon`` days per key: weighted mean of the same weekday over the whole history.
 
     ``daily`` holds (key, day, value) with one row per day of each key's span.
     Each key's history ends on its own last day; days before that span count as
     absent, not zero.
     """
-    last = daily.groupBy(key).agg(F.max("day").alias("last_day"))
-    recent = (daily.join(last, key)
-              .where(F.col("day") > F.date_sub("last_day", 7 * weeks))
-              .withColumn("dow", F.dayofweek("day")))
-    profile = recent.groupBy(key, "dow").agg(F.avg("value").alias("forecast"), F.count("*").alias("samples"))
-    level = recent.groupBy(key).agg(F.avg("value").alias("level"))
-    future = last.select(key, "last_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")) \
-        .withColumn("day", F.date_add("last_day", F.col("step"))).withColumn("dow", F.dayofweek("day"))
-    return (future.join(profile, [key, "dow"], "left").join(level, key, "left")
-            .select(key, "day", "step", F.coalesce("forecast", "level").alias("forecast"),
-                    F.coalesce("samples", F.lit(0)).alias("samples")))
-
-
-def hourly_profile_forecast(hourly: DataFrame, key: str, value: str, days: int = 7) -> DataFrame:
-    """Next day's 24 hours per key: mean of each hour of day over the last ``days`` days."""
-    rows = hourly.where(F.col("ts").isNotNull()).select(key, "ts", nan_to_null(F.col(value)).alias("v"))
-    last = rows.groupBy(key).agg(F.max(F.to_date("ts")).alias("last_day"))
-    recent = (rows.join(last, key).where(F.to_date("ts") > F.date_sub("last_day", days))
-              .withColumn("hour", F.hour("ts")))
-    profile = recent.groupBy(key, "hour").agg(F.avg("v").alias("forecast"), F.count("v").alias("samples"))
-    level = recent.groupBy(key).agg(F.avg("v").alias("level"))
-    hours = last.select(key, "last_day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    ts = F.make_timestamp_ntz(F.year(F.date_add("last_day", 1)), F.month(F.date_add("last_day", 1)),
-                              F.dayofmonth(F.date_add("last_day", 1)), F.col("hour"), F.lit(0), F.lit(0))
-    return (hours.join(profile, [key, "hour"], "left").join(level, key, "left")
-            .select(key, ts.alias("ts"), F.coalesce("forecast", "level").alias("forecast"),
-                    F.coalesce("samples", F.lit(0)).alias("samples")))
+    profile = _seasonal_profile(daily, key, F.dayofweek("day"), half_life)
+    future = profile.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")) \
+        .withColumn("day", F.date_add("last_day", F.col("step")))
+    return future.select(key, "day", "step", *_forecast(F.dayofweek("day")))
+
+
+def hourly_forecast(hourly: DataFrame, key: str, value: str, half_life: float = 7.0) -> DataFrame:
+    """Next day's 24 hours per key: weighted mean of the same hour over the whole history."""
+    rows = hourly.where(F.col("ts").isNotNull()).select(
+        key, F.to_date("ts").alias("day"), F.hour("ts").alias("hour"), nan_to_null(F.col(value)).alias("value"))
+    hours = _seasonal_profile(rows, key, F.col("hour"), half_life).select(
+        "*", F.date_add("last_day", 1).alias("next"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    ts = F.make_timestamp_ntz(F.year("next"), F.month("next"), F.dayofmonth("next"), F.col("hour"), F.lit(0), F.lit(0))
+    return hours.select(key, ts.alias("ts"), *_forecast(F.col("hour")))

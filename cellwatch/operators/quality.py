@@ -43,18 +43,19 @@ def unlocated_ticket_sites(tickets: DataFrame, sectors: DataFrame) -> DataFrame:
     return joined.select("site", reason.alias("reason"), "rows", "tickets").where(F.col("reason").isNotNull())
 
 
-def located_radio_tickets(tickets: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Decoded radio tickets with a located site, before the sector step."""
+def located_ticket_sectors(tickets: DataFrame, sectors: DataFrame) -> DataFrame:
+    """(site, sector, rows, tickets) of radio tickets with a located site, before the sector step."""
+    per_sector = (decode_tickets(tickets).groupBy("site", "sector")
+                  .agg(F.count("*").alias("rows"), F.count_distinct("ticket_id").alias("tickets")))
     sites = site_dimension(sectors).where(F.col("latitude").isNotNull()).select("site")
-    return decode_tickets(tickets).join(sites, "site", "left_semi")
+    return per_sector.join(sites, "site", "left_semi")
 
 
 def unmatched_ticket_sectors(tickets: DataFrame, sectors: DataFrame) -> DataFrame:
     """Sectors of located tickets that no inventory row has (exact text)."""
-    per_sector = (located_radio_tickets(tickets, sectors).groupBy("sector", "site")
-                  .agg(F.count("*").alias("rows"), F.count_distinct("ticket_id").alias("tickets")))
     known = sectors.where(F.col("sector").isNotNull()).select("sector")
-    return per_sector.join(known, "sector", "left_anti").select("sector", "site", "rows", "tickets")
+    return located_ticket_sectors(tickets, sectors).join(known, "sector", "left_anti") \
+        .select("sector", "site", "rows", "tickets")
 
 
 def duplicate_sectors(tickets: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def duplicate_sectors(tickets: DataFrame, sectors: DataFrame) -> DataFrame:
            .agg(F.count("*").alias("rows"), F.count_distinct("azimuth").alias("azimuths"),
                 F.count_distinct("ta").alias("tas"))
            .where(F.col("rows") >= 2))
-    per_sector = located_radio_tickets(tickets, sectors).groupBy("sector").agg(F.count("*").alias("_t"))
+    per_sector = located_ticket_sectors(tickets, sectors).groupBy("sector").agg(F.sum("rows").alias("_t"))
     return (dup.join(per_sector, "sector", "left")
             .select("sector", "rows", "azimuths", "tas",
                     ((F.col("rows") - 1) * F.coalesce("_t", F.lit(0))).alias("extra_ticket_rows")))
@@ -98,18 +99,22 @@ def sector_inventory_quality(sectors: DataFrame) -> DataFrame:
         F.count(F.when(F.col("sector").rlike(_SPACE_AT_EDGE), F.lit(1))).alias("padded_sectors"))
 
 
-def sectors_without_tickets(enriched: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Inventory sectors that no enriched ticket row refers to, with their first site."""
+def sectors_without_tickets(tickets: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Inventory sectors that no located ticket refers to, with their first site."""
     inv = (sectors.where(F.col("sector").isNotNull()).groupBy("sector")
            .agg(F.min_by("site", "src_row").alias("site")))
-    used = enriched.select("sector").where(F.col("sector").isNotNull())
-    return inv.join(used, "sector", "left_anti").select("sector", "site")
+    return inv.join(located_ticket_sectors(tickets, sectors), "sector", "left_anti").select("sector", "site")
 
 
 def duplicate_ticket_rows(tickets: DataFrame) -> DataFrame:
-    """Raw ticket rows that occur more than once, identical in every column."""
-    return (tickets.groupBy(*TICKET_COLUMNS).agg(F.count("*").alias("copies"))
-            .where(F.col("copies") > 1))
+    """Raw ticket rows that occur more than once, identical in every column.
+
+    Row hashes are counted first; only rows whose hash repeats are compared in full.
+    """
+    hashed = tickets.select(*TICKET_COLUMNS, F.xxhash64(*TICKET_COLUMNS).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("_hash")
+    return (hashed.join(repeated, "_hash", "left_semi").groupBy(*TICKET_COLUMNS)
+            .agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
 
 
 def ticket_feed_lateness(tickets: DataFrame, late_hours: float = 24.0) -> DataFrame:

@@ -5,8 +5,8 @@ join sends every row of such a key to one task.  Here the keys holding at
 least ``min_share`` of the rows are found first from partial-aggregated counts
 (at most ``1 / min_share`` keys, so the list is small by construction and safe
 to broadcast).  Each hot key gets a number of salts proportional to its rows
-(about ``rows_per_task`` rows per salt); its rows on the large side draw a
-random salt, and its rows on the small side are repeated once per salt.  Other
+(about ``rows_per_task`` rows per salt); its rows on the large side take a
+salt from a hash of their content, so a retried task deals them out as before, and its rows on the small side are repeated once per salt.  Other
 keys keep salt 0 and join exactly as before.
 """
 
@@ -42,15 +42,16 @@ def hot_keys(df: DataFrame, keys: list[str], min_share: float = MIN_SHARE,
     return hot_keys_from_counts(counts, keys, min_share, rows_per_task)
 
 
-def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                hot: DataFrame | None = None, seed: int = 17) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], spread: list[str], how: str = "inner",
+                hot: DataFrame | None = None) -> DataFrame:
     """``big.join(small, keys, how)`` with the hot keys of ``big`` spread over several tasks.
 
-    ``hot`` (keys plus ``_salts``) may be passed in when it was computed once
+    Salts follow from the ``spread`` columns of ``big``; they should be short
+    and tell the rows of a key apart.  ``hot`` (keys plus ``_salts``) may be passed in when it was computed once
     for several joins; otherwise it is derived from ``big``.
     """
     hot = F.broadcast(hot if hot is not None else hot_keys(big, keys))
-    salt = F.when(F.col("_salts").isNotNull(), F.floor(F.rand(seed) * F.col("_salts")).cast("int")) \
+    salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*spread), "_salts").cast("int")) \
         .otherwise(F.lit(0))
     big_salted = big.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copies = F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)) \

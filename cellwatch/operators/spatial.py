@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.constants import AVAILABILITY_TICKET, EARTH_RADIUS_KM
 from cellwatch.functions.geo import chord_for_km, haversine_km, unit_vector
+from cellwatch.operators.graph import connected_components
 
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
@@ -66,16 +67,15 @@ def sites_within_radius(sites: DataFrame, radius_km: float) -> DataFrame:
     return close_pairs(located_sites(sites), radius_km)
 
 
-def _typical_spacing_km(pts: DataFrame) -> float:
-    """Twice the mean spacing of points spread evenly over their bounding box (one small row)."""
-    b = pts.agg(F.count("*").alias("n"), F.min("latitude").alias("a"), F.max("latitude").alias("b"),
-                F.min("longitude").alias("c"), F.max("longitude").alias("d")).first()
-    if not b or not b.n:
-        return 1.0
-    mid = math.radians((b.a + b.b) / 2)
-    height = max((b.b - b.a) * 111.2, 0.001)
-    width = max((b.d - b.c) * 111.2 * max(math.cos(mid), 0.01), 0.001)
-    return max(2 * math.sqrt(height * width / b.n), 0.05)
+def _typical_spacing_km(pts: DataFrame, cube_km: float = 10.0) -> float:
+    """Twice the typical spacing of points, from how many share an occupied cube of ``cube_km``.
+
+    A stray point adds one occupied cube and hardly moves the result.
+    """
+    cubes = _with_cube(pts, chord_for_km(cube_km)).groupBy("_cx", "_cy", "_cz").agg(F.count("*").alias("n"))
+    # Crowded cubes weigh by their points, so the first round suits where most points are.
+    b = cubes.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares")).first()
+    return max(2 * cube_km * math.sqrt(b.n / b.squares), 0.05) if b.n else 1.0
 
 
 def site_nearest_neighbour(sites: DataFrame, start_km: float | None = None, growth: float = 8.0) -> DataFrame:
@@ -88,8 +88,8 @@ def site_nearest_neighbour(sites: DataFrame, start_km: float | None = None, grow
     best candidate is closer than the cube edge, because nothing outside its 27
     neighbour cubes can be closer.  Only unsettled sites go to the next round,
     and the last round's cubes span the whole sphere, so the answer is exact.
-    Without ``start_km`` the first cube edge is twice the mean spacing of the
-    sites over their bounding box, so most sites settle in the first round.
+    Without ``start_km`` the first cube edge is twice the typical spacing of the
+    sites, so most of them settle in the first round.
     """
     pts = located_sites(sites)
 
@@ -145,36 +145,6 @@ def _asin_half(h: float) -> float:
     return math.asin(min(h / 2, 1.0))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str],
-                         max_rounds: int = 100) -> DataFrame:
-    """Smallest member of each node's component, by label propagation.
-
-    ``nodes`` has ``keys + [node]``; ``edges`` has ``keys + [a, b]`` (either
-    direction).  Each round takes the smallest label among a node's neighbours
-    and then jumps to the label of its label, which shortens chains quickly.
-    Each round's labels are checkpointed so the plan never grows.
-    """
-    both = edges.select(*keys, "a", "b").unionByName(edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-    # Every round reads the edges: materialise them once instead of recomputing their plan.
-    both = both.checkpoint(eager=True)
-    labels = nodes.select(*keys, "node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nbr = (both.join(labels.select(*keys, F.col("node").alias("b"), F.col("label").alias("lb")), keys + ["b"])
-               .groupBy(*keys, "a").agg(F.min("lb").alias("lb")))
-        step = (labels.join(nbr.withColumnRenamed("a", "node"), keys + ["node"], "left")
-                .select(*keys, "node", "label", F.least("label", F.coalesce("lb", "label")).alias("new")))
-        jump = step.select(*keys, F.col("node").alias("new"), F.col("new").alias("hop"))
-        nxt = (step.join(jump, keys + ["new"], "left")
-               .select(*keys, "node", "label",
-                       F.least("new", F.coalesce("hop", "new")).alias("next")))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where(F.col("next") != F.col("label")).limit(1).count()
-        labels = nxt.select(*keys, "node", F.col("next").alias("label"))
-        if changed == 0:
-            break
-    return labels
-
-
 def outage_clusters(enriched: DataFrame, sites: DataFrame, radius_km: float = 10.0) -> DataFrame:
     """Per report day, group availability-ticket sites within ``radius_km`` chains.
 
@@ -191,10 +161,11 @@ def outage_clusters(enriched: DataFrame, sites: DataFrame, radius_km: float = 10
     members = pts.join(places, ["day", "latitude", "longitude"]).select("day", "site", "place")
     pairs = close_pairs(places.select("day", F.col("place").alias("site"), "latitude", "longitude"),
                         radius_km, keys=["day"])
-    labels = connected_components(places.select("day", F.col("place").alias("node")),
-                                  pairs.select("day", F.col("site_a").alias("a"), F.col("site_b").alias("b")),
-                                  ["day"])
-    clustered = members.join(labels.select("day", F.col("node").alias("place"), "label"), ["day", "place"])
+    labels = connected_components(pairs.select(F.struct("day", F.col("site_a").alias("place")).alias("a"),
+                                               F.struct("day", F.col("site_b").alias("place")).alias("b")))
+    clustered = (members.join(labels.select("node.day", "node.place", F.col("component.place").alias("label")),
+                              ["day", "place"], "left")
+                 .withColumn("label", F.coalesce("label", "place")))
     sizes = clustered.groupBy("day", "label").agg(F.count("*").alias("cluster_sites"))
     return (clustered.join(sizes, ["day", "label"])
             .select("day", "site", F.col("label").alias("cluster_id"), "cluster_sites"))

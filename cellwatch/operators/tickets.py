@@ -3,9 +3,8 @@
 Counting rules follow the ticket table as it is: repeated rows and sector
 fan-out rows each count, ``count(ticket_id)`` skips null ticket numbers, and
 grouping never invents a key that does not occur unless a report asks for a
-zero-filled calendar.  Calendars are built from the observed first and last day
-(``sequence`` + ``explode``), so their size is the number of days, never the
-number of rows.
+zero-filled calendar.  Calendars are filled in between the counted days, so their
+size is the number of days, never the number of rows.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from cellwatch.constants import AVAILABILITY_TICKET, KPI_TICKET
 from cellwatch.functions.identifiers import province_from_site, site_from_cell
 from cellwatch.functions.times import on_day
+from cellwatch.session import work_path
 
 
 # ---------------------------------------------------------------- filters
@@ -37,8 +37,16 @@ def filter_report_day(df: DataFrame, day=None, ts: str = "reported") -> DataFram
 
 # ---------------------------------------------------------------- calendars
 
-def _calendar(bounds: DataFrame, keys: list[str]) -> DataFrame:
-    return bounds.select(*keys, F.explode(F.sequence("first_day", "last_day")).alias("day"))
+def _every_day(counts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """``counts`` (one row per key and day) with rows of 0 for the days in between.
+
+    Each row also fills the gap to its key's next day, so the counts are read
+    once; the window holds one row per day.
+    """
+    after = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    spans = counts.select(*keys, "day", *values, F.coalesce(F.date_sub(after, 1), "day").alias("until"))
+    days = spans.select(*keys, F.col("day").alias("counted"), *values, F.explode(F.sequence("day", "until")).alias("day"))
+    return days.select(*keys, "day", *[F.when(F.col("day") == F.col("counted"), F.col(v)).otherwise(0).alias(v) for v in values])
 
 
 def count_by_timestamp(rows: DataFrame) -> DataFrame:
@@ -50,16 +58,12 @@ def count_by_timestamp(rows: DataFrame) -> DataFrame:
 def daily_counts_zero_filled(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per key, one row per day from its first to its last report day, 0 for empty days.
 
-    Counting happens once per (key, day) with partial aggregation; the zero
-    fill joins those counts to a calendar that has one row per key and day.
+    Counting happens once per (key, day) with partial aggregation; the gaps are
+    filled from those counts.
     """
     keys = keys or []
     dated = rows.where(F.col("reported").isNotNull()).withColumn("day", F.to_date("reported"))
-    counts = dated.groupBy(*keys, "day").agg(F.count("ticket_id").alias("tickets"))
-    bounds = counts.groupBy(*keys).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    return (_calendar(bounds, keys)
-            .join(counts, keys + ["day"], "left")
-            .select(*keys, "day", F.coalesce("tickets", F.lit(0)).alias("tickets")))
+    return _every_day(dated.groupBy(*keys, "day").agg(F.count("ticket_id").alias("tickets")), keys, ["tickets"])
 
 
 def ticket_trend(enriched: DataFrame, province: str | None = None, kpi: str | None = None) -> DataFrame:
@@ -77,13 +81,12 @@ def ticket_trend_by_province(enriched: DataFrame) -> DataFrame:
 def daily_tickets_by_issue_type(enriched: DataFrame) -> DataFrame:
     """Availability and KPI ticket counts per day over the whole report span."""
     dated = enriched.where(F.col("reported").isNotNull()).withColumn("day", F.to_date("reported"))
-    counts = dated.groupBy("day", "issue_type").agg(F.count("ticket_id").alias("tickets"))
-    bounds = dated.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    types = F.array(F.lit(AVAILABILITY_TICKET), F.lit(KPI_TICKET))
-    calendar = (_calendar(bounds, []).where(F.col("day").isNotNull())
-                .select("day", F.explode(types).alias("issue_type")))
-    return (calendar.join(counts, ["day", "issue_type"], "left")
-            .select("day", "issue_type", F.coalesce("tickets", F.lit(0)).alias("tickets")))
+    types = [AVAILABILITY_TICKET, KPI_TICKET]
+    counts = dated.groupBy("day").agg(*[
+        F.count(F.when(F.col("issue_type") == F.lit(t), F.col("ticket_id"))).alias(t) for t in types])
+    return (_every_day(counts, [], types)
+            .select("day", F.explode(F.array(*[F.struct(F.lit(t).alias("issue_type"), F.col(t).alias("tickets")) for t in types]))
+                    .alias("c")).select("day", "c.issue_type", "c.tickets"))
 
 
 def hourly_ticket_profile(enriched: DataFrame) -> DataFrame:
@@ -132,14 +135,14 @@ def numbered_distinct(df: DataFrame, column: str, name: str | None = None) -> Da
     those of partition i + 1.  Each value's position is its rank inside its
     partition plus the sizes of all earlier partitions.  Only the partition
     sizes (one row per partition) are ordered globally, so no task ever holds
-    all values.
+    all values.  The partitioned values are written once, since the borders of
+    a range partitioning may differ from one run of it to the next.
     """
     name = name or column
     values = df.where(F.col(column).isNotNull()).select(F.col(column).alias(name)).distinct()
-    # An explicit partition count keeps adaptive execution from merging range
-    # partitions, so partition ids mean the same in both branches below.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = values.repartitionByRange(parts, name).withColumn("_part", F.spark_partition_id())
+    path = work_path(df.sparkSession, "ranged_values")
+    values.repartitionByRange(name).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

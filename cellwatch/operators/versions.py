@@ -1,9 +1,9 @@
 """Ticket state history: latest state per ticket, resolution times, backlog, merges.
 
 The feed exports a ticket again every time its state changes.  The latest state
-is the row with the greatest ``extracted`` time; ``max_by`` over a struct of all
-columns picks it with partial aggregation, so a ticket with many states (or one
-repeated many times) never concentrates in one task.
+is the row with the greatest ``extracted`` time; the maximum of a struct that starts
+with it picks that row with partial aggregation, so a ticket with many states (or
+one repeated many times) never concentrates in one task.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ def latest_version(tickets: DataFrame, order_by: str = "extracted") -> DataFrame
 
     Rows tied on ``order_by`` are ordered by their remaining columns (null
     lowest), so the choice is the same on every run and after every retry.
+    Reports should drop columns they don't need first, above all long texts.
     """
     others = [c for c in tickets.columns if c != "ticket_id"]
-    key = F.struct(F.col(order_by), *[F.col(c) for c in others if c != order_by])
     return (tickets.where(F.col("ticket_id").isNotNull())
             .groupBy("ticket_id")
-            .agg(F.max_by(F.struct(*others), key).alias("_r"))
+            .agg(F.max(F.struct(order_by, *[c for c in others if c != order_by])).alias("_r"))
             .select("ticket_id", *[F.col(f"_r.{c}").alias(c) for c in others]))
 
 

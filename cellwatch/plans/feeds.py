@@ -49,9 +49,14 @@ def ticket_latest_version(spark: SparkSession, folder: str) -> DataFrame:
 TICKET_LATEST_VERSION_SQL = "WITH " + LATEST_VERSION_SQL + "\nSELECT * FROM latest"
 
 
+def _latest_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest state of every ticket without its description, which no report reads."""
+    return V.latest_version(inputs.tickets(spark, folder).drop("description"))
+
+
 def ticket_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
     """Hours from report to clearance of current radio tickets per province and issue type: count, mean, median, max."""
-    return V.ticket_resolution_time(V.latest_version(inputs.tickets(spark, folder)))
+    return V.ticket_resolution_time(_latest_states(spark, folder))
 
 
 _LATEST_DECODED_SQL = DECODED_TICKETS_SQL.replace("FROM trouble_tickets t", "FROM latest t")
@@ -67,7 +72,7 @@ FROM h GROUP BY 1, 2"""
 
 def ticket_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Open radio tickets per province at the end of every day of the report span."""
-    return V.ticket_backlog_daily(V.latest_version(inputs.tickets(spark, folder)))
+    return V.ticket_backlog_daily(_latest_states(spark, folder))
 
 
 TICKET_BACKLOG_DAILY_SQL = "WITH " + LATEST_VERSION_SQL + "," + _LATEST_DECODED_SQL + """
@@ -84,7 +89,7 @@ FROM days CROSS JOIN p"""
 
 def root_cause_by_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Current tickets per (degraded KPI, root cause) with the cause's share of the KPI."""
-    return V.root_cause_by_kpi(V.latest_version(inputs.tickets(spark, folder)))
+    return V.root_cause_by_kpi(_latest_states(spark, folder))
 
 
 ROOT_CAUSE_BY_KPI_SQL = "WITH " + LATEST_VERSION_SQL + """,

@@ -17,7 +17,7 @@ from cellwatch.session import checkpoint_root
 
 def ticket_features(spark: SparkSession, folder: str) -> DataFrame:
     """Current radio tickets with their decoded cell and the KPI values at report time."""
-    latest = filter_radio_equipment(V.latest_version(inputs.tickets(spark, folder)))
+    latest = filter_radio_equipment(V.latest_version(inputs.tickets(spark, folder).drop("description")))
     tickets = latest.withColumn("cell", cell_from_index("equipment_index")).withColumn(
         "root_cause", F.when(~F.col("root_cause").isin("NA", "N/A", ""), F.col("root_cause")))
     context = C.ticket_kpi_context(tickets, inputs.kpi(spark, folder))
@@ -29,20 +29,20 @@ def root_cause_classifier(spark: SparkSession, folder: str) -> DataFrame:
     # Training passes over the rows several times; a reliable checkpoint keeps
     # them on the shared file system instead of recomputing the joins each pass.
     checkpoint_root(spark)
-    rows = ticket_features(spark, folder).checkpoint(eager=True)
-    model = M.train_root_cause_model(rows)
-    return M.fill_root_cause(model, rows, ["ticket_id", "reported", "cell", "degraded_kpi", "equipment_type",
-                                           "alarm_count"])
+    kept = ["ticket_id", "reported", "cell", "degraded_kpi", "equipment_type", "alarm_count"]
+    features = [*M.CATEGORICAL_FEATURES, *M.NUMERIC_FEATURES, "root_cause"]
+    rows = ticket_features(spark, folder).select(*dict.fromkeys(kept + features)).checkpoint(eager=True)
+    return M.fill_root_cause(M.train_root_cause_model(rows), rows, kept)
 
 
 def ticket_volume_forecast(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
     """Daily KPI-ticket counts per province for the next ``horizon`` days."""
     rows = kpi_only(inputs.enriched(spark, folder)).where(F.col("province").isNotNull())
     daily = daily_counts_zero_filled(rows, ["province"]).withColumnRenamed("tickets", "value")
-    return M.seasonal_daily_forecast(daily, "province", horizon).withColumnRenamed("forecast", "forecast_tickets")
+    return M.daily_forecast(daily, "province", horizon).withColumnRenamed("forecast", "forecast_tickets")
 
 
 def kpi_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Carried traffic for every hour of the next day, per cell."""
-    return M.hourly_profile_forecast(inputs.kpi(spark, folder), "cell", "tch_traffic_erl") \
+    return M.hourly_forecast(inputs.kpi(spark, folder), "cell", "tch_traffic_erl") \
         .withColumnRenamed("forecast", "forecast_traffic_erl")

@@ -116,7 +116,7 @@ FROM sector_inventory GROUP BY 1"""
 
 def sectors_without_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Inventory sectors that no enriched ticket refers to."""
-    return Q.sectors_without_tickets(inputs.enriched(spark, folder), inputs.sectors(spark, folder))
+    return Q.sectors_without_tickets(inputs.tickets(spark, folder), inputs.sectors(spark, folder))
 
 
 SECTORS_WITHOUT_TICKETS_SQL = with_enriched("""

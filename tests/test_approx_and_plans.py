@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellwatch.operators import tickets as T
-from cellwatch.plans import feeds, inputs, kpi
+from cellwatch.operators.tickets import numbered_distinct
+from cellwatch.plans import feeds, inputs, kpi, models, tickets
 from tests.compare import duckdb_rows
 
 
@@ -86,3 +88,30 @@ def test_trend_laws_hold_for_every_province(spark, sf001):
     one = sorted(next(iter(by_province.items()))[1])
     province = next(iter(by_province))
     assert sorted(map(tuple, T.ticket_trend(enriched, province=province).collect())) == one
+
+
+def ticket_scans(df) -> list[str]:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.split("\n") if "Relation" in line and "equipment_index" in line]
+
+
+@pytest.mark.parametrize("job", [tickets.ticket_trend_daily, tickets.ticket_trend_by_province,
+                                 tickets.daily_tickets_by_issue_type, models.ticket_volume_forecast])
+def test_trends_read_the_tickets_once(spark, sf0001, job):
+    assert len(ticket_scans(job(spark, sf0001))) == 1
+
+
+@pytest.mark.parametrize("job", [feeds.ticket_resolution_time, feeds.ticket_backlog_daily, feeds.root_cause_by_kpi])
+def test_reports_on_latest_states_never_read_descriptions(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan and "description" not in plan
+
+
+def test_positions_do_not_depend_on_reused_exchanges(spark):
+    values = spark.range(60000).selectExpr("concat('c', id) as cell")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = numbered_distinct(values, "cell").orderBy("position").collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert [tuple(r) for r in got] == list(enumerate(sorted(f"c{i}" for i in range(60000)), 1))

@@ -61,7 +61,7 @@ def test_ticket_forecast_beats_last_value_on_held_out_week(spark, sf001):
     d = daily.join(last, "province")
     history = d.where(F.col("day") <= F.date_sub("end", 7)).drop("end")
     actual = d.where(F.col("day") > F.date_sub("end", 7)).select("province", "day", "value")
-    fc = M.seasonal_daily_forecast(history, "province", 7).join(actual, ["province", "day"])
+    fc = M.daily_forecast(history, "province", 7).join(actual, ["province", "day"])
     naive = history.groupBy("province").agg(F.max_by("value", "day").alias("naive"))
     scored = fc.join(naive, "province").agg(
         F.avg(F.abs(F.col("forecast") - F.col("value"))).alias("mae"),
@@ -76,7 +76,7 @@ def test_traffic_forecast_beats_persistence_on_held_out_day(spark, sf001):
     history = k.where(F.to_date("ts") < F.col("end")).drop("end")
     actual = (k.where(F.to_date("ts") == F.col("end"))
               .groupBy("cell", "ts").agg(F.avg("tch_traffic_erl").alias("actual")))
-    fc = M.hourly_profile_forecast(history, "cell", "tch_traffic_erl").join(actual, ["cell", "ts"])
+    fc = M.hourly_forecast(history, "cell", "tch_traffic_erl").join(actual, ["cell", "ts"])
     prev = history.select("cell", (F.col("ts") + F.expr("INTERVAL 24 HOURS")).alias("ts"),
                           F.col("tch_traffic_erl").alias("persist"))
     prev = prev.groupBy("cell", "ts").agg(F.avg("persist").alias("persist"))

@@ -12,7 +12,7 @@ def test_salted_join_equals_plain_join(spark, how):
     small = [("hot", "a"), ("hot", "b"), (None, "n")] + [(f"k{i}", f"v{i}") for i in range(0, 50, 2)]
     b = spark.createDataFrame(big, "key string, n long")
     s = spark.createDataFrame(small, "key string, v string")
-    salted = salted_join(b, s, ["key"], how)
+    salted = salted_join(b, s, ["key"], ["n"], how)
     plain = b.join(s, ["key"], how)
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 

@@ -64,15 +64,21 @@ def test_sites_within_radius_matches_brute_force(spark, radius):
     assert got == want
 
 
-def test_connected_components_follow_chains(spark):
-    nodes = spark.createDataFrame([(1, f"N{i:02d}") for i in range(12)] + [(2, "N05")], "day int, node string")
-    chain = [(1, f"N{i:02d}", f"N{i + 1:02d}") for i in range(0, 6)] + [(1, "N09", "N08"), (1, "N11", "N10")]
+def test_components_per_day_follow_chains(spark):
+    chain = [(1, f"N{i:02d}", f"N{i + 1:02d}") for i in range(0, 6)] + [(1, "N09", "N08"), (1, "N11", "N10"), (2, "N05", "N06")]
     edges = spark.createDataFrame(chain, "day int, a string, b string")
-    got = {(r.day, r.node): r.label for r in S.connected_components(nodes, edges, ["day"]).collect()}
+    ends = edges.selectExpr("struct(day, a as site) as a", "struct(day, b as site) as b")
+    got = {tuple(r.node): r.component.site for r in S.connected_components(ends).collect()}
     for i in range(7):
         assert got[(1, f"N{i:02d}")] == "N00"
-    assert got[(1, "N09")] == "N08" and got[(1, "N11")] == "N10" and got[(1, "N07")] == "N07"
-    assert got[(2, "N05")] == "N05"
+    assert got[(1, "N09")] == "N08" and got[(1, "N11")] == "N10" and (1, "N07") not in got
+    assert got[(2, "N06")] == "N05"
+
+
+def test_a_stray_position_hardly_changes_the_first_search(spark):
+    sites = frame(spark, [s for s in make_sites(8, 400) if s[1] and 34 < s[1] < 36])
+    stray = sites.union(frame(spark, [("Z", -80.0, -170.0, "Z")]))
+    assert S._typical_spacing_km(stray) < 1.1 * S._typical_spacing_km(sites)
 
 
 def test_outage_clusters_with_shared_positions(spark):
