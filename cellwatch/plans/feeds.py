@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cellwatch.constants import ENRICHED_COLUMNS, TICKET_COLUMNS
+from cellwatch.constants import ENRICHED_COLUMNS, EXPORT_TIME_PATTERN, TICKET_COLUMNS
 from cellwatch.operators import approx as A
 from cellwatch.operators import context as C
 from cellwatch.operators import versions as V
@@ -101,21 +102,28 @@ SELECT degraded_kpi, root_cause, tickets,
 
 # ------------------------------------------------------------ CSV exports
 
-def ingest_exports(records: DataFrame, output_path: str, quarantine_path: str) -> tuple[str, str]:
+def ingest_exports(records: DataFrame, output_path: str, quarantine_path: str,
+                   time_pattern: str = EXPORT_TIME_PATTERN) -> tuple[str, str]:
     """Parse export records; write typed good rows and quarantined bad records.
 
-    The parse is computed once and persisted to disk so the two writes read it
-    instead of parsing every record twice.
+    The parsed records are written once to the work folder, and both tables are
+    split from there, so every record is parsed only once.
     """
-    parsed = X.parse_export_records(records).persist()
-    try:
-        sinks.write_table(X.good_records(parsed), output_path)
-        sinks.write_table(X.bad_records(parsed), quarantine_path)
-    finally:
-        parsed.unpersist()
+    spark, parsed = records.sparkSession, work_path(records.sparkSession, "parsed_exports")
+    X.parse_export_records(records, time_pattern).write.parquet(parsed)
+    sinks.write_table(X.good_records(spark.read.parquet(parsed)), output_path)
+    sinks.write_table(X.bad_records(spark.read.parquet(parsed)), quarantine_path)
     return output_path, quarantine_path
 
 
+def ingest_ticket_csv_files(spark: SparkSession, path: str, time_pattern: str = EXPORT_TIME_PATTERN) -> DataFrame:
+    """Typed ticket rows of the CSV files under ``path``, bad records written to quarantine."""
+    base = work_path(spark, "ticket_csv_files")
+    good, _ = ingest_exports(X.csv_file_records(spark, path), os.path.join(base, "tickets"),
+                             os.path.join(base, "quarantine"), time_pattern)
+    return spark.read.parquet(good).select(*X.EXPORT_COLUMNS, "file_name", F.col("line_no").alias("start_line"))
+
+
 def ingest_ticket_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ticket rows of the export records, bad records written to quarantine."""
     base = work_path(spark, "ticket_exports")

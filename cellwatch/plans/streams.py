@@ -52,9 +52,9 @@ FROM enriched WHERE reported IS NOT NULL GROUP BY 1, 2, 3""")
 def stream_ticket_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Latest state of every ticket maintained from the stream."""
     root = work_path(spark, "stream_current_state")
-    changes = os.path.join(root, "changes")
-    ST.current_state_stream(table_stream(spark, folder, TROUBLE_TICKETS), changes, os.path.join(root, "checkpoint"))
-    return ST.read_current_state(spark, changes)
+    table = os.path.join(root, "table")
+    ST.current_state_stream(table_stream(spark, folder, TROUBLE_TICKETS), table, os.path.join(root, "checkpoint"))
+    return ST.read_current_state(spark, table)
 
 
 STREAM_TICKET_CURRENT_STATE_SQL = TICKET_LATEST_VERSION_SQL
@@ -63,8 +63,9 @@ STREAM_TICKET_CURRENT_STATE_SQL = TICKET_LATEST_VERSION_SQL
 def stream_ticket_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Export records applied to the ticket table as they arrive; returns the merged table."""
     root = work_path(spark, "stream_upsert")
-    ST.export_upsert_stream(table_stream(spark, folder, TICKET_EXPORTS), root, os.path.join(root, "checkpoint"))
-    return ST.read_upserted(spark, inputs.tickets(spark, folder), root)
+    ST.export_upsert_stream(table_stream(spark, folder, TICKET_EXPORTS), inputs.tickets(spark, folder), root,
+                            os.path.join(root, "checkpoint"))
+    return ST.read_upserted(spark, root)
 
 
 STREAM_TICKET_UPSERT_SQL = TICKET_UPSERT_MERGE_SQL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.constants import ENRICHED_COLUMNS
+from cellwatch.functions.times import report_day
 from cellwatch.operators import enrich as E
 from cellwatch.operators import tickets as T
 from cellwatch.plans import inputs
@@ -237,3 +238,15 @@ SELECT cell,
                       ELSE substring(cell, 1, 2) || substring(cell, 5, 4) END, 1, 2) AS province,
        days, tickets, first_day, last_day
 FROM s WHERE days >= 3""")
+
+
+def tickets_per_report_time(spark: SparkSession, folder: str, province: str | None = None,
+                            degraded_kpi: str | None = None) -> DataFrame:
+    """KPI tickets per exact report time, to find batches raised at once, with the day as text."""
+    rows = T.filter_degraded_kpi(T.filter_province(T.kpi_only(inputs.enriched(spark, folder)), province), degraded_kpi)
+    return T.count_by_timestamp(rows).select("reported", report_day("reported").alias("report_day"), "tickets")
+
+
+TICKETS_PER_REPORT_TIME_SQL = with_enriched("""
+SELECT reported, strftime(reported, '%Y-%m-%d') AS report_day, count(ticket_id) AS tickets
+FROM enriched WHERE issue_type = 'KPI_TT' AND reported IS NOT NULL GROUP BY reported""")

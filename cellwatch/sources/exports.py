@@ -10,7 +10,7 @@ fail any check go to a quarantine table with the reason, not to the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -41,6 +41,10 @@ _FIELD = r"(?:" + _QUOTED + "|" + _PLAIN + "|)"
 RECORD_PATTERN = r"^" + _FIELD + r"(?:," + _FIELD + r")*+\z"
 # One field after a leading comma; records get a comma prepended so every match is non-empty.
 FIELD_PATTERN = r",(" + _QUOTED + "|" + _PLAIN + "|)"
+# A record of a file, line end excluded.  A closed quoted field ends at a comma or line end; other quotes are
+# unclosed and take the rest of their line.
+_FILE_FIELD = r"(?:" + _QUOTED + r'(?=[,\n])|[^,"\n][^,\n]*+|)'
+FILE_RECORD_PATTERN = r"((?:" + _FILE_FIELD + r",)*+(?:" + _FILE_FIELD + r'|"[^\n]*+))\n'
 WHOLE_NUMBER = r"^-?[0-9]+$"
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
@@ -53,12 +57,12 @@ def _clean_field(x):
     return F.when(~unquoted.isin(*MISSING_TOKENS), unquoted)
 
 
-def _parse_time(c):
-    ok = F.try_to_timestamp(c, F.lit(EXPORT_TIME_PATTERN)).isNotNull()
-    return F.when(ok, F.to_timestamp_ntz(c, F.lit(EXPORT_TIME_PATTERN)))
+def _parse_time(c, pattern: str):
+    ok = F.try_to_timestamp(c, F.lit(pattern)).isNotNull()
+    return F.when(ok, F.to_timestamp_ntz(c, F.lit(pattern)))
 
 
-def parse_export_records(records: DataFrame) -> DataFrame:
+def parse_export_records(records: DataFrame, time_pattern: str = EXPORT_TIME_PATTERN) -> DataFrame:
     """All non-empty, non-header records with typed fields and a ``reason`` (null when good).
 
     Each step is its own projection over an array of fields, cleaned once with
@@ -72,7 +76,7 @@ def parse_export_records(records: DataFrame) -> DataFrame:
     named = split.select("file_name", "line_no", "line", "_wellformed", F.size("_v").alias("_n"),
                          *[F.get("_v", i).alias(f.name) for i, f in enumerate(EXPORT_SCHEMA.fields)])
     typed = named.select(
-        "*", _parse_time(F.col("reported")).alias("_rep"), _parse_time(F.col("cleared")).alias("_clr"),
+        "*", _parse_time(F.col("reported"), time_pattern).alias("_rep"), _parse_time(F.col("cleared"), time_pattern).alias("_clr"),
         F.when(F.col("alarm_count").rlike(WHOLE_NUMBER), F.col("alarm_count").try_cast("bigint")).alias("_alarms"))
     reason = (F.when(~F.col("_wellformed"), F.lit("malformed_quotes"))
               .when(F.col("_n") != 11, F.lit("field_count"))
@@ -97,28 +101,18 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def read_ticket_csv(spark, path: str) -> DataFrame:
-    """Ticket export CSV files under ``path``, typed and validated like export records.
+def csv_file_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line) for every record of the CSV files under ``path``.
 
-    Spark's CSV reader splits the files into records (quoted fields may span
-    lines) with the 11 header fields as text; records it cannot split land in
-    ``reason`` as ``malformed``.  Missing tokens, times and alarm counts are then
-    checked exactly as for single records.
+    ``line_no`` is the line on which the record starts.  Quoted fields may span
+    lines.  A quote that is never closed, or whose closing quote neither a comma
+    nor a line end follows, spoils its record only up to the next line end; the
+    records behind it are read as usual.  A file is one value, so it must stay
+    below two gigabytes.
     """
-    text_schema = StructType([StructField(f.name, StringType()) for f in EXPORT_SCHEMA.fields]
-                             + [StructField("_corrupt", StringType())])
-    raw = (spark.read.schema(text_schema).option("header", "true").option("multiLine", "true")
-           .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt").csv(path)
-           .withColumn("file_name", F.input_file_name()))
-    vals = raw.select("file_name", "_corrupt", *[F.when(~F.col(f.name).isin(*MISSING_TOKENS), F.col(f.name))
-                                                 .alias(f.name) for f in EXPORT_SCHEMA.fields])
-    rep, clr = _parse_time(F.col("reported")), _parse_time(F.col("cleared"))
-    alarms = F.when(F.col("alarm_count").rlike(WHOLE_NUMBER), F.col("alarm_count").try_cast("bigint"))
-    reason = (F.when(F.col("_corrupt").isNotNull(), F.lit("malformed"))
-              .when(F.col("reported").isNotNull() & rep.isNull(), F.lit("bad_reported"))
-              .when(F.col("cleared").isNotNull() & clr.isNull(), F.lit("bad_cleared"))
-              .when(F.col("alarm_count").isNotNull() & alarms.isNull(), F.lit("bad_alarm_count")))
-    typed = {"reported": rep, "cleared": clr, "alarm_count": alarms}
-    return vals.select(*[typed.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
-                         for f in EXPORT_SCHEMA.fields], "file_name", reason.alias("reason"))
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    ended = F.when(F.endswith("value", F.lit("\n")), F.col("value")).otherwise(F.concat("value", F.lit("\n")))
+    records = files.select("file_name", F.posexplode(F.regexp_extract_all(ended, F.lit(FILE_RECORD_PATTERN), 1)).alias("pos", "line"))
+    before = Window.partitionBy("file_name").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    lines = F.regexp_count("line", F.lit("\n")) + 1
+    return records.select("file_name", (1 + F.coalesce(F.sum(lines).over(before), F.lit(0))).alias("line_no"), "line")

@@ -8,13 +8,15 @@ workbooks are decoded in parallel.  Rows keep their order through ``src_row``,
 built from the file's position in path order and the row's position in the
 sheet.
 
-A first pass reads only header rows, so the output schema (for KPI workbooks,
-every non-identifier header is a measure) is known before the full decode.
+Workbooks may order their columns differently; each is read by its own header.
+For KPI workbooks a first pass reads only header rows, because every
+non-identifier header is a measure and the schema must be known beforehand.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import re
 import sys
 import zipfile
@@ -34,6 +36,8 @@ _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Excel sheets hold at most 2^20 rows, so file index * 2^20 + row keeps file-then-row order.
 ROWS_PER_SHEET_LIMIT = 1 << 20
+# Rows held in memory at a time while a workbook is decoded.
+ROWS_PER_CHUNK = 5000
 # Day zero of spreadsheet date serial numbers.
 SERIAL_EPOCH = "1899-12-30"
 
@@ -113,17 +117,22 @@ def _decode_headers(batches):
         yield pd.DataFrame({"path": paths, "header": headers})
 
 
-def _decode_rows(batches):
-    for pdf in batches:
-        out_path, out_row, out_cells = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows = sheet_rows(content)
-            next(rows, None)
-            for i, cells in enumerate(rows):
-                out_path.append(path)
-                out_row.append(i)
-                out_cells.append(cells)
-        yield pd.DataFrame({"path": out_path, "row": out_row, "cells": out_cells})
+def _row_decoder(names: list[str]):
+    """Rows of every workbook in chunks, each file's cells put in the order of ``names`` by its own header."""
+    def decode(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows = sheet_rows(content)
+                own = {name: i for i, name in enumerate(next(rows, []))}
+                places = [own.get(name) for name in names]
+                for start in itertools.count(0, ROWS_PER_CHUNK):
+                    cells = [[row[p] if p is not None and p < len(row) else None for p in places]
+                             for row in itertools.islice(rows, ROWS_PER_CHUNK)]
+                    if not cells:
+                        break
+                    yield pd.DataFrame({"path": path, "row": range(start, start + len(cells)), "cells": cells})
+
+    return decode
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -131,28 +140,23 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
 
 
-def workbook_headers(files: DataFrame) -> list[list[str]]:
-    """Distinct header rows over all workbooks (one small row per distinct header)."""
+def workbook_headers(files: DataFrame) -> list[str]:
+    """Every column name that some workbook has, in the order of the widest header, then by name."""
     heads = files.select("path", "content").mapInPandas(_decode_headers, "path string, header array<string>")
-    return [list(r.header) for r in heads.select("header").distinct().collect()]
+    found = sorted((r.header for r in heads.select("header").distinct().collect()), key=lambda h: (-len(h), h))
+    return list(dict.fromkeys(name for header in found for name in header if name))
 
 
-def workbook_cells(files: DataFrame) -> DataFrame:
-    """(src_row, cells) of every data row, in file-then-row order through ``src_row``."""
+def workbook_cells(files: DataFrame, names: list[str]) -> DataFrame:
+    """(src_row, cells) of every data row, in file-then-row order through ``src_row``; cells in the order of ``names``."""
     order = files.select("path").withColumn(
         "file_index", F.dense_rank().over(Window.orderBy("path")) - 1)
-    rows = files.select("path", "content").mapInPandas(_decode_rows, "path string, row long, cells array<string>")
+    rows = files.select("path", "content").mapInPandas(_row_decoder(names), "path string, row long, cells array<string>")
     return (rows.join(order, "path")
             .select((F.col("file_index") * F.lit(ROWS_PER_SHEET_LIMIT) + F.col("row")).alias("src_row"),
                     "path", "cells"))
 
 
-def _header_positions(headers: list[list[str]]) -> dict[str, int]:
-    if len({tuple(h) for h in headers}) > 1:
-        raise ValueError(f"workbooks disagree on their header rows: {headers}")
-    return {name: i for i, name in enumerate(headers[0])} if headers else {}
-
-
 def _serial_or_text_time(c):
     """Spreadsheet date serial (days since 1899-12-30) or ISO text to a zone-less timestamp.
 
@@ -171,32 +175,25 @@ def _serial_or_text_time(c):
     return F.when(serial.isNotNull(), from_serial).otherwise(F.to_timestamp_ntz(c))
 
 
-def read_sector_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The sector inventory from every workbook under ``path``, with ``src_row``."""
-    files = workbook_files(spark, path)
-    pos = _header_positions(workbook_headers(files))
-    cells = workbook_cells(files)
-    cols = [F.col("src_row")]
-    for header, name in SECTOR_HEADERS.items():
-        value = F.get("cells", pos[header]) if header in pos else F.lit(None)
-        cols.append(value.cast(SECTOR_TYPES[name]).alias(name))
-    return cells.select(*cols)
+def read_sector_workbooks(files: DataFrame) -> DataFrame:
+    """The sector inventory from workbooks (path, content), with ``src_row``; columns a workbook lacks are null."""
+    cells = workbook_cells(files, list(SECTOR_HEADERS))
+    return cells.select("src_row", *[F.get("cells", F.lit(i)).cast(SECTOR_TYPES[name]).alias(name)
+                                     for i, name in enumerate(SECTOR_HEADERS.values())])
 
 
-def read_kpi_workbooks(spark: SparkSession, path: str, measures: list[str] | None = None) -> DataFrame:
-    """Wide hourly KPIs from every workbook under ``path``; ``Date`` becomes ``ts``.
+def read_kpi_workbooks(files: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """Wide hourly KPIs from workbooks (path, content); ``Date`` becomes ``ts``.
 
-    Every header outside the identifiers is a measure (cast to double); pass
-    ``measures`` to keep only some of them.
+    Every header outside the identifiers is a measure (cast to double).  To
+    find them, a first pass reads all headers; pass ``measures`` to name them instead.
     """
-    files = workbook_files(spark, path)
-    pos = _header_positions(workbook_headers(files))
-    cells = workbook_cells(files)
+    if measures is None:
+        measures = [h for h in workbook_headers(files) if h not in KPI_ID_HEADERS]
+    cells = workbook_cells(files, [*KPI_ID_HEADERS, *measures])
     cols = [F.col("src_row")]
-    for header, name in KPI_ID_HEADERS.items():
-        value = F.get("cells", pos[header]) if header in pos else F.lit(None).cast("string")
+    for i, name in enumerate(KPI_ID_HEADERS.values()):
+        value = F.get("cells", F.lit(i))
         cols.append((_serial_or_text_time(value) if name == "ts" else value).alias(name))
-    found = [h for h in pos if h not in KPI_ID_HEADERS]
-    for m in (measures if measures is not None else found):
-        cols.append(F.get("cells", pos[m]).try_cast("double").alias(m))
-    return cells.select(*cols)
+    return cells.select(*cols, *[F.get("cells", F.lit(i)).try_cast("double").alias(m)
+                                 for i, m in enumerate(measures, len(KPI_ID_HEADERS))])

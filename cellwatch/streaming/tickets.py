@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from cellwatch.constants import ENRICHED_COLUMNS, TICKET_COLUMNS
 from cellwatch.operators.enrich import enrich_tickets
-from cellwatch.operators.versions import latest_version, upsert_merge
 from cellwatch.sources import exports as X
-from cellwatch.sources import sinks
 from cellwatch.streaming.sources import run_to_end
+from cellwatch.streaming.upserts import UpsertTable
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -55,58 +54,67 @@ def daily_counts_stream(tickets: DataFrame, sectors: DataFrame, output_path: str
     return run_to_end(writer)
 
 
-def current_state_stream(tickets: DataFrame, changes_path: str, checkpoint: str):
-    """Record the latest row of every ticket seen in each micro-batch.
+def current_state(spark: SparkSession, root: str) -> UpsertTable:
+    """The table of every ticket's latest state at ``root``."""
+    return UpsertTable(spark, root, "ticket_id", ["extracted"])
 
-    Each batch is reduced to one row per ticket and written to its own
-    ``batch=<id>`` folder (replaced if the batch runs again).  The current
-    state is the latest row per ticket over all batches, so a late row with an
-    older export time never replaces a newer one.
+
+def current_state_stream(tickets: DataFrame, root: str, checkpoint: str):
+    """Keep the table of latest ticket states at ``root`` current as rows arrive.
+
+    A late row with an older export time never replaces a newer one.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest_version(batch.select(*TICKET_COLUMNS)).write.mode("overwrite").parquet(
-            _batch_path(changes_path, batch_id))
+        current_state(batch.sparkSession, root).merge(batch.select(*TICKET_COLUMNS), batch_id)
 
     writer = (tickets.where(F.col("ticket_id").isNotNull()).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return run_to_end(writer)
 
 
-def read_current_state(spark: SparkSession, changes_path: str) -> DataFrame:
-    """One row per ticket: the latest over every recorded batch."""
-    return latest_version(spark.read.parquet(changes_path).select(*TICKET_COLUMNS))
+def read_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ticket, as of the last finished batch."""
+    return current_state(spark, root).read().select(*TICKET_COLUMNS)
 
 
-def compact_current_state(spark: SparkSession, changes_path: str, output_path: str) -> str:
-    """Write the current state folded from all recorded batches as one table.
+def merged_tickets(spark: SparkSession, root: str) -> UpsertTable:
+    """The ticket table with export records applied: any export row wins, the last by file and record."""
+    return UpsertTable(spark, root, "ticket_id", ["file_name", "line_no", "extracted"])
 
-    Run it periodically (to a new location each time) so readers scan one row
-    per ticket instead of every batch written since the stream started.
-    """
-    sinks.write_table(read_current_state(spark, changes_path), output_path)
-    return output_path
 
+def _merge_rows(rows: DataFrame, origin: str) -> DataFrame:
+    """Rows in the layout of the merged table; table rows have no file, which sorts them below every export row."""
+    return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("timestamp_ntz").alias(c) for c in TICKET_COLUMNS],
+                       F.lit(origin).alias("origin"),
+                       *[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in (("file_name", "string"), ("line_no", "long"))])
+
+
+def export_upsert_stream(records: DataFrame, target: DataFrame, root: str, checkpoint: str):
+    """Apply export records to the ticket table at ``root/tickets`` as they arrive; bad ones go to quarantine.
+
+    The table starts as ``target``, merged once before the first batch.  Each batch's parsed
+    records are written once and read for both purposes.
+    """
+    spark = records.sparkSession
+    table = merged_tickets(spark, os.path.join(root, "tickets"))
+    if table.read() is None:
+        table.merge(_merge_rows(target, "table"), -1)
 
-def export_upsert_stream(records: DataFrame, root: str, checkpoint: str):
-    """Parse arriving export records; keep good rows and quarantine bad ones per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = X.parse_export_records(batch).persist()
-        try:
-            X.good_records(parsed).write.mode("overwrite").parquet(
-                _batch_path(os.path.join(root, "records"), batch_id))
-            X.bad_records(parsed).write.mode("overwrite").parquet(
-                _batch_path(os.path.join(root, "quarantine"), batch_id))
-        finally:
-            parsed.unpersist()
+        session, parsed = batch.sparkSession, _batch_path(os.path.join(root, "parsed"), batch_id)
+        X.parse_export_records(batch).write.mode("overwrite").parquet(parsed)
+        good = X.good_records(session.read.parquet(parsed)).where(F.col("ticket_id").isNotNull())
+        merged_tickets(session, os.path.join(root, "tickets")).merge(_merge_rows(good, "export"), batch_id)
+        X.bad_records(session.read.parquet(parsed)).write.mode("overwrite").parquet(
+            _batch_path(os.path.join(root, "quarantine"), batch_id))
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run_to_end(writer)
 
 
-def read_upserted(spark: SparkSession, target: DataFrame, root: str) -> DataFrame:
-    """The ticket table with every recorded export row applied by ticket_id."""
-    records = spark.read.parquet(os.path.join(root, "records")).drop("batch")
-    return upsert_merge(target, records)
+def read_upserted(spark: SparkSession, root: str) -> DataFrame:
+    """The merged ticket table, as of the last finished batch."""
+    return merged_tickets(spark, os.path.join(root, "tickets")).read().select(*TICKET_COLUMNS, "origin")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

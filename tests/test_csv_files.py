@@ -1,24 +1,30 @@
-"""Reading ticket export CSV files directly.  The file content is made up for the test."""
-
-import datetime as dt
-
-from cellwatch.sources.exports import read_ticket_csv
-
-CONTENT = (
-    "PROM_NUMBER,REPORTED,EQUP_EQUT_ABBREVIATION,EQUP_INDEX,DEGRADED_KPI,ROOT_CAUSE,ALARM_COUNT,STATUS,"
-    "SEVERITY,CLEARED,DESCRIPTION\n"
-    "1,3/7/2024 9:05,BTS,BSC01|KH0042A,TCH_Drop_Rate,NA,3,Open,Minor,,\"two\nlines, and \"\"quotes\"\"\"\n"
-    "2,2/30/2024 9:05,BTS,BSC01|KH0042A,TCH_Drop_Rate,Power,1,Open,Minor,,text\n"
-    "3,3/7/2024 9:05,BTS,BSC01|KH0042A,TCH_Drop_Rate,Power,x,Open,Minor,3/8/2024 1:00,text\n"
-)
-
-
-def test_reads_multiline_records_and_flags_bad_values(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(CONTENT, encoding="utf-8")
-    rows = {r.ticket_id: r for r in read_ticket_csv(spark, str(tmp_path)).collect()}
-    assert set(rows) == {"1", "2", "3"}
-    one = rows["1"]
-    assert one.reason is None and one.root_cause is None and one.alarm_count == 3
-    assert one.reported == dt.datetime(2024, 3, 7, 9, 5)
-    assert one.description == 'two\nlines, and "quotes"'
-    assert rows["2"].reason == "bad_reported" and rows["3"].reason == "bad_alarm_count"
+"""Ticket CSV files: record borders, broken quotes and types.  All files are made up for the tests."""
+
+from cellwatch.plans import feeds
+from cellwatch.sources import exports as X
+
+HEADER = ("PROM_NUMBER,REPORTED,EQUP_EQUT_ABBREVIATION,EQUP_INDEX,DEGRADED_KPI,ROOT_CAUSE,ALARM_COUNT,STATUS,SEVERITY,"
+          "CLEARED,DESCRIPTION")
+
+
+def record(number, text="ok", time="3/7/2024 9:05"):
+    return f"{number},{time},BTS,BSC01|KH0042A,TCH,NA,2,Open,Minor,,{text}"
+
+
+def test_records_behind_a_broken_one_are_kept(spark, tmp_path):
+    lines = [HEADER, record(1), record(2, '"never closed, with a comma'), record(3, '"two\nlines, ""quoted"""'), record(4, '"closed"badly'),
+             "", record(5), record(6, time="13/45/2024"), record(7)]
+    (tmp_path / "a.csv").write_text("\n".join(lines), encoding="utf-8")
+    (tmp_path / "b.csv").write_text(HEADER + "\n" + record(8) + "\n", encoding="utf-8")
+    found = {(r.file_name, r.line_no): r.line for r in X.csv_file_records(spark, str(tmp_path)).collect()}
+    assert found[("a.csv", 4)] == lines[3] and found[("a.csv", 6)] == lines[4] and len(found) == 11
+    rows = {(r.file_name, r.start_line): r for r in feeds.ingest_ticket_csv_files(spark, str(tmp_path)).collect()}
+    assert {k: r.ticket_id for k, r in rows.items()} == {
+        ("a.csv", 2): "1", ("a.csv", 4): "3", ("a.csv", 8): "5", ("a.csv", 10): "7", ("b.csv", 2): "8"}
+    assert rows[("a.csv", 4)].description == 'two\nlines, "quoted"' and rows[("a.csv", 2)].root_cause is None
+
+
+def test_time_pattern(spark, tmp_path):
+    (tmp_path / "c.csv").write_text(HEADER + "\n" + record(1, time="2024-03-07 09:05"), encoding="utf-8")
+    (row,) = feeds.ingest_ticket_csv_files(spark, str(tmp_path), "yyyy-MM-dd HH:mm").collect()
+    assert (row.reported.day, row.reported.hour) == (7, 9)

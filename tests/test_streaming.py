@@ -14,6 +14,7 @@ from cellwatch.sources import exports as X
 from cellwatch.streaming import kpi as SK
 from cellwatch.streaming import tickets as ST
 from cellwatch.streaming.sources import parquet_stream
+from cellwatch.streaming.upserts import UpsertTable
 
 
 def _rows(df):
@@ -91,11 +92,11 @@ def test_export_upsert_stream_matches_batch_merge(spark, sf0001, tmp_path):
     root, ckpt = str(tmp_path / "up"), str(tmp_path / "ckpt")
 
     def start(path, _):
-        ST.export_upsert_stream(parquet_stream(spark, path, records.schema, 1), root, ckpt)
-    _run_in_two_drops(src, tmp_path, start)
+        ST.export_upsert_stream(parquet_stream(spark, path, records.schema, 1), target, root, ckpt)
     target = inputs.tickets(spark, sf0001)
+    _run_in_two_drops(src, tmp_path, start)
     parsed = X.parse_export_records(records)
-    assert _rows(ST.read_upserted(spark, target, root)) == _rows(V.upsert_merge(target, X.good_records(parsed)))
+    assert _rows(ST.read_upserted(spark, root)) == _rows(V.upsert_merge(target, X.good_records(parsed)))
     assert _rows(ST.read_quarantine(spark, root).drop("batch")) == _rows(X.bad_records(parsed))
 
 
@@ -111,12 +112,23 @@ def test_alert_stream_restarts(spark, sf0001, tmp_path):
     assert _rows(spark.read.parquet(out)) == _rows(K.availability_breaches(kpi, 95.0))
 
 
-def test_compacted_state_equals_folded_changes(spark, ticket_drops, tmp_path):
-    tickets, src = ticket_drops
-    changes, ckpt, out = str(tmp_path / "changes"), str(tmp_path / "ckpt"), str(tmp_path / "state")
-
-    def start(path, _):
-        ST.current_state_stream(parquet_stream(spark, path, tickets.schema, 1), changes, ckpt)
-    _run_in_two_drops(src, tmp_path, start)
-    ST.compact_current_state(spark, changes, out)
-    assert _rows(spark.read.parquet(out).select(*TICKET_COLUMNS)) == _rows(ST.read_current_state(spark, changes))
+def test_a_half_written_batch_is_replayed(spark, tmp_path):
+    # Made-up states; a second batch stops after its data but before its manifest.
+    table = UpsertTable(spark, str(tmp_path), "k", ["at"], buckets=4)
+    frame = lambda rows: spark.createDataFrame(rows, "k string, at int, v string")
+    assert table.read() is None
+    table.merge(frame([("a", 2, "x"), ("b", 1, "y"), (None, 1, "n"), (None, 1, "n")]), 0)
+    before = _rows(table.read())
+    second = frame([("a", 1, "older"), ("b", 3, "newer"), ("c", 1, "z")])
+    table.merge(second, 1)
+    after = _rows(table.read())
+    assert after == sorted([("a", 2, "x"), ("b", 3, "newer"), ("c", 1, "z"), (None, 1, "n"), (None, 1, "n")], key=repr)
+    os.remove(tmp_path / "manifests" / "batch=1" / "_SUCCESS")
+    assert _rows(table.read()) == before
+    table.merge(second, 1)
+    assert _rows(table.read()) == after
+    for number in range(2, 6):
+        table.merge(frame([("d", number, "w")]), number)
+    # Reads cover one version per bucket, whatever the number of batches.
+    assert len(_rows(table.read())) == len({r[0] for r in after}) + 2
+    assert len(table.read().inputFiles()) <= 5
