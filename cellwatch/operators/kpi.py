@@ -228,3 +228,20 @@ def approx_kpi_percentiles(kpi: DataFrame, accuracy: int = 10000) -> DataFrame:
                                  F.col(f"p{i}")[0].alias("p50"), F.col(f"p{i}")[1].alias("p95"))
                         for i, m in enumerate(measures)])
     return wide.select("cell", F.inline(stacked))
+
+
+def busy_hours(kpi: DataFrame, load: str) -> DataFrame:
+    """Per cell and day, the hour with the greatest ``load``, its load and its share of the day's.
+
+    Of repeated cell-hours only the last exported row counts; hours without a load are left out.
+    """
+    hours = (kpi.where(F.col("ts").isNotNull()).groupBy("cell", "ts")
+             .agg(F.max(F.struct("src_row", nan_to_null(_measure(kpi, load)).alias("load"))).alias("r"))
+             .select("cell", "ts", F.col("r.load").alias("load")).where(F.col("load").isNotNull()))
+    # The least negative load is the greatest one, and the earliest hour among equals.
+    days = hours.groupBy("cell", F.to_date("ts").alias("day")).agg(
+        F.min(F.struct((-F.col("load")).alias("minus"), "ts")).alias("busy"),
+        F.count("*").alias("hours"), F.sum("load").alias("day_load"))
+    return days.select(F.lit(load).alias("measure"), "cell", "day", F.col("busy.ts").alias("busy_ts"),
+                       (-F.col("busy.minus")).alias("busy_load"), "hours", "day_load",
+                       F.try_divide(-F.col("busy.minus"), "day_load").alias("busy_share"))

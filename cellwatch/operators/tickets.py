@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.constants import AVAILABILITY_TICKET, KPI_TICKET
+from cellwatch.constants import AVAILABILITY_TICKET, KPI_TICKET, UNKNOWN_CELL
 from cellwatch.functions.identifiers import province_from_site, site_from_cell
-from cellwatch.functions.times import on_day
+from cellwatch.functions.times import MICROS_PER_HOUR, epoch_micros, hours_between, on_day
 from cellwatch.session import work_path
 
 
@@ -207,3 +207,32 @@ def repeat_ticket_cells(enriched: DataFrame, min_days: int = 3) -> DataFrame:
     return (per_cell.where(F.col("days") >= F.lit(min_days))
             .select("cell", site.alias("site"), province_from_site(site).alias("province"),
                     "days", "tickets", "first_day", "last_day"))
+
+
+def flapping_cells(decoded: DataFrame, max_hours: float = 4.0, gap_hours: float = 6.0, min_tickets: int = 3) -> DataFrame:
+    """Cells with episodes of at least ``min_tickets`` tickets that each clear within ``max_hours``.
+
+    An episode ends when no such ticket follows within ``gap_hours``.  Tickets
+    are first counted per cell and stretch of ``gap_hours``, within which no
+    episode can end, so a busy cell's window holds one row per stretch.
+    """
+    known = F.col("ticket_id").isNotNull() & ~F.col("cell").isin("", UNKNOWN_CELL)
+    tickets = (decoded.where(known).groupBy("cell", "ticket_id")
+               .agg(F.min("reported").alias("reported"), F.max("cleared").alias("cleared"))
+               .where(F.col("reported").isNotNull()))
+    short = F.coalesce(hours_between("reported", "cleared").between(0, max_hours), F.lit(False))
+    stretch = F.floor(epoch_micros("reported") / F.lit(gap_hours * MICROS_PER_HOUR))
+    counts = tickets.groupBy("cell", F.when(short, stretch).alias("stretch")).agg(
+        F.count("*").alias("n"), F.min("reported").alias("first"), F.max("reported").alias("last"))
+    in_order = Window.partitionBy("cell").orderBy("stretch")
+    gap = hours_between(F.lag("last").over(in_order), F.col("first"))
+    episodes = (counts.where(F.col("stretch").isNotNull())
+                .withColumn("new", F.when(gap <= gap_hours, 0).otherwise(1))
+                .withColumn("episode", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy("cell", "episode").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+                .where(F.col("n") >= min_tickets)
+                .groupBy("cell").agg(F.count("*").alias("episodes"), F.sum("n").alias("flap_tickets"),
+                                     F.min("first").alias("first_flap"), F.max("last").alias("last_flap")))
+    totals = counts.groupBy("cell").agg(F.sum("n").alias("all"))
+    return episodes.join(totals, "cell").select(
+        "cell", "episodes", "flap_tickets", (F.col("all") - F.col("flap_tickets")).alias("other_tickets"), "first_flap", "last_flap")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwatch.constants import AVAILABILITY_KPIS
 from cellwatch.operators.enrich import enrich_tickets, site_dimension
 from cellwatch.sources import tables
 
@@ -42,14 +43,7 @@ def sites(spark: SparkSession, folder: str) -> DataFrame:
 # checks of every report built on it.  Radio tickets are classified, decoded,
 # located at the first inventory row of their site and fanned out over every
 # inventory row of their sector.
-AVAILABILITY_KPI_SQL_LIST = (
-    "'TCH_Availability(Nokia_SEG)', 'TCH_Availability(HU_Cell)', 'TCH_Availability(Eric_Cell)', "
-    "'Cell_Availability_including_blocked_by_user_state(Nokia_UCell)', "
-    "'Cell_Availability_Rate_Include_Blocking(UCell_Eric)', 'Radio_Network_Availability_Ratio(Hu_Cell)', "
-    "'cell_availability_include_manual_blocking(Nokia_LTE_CELL_NO_NULL)', "
-    "'Cell_Availability_Rate_Include_Blocking(Cell_EricLTE_NO_NULL)', "
-    "'Cell_Availability_Rate_include_Blocking(Cell_Hu_NO_NULL)'"
-)
+AVAILABILITY_KPI_SQL_LIST = ", ".join(f"'{name}'" for name in sorted(AVAILABILITY_KPIS))
 
 DECODED_TICKETS_SQL = f"""
 radio AS (

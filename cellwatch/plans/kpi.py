@@ -9,6 +9,7 @@ from cellwatch.operators import kpi as K
 from cellwatch.plans import inputs
 from cellwatch.session import work_path
 from cellwatch.sources import sinks
+from cellwatch.sources.tables import CELL_KPI_HOURLY_3G4G, table_path
 
 DEFAULT_MEASURE = "tch_availability"
 
@@ -187,3 +188,19 @@ FROM v GROUP BY cell, ts HAVING sum(n) > 1"""
 def approx_kpi_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of every measure per cell."""
     return K.approx_kpi_percentiles(inputs.kpi(spark, folder))
+
+
+def cell_busy_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy hour of every 2G cell by carried traffic and of every 3G and 4G cell by data volume, per day."""
+    newer = spark.read.parquet(table_path(folder, CELL_KPI_HOURLY_3G4G))
+    return K.busy_hours(inputs.kpi(spark, folder), "tch_traffic_erl").unionByName(K.busy_hours(newer, "data_volume_gb"))
+
+
+CELL_BUSY_HOUR_SQL = """
+WITH u AS (SELECT 'tch_traffic_erl' AS measure, cell, ts, src_row, tch_traffic_erl AS v FROM cell_kpi_hourly
+           UNION ALL SELECT 'data_volume_gb', cell, ts, src_row, data_volume_gb FROM cell_kpi_hourly_3g4g),
+h AS (SELECT measure, cell, ts, arg_max(struct_pack(v := v), src_row).v AS v FROM u WHERE ts IS NOT NULL GROUP BY 1, 2, 3),
+k AS (SELECT *, CAST(ts AS DATE) AS day FROM h WHERE v IS NOT NULL AND NOT isnan(v)),
+r AS (SELECT *, row_number() OVER (PARTITION BY measure, cell, day ORDER BY v DESC, ts) AS n,
+             count(*) OVER (PARTITION BY measure, cell, day) AS hours, sum(v) OVER (PARTITION BY measure, cell, day) AS day_load FROM k)
+SELECT measure, cell, day, ts AS busy_ts, v AS busy_load, hours, day_load, v / nullif(day_load, 0) AS busy_share FROM r WHERE n = 1"""

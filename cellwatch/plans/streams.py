@@ -41,7 +41,7 @@ def stream_ticket_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = os.path.join(root, "counts")
     ST.daily_counts_stream(table_stream(spark, folder, TROUBLE_TICKETS), inputs.sectors(spark, folder), out,
                            os.path.join(root, "checkpoint"))
-    return spark.read.parquet(out).select("day", "province", "issue_type", "tickets")
+    return ST.read_daily_counts(spark, out)
 
 
 STREAM_TICKET_DAILY_COUNTS_SQL = with_enriched("""

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.constants import ENRICHED_COLUMNS
+from cellwatch.functions.identifiers import with_decoded_index
 from cellwatch.functions.times import report_day
 from cellwatch.operators import enrich as E
 from cellwatch.operators import tickets as T
 from cellwatch.plans import inputs
-from cellwatch.plans.inputs import AVAILABILITY_KPI_SQL_LIST, with_enriched
+from cellwatch.plans.inputs import AVAILABILITY_KPI_SQL_LIST, DECODED_TICKETS_SQL, with_enriched
 from cellwatch.session import work_path
 from cellwatch.sources import sinks
 from cellwatch.sources.tables import SECTOR_INVENTORY, TROUBLE_TICKETS, table_path
@@ -250,3 +251,23 @@ def tickets_per_report_time(spark: SparkSession, folder: str, province: str | No
 TICKETS_PER_REPORT_TIME_SQL = with_enriched("""
 SELECT reported, strftime(reported, '%Y-%m-%d') AS report_day, count(ticket_id) AS tickets
 FROM enriched WHERE issue_type = 'KPI_TT' AND reported IS NOT NULL GROUP BY reported""")
+
+
+def ticket_flap_cells(spark: SparkSession, folder: str, max_hours: float = 4.0, gap_hours: float = 6.0,
+                      min_tickets: int = 3) -> DataFrame:
+    """Cells whose tickets open and clear repeatedly within hours, to tell flapping alarms from real faults."""
+    radio = E.filter_radio_equipment(inputs.tickets(spark, folder)).select("ticket_id", "equipment_index", "reported", "cleared")
+    return T.flapping_cells(with_decoded_index(radio), max_hours, gap_hours, min_tickets)
+
+
+TICKET_FLAP_CELLS_SQL = "WITH " + DECODED_TICKETS_SQL + """
+, t AS (SELECT ticket_id, cell, min(reported) AS reported, max(cleared) AS cleared FROM decoded
+        WHERE ticket_id IS NOT NULL AND cell NOT IN ('XX', '') GROUP BY 1, 2 HAVING min(reported) IS NOT NULL),
+s AS (SELECT *, CASE WHEN reported - lag(reported) OVER w <= INTERVAL 6 HOUR THEN 0 ELSE 1 END AS new
+      FROM t WHERE cleared >= reported AND cleared - reported <= INTERVAL 4 HOUR
+      WINDOW w AS (PARTITION BY cell ORDER BY reported)),
+n AS (SELECT *, sum(new) OVER (PARTITION BY cell ORDER BY reported) AS episode FROM s),
+e AS (SELECT cell, episode, count(*) AS tickets, min(reported) AS a, max(reported) AS b FROM n GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT cell, count(*) AS episodes, sum(tickets) AS flap_tickets,
+       (SELECT count(*) FROM t WHERE t.cell = e.cell) - sum(tickets) AS other_tickets, min(a) AS first_flap, max(b) AS last_flap
+FROM e GROUP BY cell"""

@@ -16,6 +16,7 @@ from cellwatch.constants import KPI_ID_COLUMNS, TICKET_COLUMNS
 TROUBLE_TICKETS = "trouble_tickets"
 SECTOR_INVENTORY = "sector_inventory"
 CELL_KPI_HOURLY = "cell_kpi_hourly"
+CELL_KPI_HOURLY_3G4G = "cell_kpi_hourly_3g4g"
 TICKET_EXPORTS = "ticket_exports"
 
 REQUIRED_COLUMNS = {

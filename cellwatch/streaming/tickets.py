@@ -11,7 +11,7 @@ from cellwatch.constants import ENRICHED_COLUMNS, TICKET_COLUMNS
 from cellwatch.operators.enrich import enrich_tickets
 from cellwatch.sources import exports as X
 from cellwatch.streaming.sources import run_to_end
-from cellwatch.streaming.upserts import UpsertTable
+from cellwatch.streaming.upserts import UpsertTable, last_complete
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -40,20 +40,27 @@ def daily_counts_stream(tickets: DataFrame, sectors: DataFrame, output_path: str
 
     Running counts live in the streaming state; rows that arrive days late
     update their own day because no watermark drops them.  The counts table
-    is small (days x provinces x 2) and every micro-batch replaces it whole.
+    is small (days x provinces x 2), and every micro-batch writes it anew beside
+    the version before; readers take the last complete one.
     """
     enriched = enrich_tickets(tickets, sectors).where(F.col("reported").isNotNull())
     counts = (enriched.groupBy(F.to_date("reported").alias("day"), "province", "issue_type")
               .agg(F.count("ticket_id").alias("tickets")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        batch.write.mode("overwrite").parquet(_batch_path(output_path, batch_id))
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return run_to_end(writer)
 
 
+def read_daily_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The counts as of the last finished batch."""
+    number = last_complete(spark, output_path)
+    return spark.read.parquet(_batch_path(output_path, number)).select("day", "province", "issue_type", "tickets")
+
+
 def current_state(spark: SparkSession, root: str) -> UpsertTable:
     """The table of every ticket's latest state at ``root``."""
     return UpsertTable(spark, root, "ticket_id", ["extracted"])

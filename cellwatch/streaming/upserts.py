@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 NO_KEY = -1
 
 
+def last_complete(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Number of the last completely written ``root/batch=<number>`` folder, or of the last one before a batch."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/batch=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    numbers = [int(f.getPath().getParent().getName().removeprefix("batch=")) for f in found]
+    return max((n for n in numbers if before is None or n < before), default=None)
+
+
 class UpsertTable:
     """The table at ``root``, one row per ``key``: the one with the greatest ``order`` columns, ties by the others."""
 
@@ -24,11 +32,7 @@ class UpsertTable:
         self.spark, self.root, self.key, self.order, self.buckets = spark, root, key, order, buckets
 
     def _published(self, before: int | None = None) -> int | None:
-        """Number of the last complete manifest, or of the last one before a batch."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifests/batch=*/_SUCCESS")
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
-        numbers = [int(f.getPath().getParent().getName().removeprefix("batch=")) for f in found]
-        return max((n for n in numbers if before is None or n < before), default=None)
+        return last_complete(self.spark, f"{self.root}/manifests", before)
 
     def _versions(self, number: int | None) -> dict[int, int]:
         """Batch that wrote the current version of each bucket; at most one entry per bucket."""

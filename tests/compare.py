@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trouble_tickets", "sector_inventory", "cell_kpi_hourly", "ticket_exports")
+TABLES = ("trouble_tickets", "sector_inventory", "cell_kpi_hourly", "cell_kpi_hourly_3g4g", "ticket_exports")
 
 
 def data_dir(scale: str) -> str:

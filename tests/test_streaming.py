@@ -82,7 +82,7 @@ def test_daily_counts_stream_counts_late_rows(spark, sf0001, ticket_drops, tmp_p
     want = (E.enrich_tickets(tickets, sectors).where(F.col("reported").isNotNull())
             .groupBy(F.to_date("reported").alias("day"), "province", "issue_type")
             .agg(F.count("ticket_id").alias("tickets")))
-    assert _rows(spark.read.parquet(out).select("day", "province", "issue_type", "tickets")) == _rows(want)
+    assert _rows(ST.read_daily_counts(spark, out)) == _rows(want)
 
 
 def test_export_upsert_stream_matches_batch_merge(spark, sf0001, tmp_path):
