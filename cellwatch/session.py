@@ -59,6 +59,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    base = root[len("file:"):] if root.startswith("file:") else root
-    return os.path.join(base, "cellwatch", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), "cellwatch", f"{name}-{uuid.uuid4().hex[:12]}")
