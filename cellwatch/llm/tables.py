@@ -34,3 +34,13 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def hash_sample(df: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows of ``df``, chosen by a hash of ``key``; all of them if there are no more.
+
+    Equal tables give equal samples.  The limit, which guards the reader's
+    memory, takes effect only where rows repeat one key in great numbers.
+    """
+    every = max(1, -(-df.count() // size))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(every)) == 0).limit(2 * size)

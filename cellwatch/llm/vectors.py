@@ -22,11 +22,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm.tables import saved, table
+from cellwatch.llm.tables import hash_sample, saved, table
 from cellwatch.operators.graph import connected_components
 
 MIN_COSINE = 0.9
-#: Vectors the centroids and codewords are fitted on, at most.
+#: Vectors the centroids and codewords are fitted on, about.
 SAMPLE = 20_000
 #: Lists searched per vector.  Two in isotropic data at the threshold meet in the first eight in over 95 % of cases.
 PROBES = 8
@@ -131,7 +131,7 @@ def block_links(members: pd.DataFrame, searchers: pd.DataFrame, quantiser: Quant
 
 def _links(classes: DataFrame, cosine: float, probes: int) -> DataFrame:
     """Link counts and links between classes (id, unit, copies) of different vectors; as in ``block_links``."""
-    sample = classes.select("id", "unit").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    sample = hash_sample(classes.select("id", "unit"), "id", SAMPLE).toPandas().sort_values("id")
     n = classes.count()
     quantiser = Quantiser.fit(np.stack(sample["unit"]), math.isqrt(n) + 1) if n else None
     probes = min(probes, math.isqrt(n) + 1, max(len(sample), 1))

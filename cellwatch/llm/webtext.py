@@ -26,9 +26,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm.tables import table
+from cellwatch.llm.tables import hash_sample, table
 
-#: Pages the field is trained on, at most, and the longest of them in characters.
+#: Pages the field is trained on, about, and the longest of them in characters.
 SAMPLE = 200
 SAMPLE_CHARS = 100_000
 ROUNDS = 12
@@ -271,12 +271,11 @@ def main_text(html: str | None, chain: ChainField) -> str:
 def extract_main_text(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``pages`` (with page_id and html) as a struct ``row``, and ``main_text`` beside it.
 
-    The field is trained on at most ``sample`` pages, chosen by a hash of page_id; every
+    The field is trained on about ``sample`` pages, chosen by a hash of page_id; every
     page is then read whole.  Null and empty pages have an empty text, and repeated rows equal texts.
     """
     usable = pages.where((F.length("html") > 0) & (F.length("html") <= SAMPLE_CHARS))
-    chosen = usable.select("page_id", "html").orderBy(F.xxhash64("page_id"), "html").limit(sample).collect()
-    chain = train(r.html for r in chosen)
+    chain = train(sorted(r.html for r in hash_sample(usable.select("page_id", "html"), "page_id", sample).collect()))
 
     @F.pandas_udf("string")
     def extract(html: pd.Series) -> pd.Series:
