@@ -25,7 +25,7 @@ WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 SEED = 11
 #: Hash cells per band: few enough to add up in one task, enough to split the largest band.
-CELLS = 256
+CELLS = 64
 #: Size bands per doubling of the size.
 BANDS = 4
 
