@@ -67,15 +67,19 @@ def sites_within_radius(sites: DataFrame, radius_km: float) -> DataFrame:
     return close_pairs(located_sites(sites), radius_km)
 
 
-def _typical_spacing_km(pts: DataFrame, cube_km: float = 10.0) -> float:
-    """Twice the typical spacing of points, from how many share an occupied cube of ``cube_km``.
+def _typical_spacing_km(pts: DataFrame) -> float:
+    """Twice the typical spacing of points, from how many share a cube, at the first of several sizes where they do.
 
     A stray point adds one occupied cube and hardly moves the result.
     """
-    cubes = _with_cube(pts, chord_for_km(cube_km)).groupBy("_cx", "_cy", "_cz").agg(F.count("*").alias("n"))
-    # Crowded cubes weigh by their points, so the first round suits where most points are.
-    b = cubes.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares")).first()
-    return max(2 * cube_km * math.sqrt(b.n / b.squares), 0.05) if b.n else 1.0
+    x, y, z = unit_vector("latitude", "longitude")
+    sizes = F.explode(F.array(*[F.lit(float(km)) for km in (10, 40, 160, 640, 2560)]))
+    at = pts.select(x.alias("x"), y.alias("y"), z.alias("z"), sizes.alias("km"))
+    edge = F.col("km") / F.lit(EARTH_RADIUS_KM)
+    cubes = at.groupBy("km", *[F.floor(F.col(c) / edge).alias(c) for c in "xyz"]).agg(F.count("*").alias("n"))
+    shared = cubes.groupBy("km").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("n")).orderBy("km").collect()
+    found = next((r for r in shared if r.n >= 4), shared[-1] if shared else None)
+    return max(2 * found.km / math.sqrt(found.n), 0.05) if found else 1.0
 
 
 def site_nearest_neighbour(sites: DataFrame, start_km: float | None = None, growth: float = 8.0) -> DataFrame:
