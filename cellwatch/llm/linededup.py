@@ -4,7 +4,8 @@ Lines are parsed by a tree of fixed depth, as in log parsing: first by number of
 tokens, then by their leading tokens; tokens with digits count as variable from
 the start.  Within a leaf, a token that few of the leaf's documents have at its
 position is variable too.  What is left is the line's template.  Lines with too
-few constant tokens (prose that happens to start alike) are their own template.
+few constant tokens (prose that happens to start alike) are their own template,
+and so are lines of one to three tokens, digits and all.
 
 A template found in enough documents is dropped everywhere but in the document
 with the smallest doc_id, so no text leaves the corpus altogether.
@@ -18,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm.tables import saved, table, words
+from cellwatch.llm.tables import saved, table, word_count, words
 
 #: Documents that must share a template before it counts as recurring.
 MIN_DOCS = 3
-#: Shorter lines are left alone: prose repeats them by chance.
-MIN_TOKENS = 4
 LEADING_TOKENS = 3
+#: Lines of no more than the leading tokens must recur in so many times the documents: prose repeats them by chance.
+SHORT_LINES = 2
 #: Share of a leaf's documents that must have a token at its position for it to be constant.
 MIN_SHARE = 0.1
 #: Share of a template's tokens that must be constant.
@@ -33,23 +34,27 @@ VARIABLE = "<*>"
 
 
 def _tokens(line: Column) -> Column:
-    """The words of a line, those with digits replaced by the variable mark."""
-    return F.when(line.rlike("[0-9]"), F.transform(words(line), lambda w: F.when(w.rlike("[0-9]"), VARIABLE).otherwise(w))
+    """The words of a line, those with digits replaced by the variable mark unless the line is short."""
+    return F.when(line.rlike("[0-9]") & (word_count(line) > LEADING_TOKENS), F.transform(words(line), lambda w: F.when(w.rlike("[0-9]"), VARIABLE).otherwise(w))
                   ).otherwise(words(line))
 
 
 def _parsed_lines(docs: DataFrame) -> DataFrame:
-    """(doc, doc_id, line, leaf, hash) per line: where it is, its leaf of the tree and a hash of its tokens."""
+    """(doc, doc_id, line, leaf, hash) per line: where it is, its leaf of the tree and a hash of its tokens.
+
+    Short lines have no leaf.
+    """
     lines = docs.select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     tokens = lines.select("doc", "doc_id", "line", _tokens(F.col("content")).alias("tokens"))
-    return tokens.where(F.size("tokens") >= MIN_TOKENS).select(
-        "doc", "doc_id", "line", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))
+    return tokens.where(F.size("tokens") > 0).select(
+        "doc", "doc_id", "line", F.when(F.size("tokens") > LEADING_TOKENS, leaf).alias("leaf"),
         F.xxhash64("tokens").alias("hash"))
 
 
 def _general_templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> DataFrame:
     """(leaf, hash, template) for lines that a template with variable tokens describes."""
-    variants = saved(lines.groupBy("leaf", "hash", "doc").agg(F.min("line").alias("line"))
+    variants = saved(lines.where("leaf is not null").groupBy("leaf", "hash", "doc").agg(F.min("line").alias("line"))
                      .groupBy("leaf", "hash").agg(F.count("*").alias("docs"), F.min(F.struct("doc", "line")).alias("at")),
                      "line_variants")
     leaves = (variants.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.count("*").alias("n"))
@@ -78,12 +83,13 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     lines = saved(_parsed_lines(docs), "parsed_lines")
     general = saved(_general_templates(docs, lines, min_docs), "line_templates")
     labelled = saved(lines.join(general, ["leaf", "hash"], "left")
-                     .select("doc", "doc_id", "line", F.coalesce("template", "hash").alias("template")), "labelled_lines")
+                     .select("doc", "doc_id", "line", F.coalesce("template", "hash").alias("template"),
+                             F.when(F.col("leaf").isNull(), SHORT_LINES * min_docs).otherwise(min_docs).alias("least")), "labelled_lines")
     # Documents without an id come last.
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc")
-    recurring = saved(labelled.groupBy("template", "doc").agg(F.min("doc_id").alias("doc_id"))
-                      .groupBy("template").agg(F.count("*").alias("docs"), F.min(place).alias("first"))
-                      .where(F.col("docs") >= min_docs).select("template", "first"), "recurring_templates")
+    recurring = saved(labelled.groupBy("template", "doc").agg(F.min("doc_id").alias("doc_id"), F.min("least").alias("least"))
+                      .groupBy("template").agg(F.count("*").alias("docs"), F.min(place).alias("first"), F.min("least").alias("least"))
+                      .where(F.col("docs") >= F.col("least")).select("template", "first"), "recurring_templates")
     return (labelled.join(recurring, "template").where(F.col("doc") != F.col("first.doc"))
             .groupBy("doc").agg(F.collect_set("line").alias("lines")))
 

@@ -34,6 +34,12 @@ def test_two_documents_are_not_enough_and_repeats_within_one_do_not_count(spark)
     assert got == {0: (line, 1, 0), 1: ("", 2, 2), 2: ("x", 2, 1)}
 
 
+def test_short_lines_recur_as_they_are(spark):
+    given = [f"All rights reserved.\nHome\nPage {i}" for i in range(7)]
+    got = texts(spark, given)
+    assert got == {0: (given[0], 3, 0)} | {i: (f"Page {i}", 3, 2) for i in range(1, 7)}
+
+
 def test_odd_rows(spark):
     docs = odd_docs(spark)
     rows = linededup.drop_recurring_lines(docs)
