@@ -2,10 +2,12 @@
 
 Lines are parsed by a tree of fixed depth, as in log parsing: first by number of
 tokens, then by their leading tokens; tokens with digits count as variable from
-the start.  Within a leaf, a token that few of the leaf's documents have at its
-position is variable too.  What is left is the line's template.  Lines with too
-few constant tokens (prose that happens to start alike) are their own template,
-and so are lines of one to three tokens, digits and all.
+the start.  Within a leaf, lines gather around lines they resemble: every token
+names the first line that has it at the same position, and a line named often
+enough is compared token by token.  The tokens both have are constant, the others
+variable, so a template is found however many others share its leaf.  Lines that
+resemble no other (prose that happens to start alike) are their own template, and
+so are lines of one to three tokens, digits and all.
 
 A template found in enough documents is dropped everywhere but in the document
 with the smallest doc_id, so no text leaves the corpus altogether.
@@ -26,8 +28,8 @@ MIN_DOCS = 3
 LEADING_TOKENS = 3
 #: Lines of no more than the leading tokens must recur in so many times the documents: prose repeats them by chance.
 SHORT_LINES = 2
-#: Share of a leaf's documents that must have a token at its position for it to be constant.
-MIN_SHARE = 0.1
+#: A line is compared with those that this share of its tokens names, so with no more than eight and the leaf's first.
+MIN_NAMED = 1 / 8
 #: Share of a template's tokens that must be constant.
 MIN_CONSTANT = 0.7
 VARIABLE = "<*>"
@@ -57,25 +59,32 @@ def _general_templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> Data
     variants = saved(lines.where("leaf is not null").groupBy("leaf", "hash", "doc").agg(F.min("line").alias("line"))
                      .groupBy("leaf", "hash").agg(F.count("*").alias("docs"), F.min(F.struct("doc", "line")).alias("at")),
                      "line_variants")
-    leaves = (variants.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.count("*").alias("n"))
-              .where((F.col("n") > 1) & (F.col("leaf_docs") >= min_docs)).drop("n"))
+    leaves = (variants.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs"), F.count("*").alias("n"), F.min("hash").alias("first"))
+              .where((F.col("n") > 1) & (F.col("leaf_docs") >= min_docs)).select("leaf", "first"))
     wanted = (variants.join(leaves, "leaf")
-              .groupBy("at.doc").agg(F.collect_list(F.struct("leaf", "hash", "docs", "leaf_docs", "at.line")).alias("wanted")))
+              .groupBy("at.doc").agg(F.collect_list(F.struct("leaf", "hash", "docs", "first", "at.line")).alias("wanted")))
     tokens = saved(docs.select("doc", "text").join(wanted, "doc")
                    .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-                   .select("w.leaf", "w.hash", "w.docs", "w.leaf_docs",
-                           F.element_at("lines", F.col("w.line") + 1).alias("content"))
-                   .distinct()  # rows may repeat a document
-                   .select("leaf", "hash", "docs", "leaf_docs", F.posexplode(_tokens(F.col("content"))).alias("pos", "token"))
-                   .withColumn("token", F.xxhash64("token")), "line_tokens")
-    constant = (tokens.groupBy("leaf", "pos", "token").agg(F.sum("docs").alias("n"), F.max("leaf_docs").alias("leaf_docs"))
-                .where((F.col("n") >= min_docs) & (F.col("n") >= F.col("leaf_docs") * MIN_SHARE))
-                .select("leaf", "pos", "token", F.xxhash64("pos", "token").alias("constant")))
-    return (tokens.join(saved(constant, "line_constants"), ["leaf", "pos", "token"], "left")
-            .groupBy("leaf", "hash").agg(F.count("*").alias("n"), F.count("constant").alias("constants"),
-                                         F.bit_xor("constant").alias("shape"))
-            .where(F.col("constants") >= F.col("n") * MIN_CONSTANT)
-            .select("leaf", "hash", F.xxhash64("leaf", "shape").alias("template")))
+                   .select("w.leaf", "w.hash", "w.docs", "w.first",
+                           F.transform(_tokens(F.element_at("lines", F.col("w.line") + 1)), lambda t: F.xxhash64(t)).alias("tokens"))
+                   .distinct(), "line_tokens")  # rows may repeat a document
+    # The leading tokens all name the leaf's first line.
+    each = tokens.select("leaf", "hash", "docs", F.size("tokens").alias("size"), F.posexplode("tokens").alias("pos", "token")).where(
+        F.col("pos") >= LEADING_TOKENS).withColumn("place", F.xxhash64("leaf", "pos", "token"))
+    names = (each.groupBy("place").agg(F.sum("docs").alias("docs"), F.count("*").alias("n"), F.min("hash").alias("like"))
+             .where((F.col("n") > 1) & (F.col("docs") >= min_docs)).select("place", "like"))
+    named = (each.select("hash", "size", "place").join(saved(names, "line_names"), "place")
+             .groupBy("hash", "like").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+             .where(F.col("n") >= F.col("size") * MIN_NAMED).select("hash", "like"))
+    others = tokens.select(F.col("hash").alias("like"), F.col("tokens").alias("others"))
+    constants = F.size(F.filter(F.zip_with("tokens", "others", lambda a, b: a == b), lambda same: same))
+    alike = saved(named.union(tokens.select("hash", F.col("first").alias("like"))).distinct()
+                  .join(tokens, "hash").join(others, "like").where(constants >= F.size("tokens") * MIN_CONSTANT)
+                  .select("leaf", "hash", "docs", "like"), "similar_lines")
+    # Of several lines that it resembles, a line follows the one with the most documents.
+    followed = alike.groupBy("like").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
+    return (alike.join(followed, "like").groupBy("leaf", "hash").agg(F.max(F.struct("n", "like")).alias("most"))
+            .select("leaf", "hash", F.col("most.like").alias("template")))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:

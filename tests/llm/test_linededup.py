@@ -21,6 +21,14 @@ def test_exact_and_variable_templates(spark):
         assert got[i] == (f"{own[i]}\nShort one\n", 5, 2)
 
 
+def test_many_templates_in_one_leaf(spark):
+    """Made-up log lines: templates with their own words, and users that turn up in all of them."""
+    line = lambda t, i: f"2024-05-0{i + 1} 10:3{i} INFO part{'abcdefghijklmnopqrst'[t]} " + " ".join(
+        f"{w}{'abcdefghijklmnopqrst'[t]}" for w in ("took", "one", "more", "call", "sent", "out", "by")) + f" user{'vwxyz'[i]}"
+    given = [line(t, i) for i in range(4) for t in range(20)]
+    assert [n for _, (_, _, n) in sorted(texts(spark, given).items())] == [0] * 20 + [1] * 60
+
+
 def test_prose_with_a_common_start_stays(spark):
     given = [f"In the beginning there {a} {b} {c} {d}" for a, b, c, d in
              [("was", "light", "and", "joy"), ("were", "two", "old", "men"), ("came", "rain", "or", "snow"), ("stood", "one", "big", "oak")]]
