@@ -6,17 +6,16 @@ short word groups inside the windows changes.  Equal windows have equal smallest
 hashes, so every piece of path goes to the task of its hash (the way large
 genome graphs are compacted), and one shuffle brings all occurrences of a window
 together without a row per window.  There, edges that an earlier document has
-already are marked, neighbouring ones compact into spans, and the spans travel
-back by document and position.
+already are marked, and neighbouring ones compact into spans.
 
-Words are compared by 64-bit hashes of the group and 32-bit hashes of the window,
-that is 96 bits for every pair that could match.
+Hashes only find repeats.  Every span names the place it repeats; the words there
+are fetched and compared with the span's own before anything is removed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm.tables import table, words
+from cellwatch.llm.tables import saved, table, words
 
 WINDOW = 13
 #: Words in the groups whose hashes cut the paths; must be less than the window.
@@ -61,7 +60,7 @@ def path_pieces(ids: list[int], texts: list[bytes], window: int) -> pa.RecordBat
     own = [t.split() for t in texts]  # on bytes, white space is ASCII only
     sizes = np.array([len(w) for w in own])
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for ws in own for w in ws), np.uint64, sizes.sum())
-    edges, groups = _rolling(hashes, window).astype(np.uint32), _rolling(hashes, GROUP)
+    edges, groups = _rolling(hashes, window), _rolling(hashes, GROUP)
     smallest = groups[:len(edges)].copy()
     for i in range(1, window - GROUP + 1):
         np.minimum(smallest, groups[i:i + len(edges)], out=smallest)
@@ -70,7 +69,7 @@ def path_pieces(ids: list[int], texts: list[bytes], window: int) -> pa.RecordBat
     inside = np.flatnonzero(doc[:len(edges)] == doc[window - 1:])  # windows that don't reach into the next text
     edges, smallest, doc, at = edges[inside], smallest[inside], doc[inside], inside - first[doc[inside]]
     cut = np.flatnonzero(np.r_[len(edges) > 0, (smallest[1:] != smallest[:-1]) | (doc[1:] != doc[:-1])])
-    ends = np.r_[cut, len(edges)].astype(np.int32) * 4
+    ends = np.r_[cut, len(edges)].astype(np.int32) * 8
     marks = np.array([text_mark(t) for t in texts], np.int64)
     return pa.RecordBatch.from_arrays([
         pa.array(smallest[cut].view(np.int64)), pa.array(np.array(ids, np.int64)[doc[cut]]), pa.array(marks[doc[cut]] + at[cut]),
@@ -79,51 +78,90 @@ def path_pieces(ids: list[int], texts: list[bytes], window: int) -> pa.RecordBat
 
 
 def repeated_spans(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of windows that a smaller doc_id has too, from pieces in the order of key, doc_id and position.
+    """Spans of windows that a smaller doc_id has too, and where, from pieces in the order of key, doc_id and position.
 
     Only the latest key's windows are remembered from batch to batch.
     """
-    known_key, known, owner = 0, np.empty(0, np.uint32), np.empty(0, np.int64)
+    known_key, known, owner, origin = 0, np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     for b in pieces:
         if not b.num_rows:
             continue
         key, doc, at = (b.column(i).to_numpy() for i in range(3))
         flat = pa.concat_arrays([b.column(3)])  # without an offset
-        ends = np.frombuffer(flat.buffers()[1], np.int32)[:len(flat) + 1] // 4
-        edges = np.frombuffer(flat.buffers()[2], np.uint32)[ends[0]:ends[-1]]
+        ends = np.frombuffer(flat.buffers()[1], np.int32)[:len(flat) + 1] // 8
+        edges = np.frombuffer(flat.buffers()[2], np.uint64)[ends[0]:ends[-1]]
         size = np.diff(ends)
         piece = np.repeat(np.arange(len(size)), size)
         place = at[piece] + np.arange(len(edges)) - (ends[:-1] - ends[0])[piece]
-        number = np.cumsum(np.r_[key[0] != known_key, key[1:] != key[:-1]])
-        everything = np.r_[known.astype(np.uint64), number[piece].astype(np.uint64) << np.uint64(32) | edges]
-        docs = np.r_[owner, doc[piece]]
-        distinct, first, which = np.unique(everything, return_index=True, return_inverse=True)
-        owners = docs[first]  # rows come by doc_id, so the first one has the smallest
-        hit = np.flatnonzero(docs[len(known):] > owners[which[len(known):]])
-        last = distinct >> np.uint64(32) == number[-1]
-        known_key, known, owner = key[-1], distinct[last].astype(np.uint32), owners[last]
+        if key[0] != known_key:
+            known, owner, origin = known[:0], owner[:0], origin[:0]
+        docs, places = np.r_[owner, doc[piece]], np.r_[origin, place]
+        distinct, first, which = np.unique(np.r_[known, edges], return_index=True, return_inverse=True)
+        which = which[len(known):]
+        owners, origins = docs[first], places[first]  # rows come by doc_id, so the first one has the smallest
+        hit = np.flatnonzero(doc[piece] > owners[which])
+        last = np.zeros(len(distinct), bool)
+        last[which[key[piece] == key[-1]]] = True
+        if key[0] == key[-1] == known_key:
+            last[:] = True
+        known_key, known, owner, origin = key[-1], distinct[last], owners[last], origins[last]
         if len(hit):
-            d, p = doc[piece][hit], place[hit]
-            start = np.flatnonzero(np.r_[True, (d[1:] != d[:-1]) | (p[1:] != p[:-1] + 1)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(d[start]), pa.array(p[start]), pa.array(np.diff(np.r_[start, len(hit)]))], names=["doc_id", "at", "n"])
+            yield from joined_spans([pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (doc[piece][hit], place[hit], np.ones(len(hit), np.int64), owners[which[hit]], origins[which[hit]])],
+                names=["doc_id", "at", "n", "source", "source_at"])])
 
 
-def without_spans(text: str, starts: np.ndarray, sizes: np.ndarray, window: int) -> tuple[str, int]:
+def joined_spans(spans: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans in the order of doc_id and position, those that read on in both documents made one."""
+    for b in spans:
+        if not b.num_rows:
+            continue
+        doc, at, n, source, source_at = (c.to_numpy() for c in b.columns)
+        start = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + n[:-1]) | (source[1:] != source[:-1])
+                                     | (source_at[1:] != source_at[:-1] + n[:-1])])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (doc[start], at[start], np.add.reduceat(n, start), source[start], source_at[start])],
+            names=b.schema.names)
+
+
+def passages(text: str, starts: np.ndarray, sizes: np.ndarray, window: int) -> list[dict]:
+    """The words under spans of a text; none for spans of another text with its doc_id."""
+    raw = text.encode("utf-8")
+    mark, own = text_mark(raw), raw.split()
+    return [{"source_at": at, "n": n, "words": b" ".join(own[at - mark:at - mark + n + window - 1])}
+            for at, n in zip(starts.tolist(), sizes.tolist()) if at >> POSITION_BITS == mark >> POSITION_BITS]
+
+
+def equal_windows(own: list[bytes], other: list[bytes], window: int) -> np.ndarray:
+    """Which windows of two runs of words are equal word by word."""
+    if own == other:
+        return np.ones(max(len(own) - window + 1, 0), bool)
+    total = np.cumsum([0, *(a == b for a, b in zip(own, other))])
+    return total[window:] - total[:-window] == window
+
+
+def without_spans(text: str, starts: np.ndarray, sizes: np.ndarray, sources: np.ndarray, window: int) -> tuple[str, int]:
     """The text without the words that the windows of its spans cover, and their number.
 
-    A removed word takes the white space behind it along.
+    ``sources`` has the words that each span is said to repeat; windows that
+    differ from them stay.  A removed word takes the white space behind it along.
     """
     raw = text.encode("utf-8")
     mark = text_mark(raw)
-    own = starts >> POSITION_BITS == mark >> POSITION_BITS
-    if not own.any():
+    if not (starts >> POSITION_BITS == mark >> POSITION_BITS).any():
         return text, 0
-    begin = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", raw)]
+    begin, own = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", raw)], raw.split()
     change = np.zeros(len(begin) + 1, np.int64)
-    np.add.at(change, starts[own] - mark, 1)
-    np.add.at(change, starts[own] - mark + sizes[own] + window - 1, -1)
+    for at, n, given in zip(starts.tolist(), sizes.tolist(), sources):
+        if at >> POSITION_BITS == mark >> POSITION_BITS:
+            at -= mark
+            for source in given:
+                equal = at + np.flatnonzero(equal_windows(own[at:at + n + window - 1], source.split(), window))
+                change[equal] += 1
+                change[equal + window] -= 1
     gone = np.cumsum(change[:-1]) > 0
+    if not gone.any():
+        return text, 0
     edge = np.flatnonzero(np.diff(np.r_[False, gone, False]))
     begin.append(len(raw))
     cuts = [0, *(begin[i] for i in edge), len(raw)]
@@ -152,19 +190,30 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             if ids:
                 yield path_pieces(ids, texts, window)
 
-    def cut(rows: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(t, 0) if s is None or t is None else without_spans(t, s, n, window)
-                             for t, s, n in zip(rows, starts, sizes)], columns=["text", "n_removed"])
-
-    spans = (docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-             .mapInArrow(pieces, "key long, doc_id long, at long, edges binary")
-             .repartition("key").sortWithinPartitions("key", "doc_id", "at")
-             .mapInArrow(repeated_spans, "doc_id long, at long, n long")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
-             .select(F.col("doc_id").alias("key"), "spans.at", "spans.n"))
+    def cut(rows: pd.Series, starts: pd.Series, sizes: pd.Series, sources: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(t, 0) if s is None or t is None else without_spans(t, s, n, w, window)
+                             for t, s, n, w in zip(rows, starts, sizes, sources)], columns=["text", "n_removed"])
+
+    @F.pandas_udf("array<struct<source_at: long, n: long, words: binary>>")
+    def fetched(rows: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([passages(t, s, n, window) for t, s, n in zip(rows, starts, sizes)])
+
+    named = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    columns = "doc_id long, at long, n long, source long, source_at long"
+    found = saved(named.mapInArrow(pieces, "key long, doc_id long, at long, edges binary")
+                  .repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(repeated_spans, columns)
+                  .repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(joined_spans, columns), "repeated_spans")
+    place = ["source", "source_at", "n"]
+    asked = found.select(*place).distinct().groupBy("source").agg(F.collect_list(F.struct("source_at", "n")).alias("asked"))
+    # Written first: Spark splits the spans of a passage that many documents share only if it joins them with a plain table.
+    sources = saved(named.join(asked, F.col("doc_id") == F.col("source"))
+               .select("source", F.explode(fetched("text", "asked.source_at", "asked.n")).alias("p")).select("source", "p.*")
+               .groupBy(*place).agg(F.collect_set("words").alias("words")), "repeated_words")  # rows may repeat a document
+    spans = (found.join(sources, place).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "words")).alias("spans"))
+             .select(F.col("doc_id").alias("key"), "spans.at", "spans.n", "spans.words"))
     shortened = F.pandas_udf(cut, "text string, n_removed long")
     joined = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("key")).join(spans, "key", "left")
-    return (joined.select("row", shortened(F.col("row.text"), "at", "n").alias("new"))
+    return (joined.select("row", shortened(F.col("row.text"), "at", "n", "words").alias("new"))
             .select(F.struct(*[F.col("new.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns]).alias("row"),
                     F.col("new.n_removed").alias("n_removed")))
 

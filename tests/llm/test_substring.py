@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -47,13 +48,27 @@ def test_removed_words(spark, seed):
             assert got[d].row.text == texts[d]
 
 
+def test_different_words_stay_though_their_hashes_meet(spark):
+    start = " ".join(f"w{i}" for i in range(12))
+    given = [f"{start} x143718", f"{start} x159505"]  # equal in the last 32 bits of their windows' hashes
+    got = substring.drop_repeated_passages(docs_df(spark, given)).collect()
+    assert sorted((r.row.text, r.n_removed) for r in got) == [(t, 0) for t in given]
+
+
+def test_words_decide_over_spans():
+    own, other = [f"w{i}" for i in range(20)], [f"w{i}" for i in range(15)] + ["x"] * 5
+    text = " ".join(own)
+    at = np.array([substring.text_mark(text.encode())])
+    assert substring.without_spans(text, at, np.array([8]), [[" ".join(other).encode()]], 13) == (" ".join(own[15:]), 15)
+
+
 def test_batch_borders_do_not_matter():
     texts = [t.encode() for t in made_up(3) if t]
     ids = list(range(len(texts)))
     whole = substring.path_pieces(ids, texts, 13)
     order = pa.table(whole).sort_by([("key", "ascending"), ("doc_id", "ascending"), ("at", "ascending")]).combine_chunks()
     places = lambda batches: sorted((d, p + i) for b in substring.repeated_spans(batches)
-                                    for d, p, n in zip(*(c.to_pylist() for c in b.columns)) for i in range(n))
+                                    for d, p, n, *_ in zip(*(c.to_pylist() for c in b.columns)) for i in range(n))
     assert places(order.to_batches()) == places(order.to_batches(max_chunksize=3)) != []
 
 
