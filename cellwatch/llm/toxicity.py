@@ -14,7 +14,7 @@ what remains of that evidence at the edge of its error counts.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from math import exp, log
@@ -45,14 +45,15 @@ NEAR = 1.0
 #: A word counts if at least so many of the toxic texts have it; so the list can't outgrow memory.
 RAREST = 0.001
 #: Labelled documents that words are weighed on; enough to know every word that one in a thousand toxic texts has.
-LABELLED = 200_000
+LABELLED = 50_000
 #: Score from which a text is called toxic.
 THRESHOLD = 0.7
-#: Words whose evidence a task remembers.
-REMEMBERED = 500_000
+#: Restored words that a task remembers, and characters whose triples it counts at a time.
+REMEMBERED, CHUNK = 200_000, 1 << 18
 
 #: Four or more single characters in a row.
 SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
+MARKS = ".,;:?\"'()[]"
 CLEAR = re.compile(r"[^\W\d_]+")
 THRICE = re.compile(r"(.)\1\1")
 
@@ -81,6 +82,7 @@ class LetterModel(dict):
     def __init__(self, counts: np.ndarray):
         super().__init__()
         self.counts = counts
+        self.restored: dict[str, list[str]] = {}
 
     def __missing__(self, three: str) -> float:
         triple, pair = _buckets(*(np.array([ord(c)], np.uint32) for c in three))
@@ -116,14 +118,16 @@ class LetterModel(dict):
         return max((reached + (self[last + " "] if last[1] != " " else 0.0), text) for last, (reached, text) in ways.items())[1]
 
 
-def clear_words(token: str, letters: LetterModel) -> list[str]:
+def clear_words(token: str, letters: LetterModel) -> Sequence[str]:
     """The words behind a run of characters without blanks, or behind a row of single characters."""
-    token = token.lower().strip(".,;:?\"'()[]")
+    token = token.lower().strip(MARKS)
     if token.isalpha() and not THRICE.search(token):
-        return [token]
-    if not CLEAR.search(token):
-        return []
-    return CLEAR.findall(letters.restore(token))
+        return (token,)
+    if token not in letters.restored:
+        if len(letters.restored) >= REMEMBERED:
+            letters.restored.clear()
+        letters.restored[token] = CLEAR.findall(letters.restore(token)) if CLEAR.search(token) else []
+    return letters.restored[token]
 
 
 def stems(word: str) -> list[str]:
@@ -131,6 +135,11 @@ def stems(word: str) -> list[str]:
     return [word, *[f"{word[:n]}*" for n in STEMS if n <= len(word)]]
 
 
+def restored_words(text: str | None, letters: LetterModel) -> set[str]:
+    """All words of a text, disguised ones in their clear form."""
+    return {w for t in {*(text or "").split(), *SPACED.findall(text or "")} for w in clear_words(t, letters)}
+
+
 @dataclass
 class ToxicityModel:
     """Letters of the corpus, evidence of words and beginnings for a toxic text, and the log-odds before any is seen."""
@@ -140,28 +149,19 @@ class ToxicityModel:
     prior: float = 0.0
 
     @cached_property
-    def _known(self) -> dict[str, list[tuple[str, float]]]:
-        return {}
-
-    def tokens(self, text: str | None) -> set[str]:
-        return {*(text or "").split(), *SPACED.findall(text or "")}
+    def _starts(self) -> set[str]:
+        """What a word that counts can start with; tells most others apart at once."""
+        return {s.rstrip("*")[:STEMS.start] for s in self.evidence}
 
-    def words(self, text: str | None) -> set[str]:
-        """All restored words of a text."""
-        return {w for t in self.tokens(text) for w in clear_words(t, self.letters)}
+    def telling(self, text: str | None) -> dict[str, list[str]]:
+        """The words of a text that count, each with those of its stems that do."""
+        words = [w for w in restored_words(text, self.letters) if w[:STEMS.start] in self._starts]
+        return {w: found for w in words if (found := [s for s in stems(w) if s in self.evidence])}
 
     def score(self, text: str | None) -> float:
         """Chance that a text is toxic."""
-        found: dict[str, float] = {}
-        for token in self.tokens(text):
-            telling = self._known.get(token)
-            if telling is None:
-                if len(self._known) >= REMEMBERED:
-                    self._known.clear()
-                telling = self._known[token] = [(w, e) for w in clear_words(token, self.letters)
-                                                if (e := max(self.evidence.get(s, 0.0) for s in stems(w)))]
-            found.update(telling)
-        return 1 / (1 + exp(-min(self.prior + sum(found.values()), 500.0)))
+        found = sum(max(self.evidence[s] for s in known) for known in self.telling(text).values())
+        return 1 / (1 + exp(-min(self.prior + found, 500.0)))
 
 
 def learn_letters(texts: DataFrame) -> LetterModel:
@@ -169,7 +169,14 @@ def learn_letters(texts: DataFrame) -> LetterModel:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(2 * BUCKETS, np.int64)
         for b in batches:
-            total += letter_counts(b["text"].tolist())
+            waiting, size = [], 0
+            for text in b["text"]:
+                waiting.append(text)
+                size += len(text)
+                if size > CHUNK:
+                    total += letter_counts(waiting)
+                    waiting, size = [], 0
+            total += letter_counts(waiting)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": seen, "n": total[seen]})
 
@@ -189,16 +196,13 @@ def learn_toxicity(labelled: DataFrame, letters: LetterModel) -> ToxicityModel:
     labelled = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     ratio = log((totals.get(0, 0) + 1) / (totals.get(1, 0) + 1))
-    restorer = ToxicityModel(letters)
 
-    def weigh(before: dict[str, float] | None) -> dict[str, float]:
+    def weigh(before: ToxicityModel | None) -> ToxicityModel:
         def telling(text: str | None) -> set[str]:
-            found = {s for w in restorer.words(text) for s in stems(w)}
             if before is None:
-                return found
-            found = {s for s in found if s in before}
-            best = max((before[s] for s in found), default=0.0)
-            return {s for s in found if before[s] >= best - NEAR}
+                return {s for w in restored_words(text, letters) for s in stems(w)}
+            found = {s: before.evidence[s] for known in before.telling(text).values() for s in known}
+            return {s for s, e in found.items() if e >= max(found.values()) - NEAR}
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
@@ -216,9 +220,9 @@ def learn_toxicity(labelled: DataFrame, letters: LetterModel) -> ToxicityModel:
                   .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
         rows = (counts.where((F.col("toxic") >= RAREST * totals.get(1, 0)) & (surprise >= SURE))
                 .select("stem", evidence.alias("evidence")).where(F.col("evidence") > max(ratio, 0.0)))
-        return {r.stem: r.evidence for r in rows.collect()}
+        return ToxicityModel(letters, {r.stem: r.evidence for r in rows.collect()}, -ratio)
 
-    return ToxicityModel(letters, weigh(weigh(None)), -ratio)
+    return weigh(weigh(None))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
