@@ -8,10 +8,16 @@ exact hours are picked inside the row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellwatch.functions.identifiers import strip_space
 from cellwatch.functions.values import nan_to_null
+from cellwatch.operators.kpi import measure_names
+from cellwatch.operators.skew import salted_join
+from cellwatch.session import work_path
 
 
 def _day():
@@ -74,3 +80,41 @@ def ticket_kpi_before_after(enriched: DataFrame, kpi: DataFrame, measure: str =
                         F.try_divide("_a", "after_samples").alias("after_mean"))
     return means.select("ticket_id", "reported", "cell", "before_samples", "before_mean", "after_samples",
                         "after_mean", (F.col("after_mean") - F.col("before_mean")).alias("change"))
+
+
+def named_measure(degraded_kpi: Column) -> Column:
+    """The measure that a degraded KPI names: all before its first bracket, in lower case, without white space at its ends."""
+    return F.lower(strip_space(F.split(degraded_kpi, r"\(")[0]))
+
+
+def ticket_kpi_evidence(kpi_tickets: DataFrame, *kpis: DataFrame) -> DataFrame:
+    """How far the KPI that a ticket names was from its cell's usual level in the 24 hours up to the report.
+
+    ``kpi_tickets`` are enriched KPI tickets; each of ``kpis`` is an hourly table with measures of its own.  Tickets whose KPI is no measure or
+    whose cell has no rows in that measure's table are left out.  Of repeated cell-hours the last exported row counts.  ``z`` is null
+    where all of the cell's values are equal.  Every KPI table is scanned once; hours, days and levels come from what that scan wrote.
+    """
+    spark = kpi_tickets.sparkSession
+    keys = ["ticket_id", "reported", "cell", "degraded_kpi"]
+    tickets = kpi_tickets.select(keys).dropna().distinct().withColumn("name", named_measure(F.col("degraded_kpi")))
+    parts = []
+    for kpi in kpis:
+        names = measure_names(kpi)
+        values = F.struct(*[nan_to_null(F.col(f"`{m}`").cast("double")).alias(m) for m in names])
+        out = work_path(spark, "cell_hours")
+        kpi.where("cell is not null").groupBy("cell", "ts").agg(F.max_by(values, "src_row").alias("v")).write.parquet(out)
+        hours = spark.read.parquet(out)
+        timed = [F.when(F.col("ts").isNotNull(), F.col(f"v.`{m}`")) for m in names]
+        levels = hours.groupBy("cell").agg(*[f(v).alias(f"{f.__name__}{i}") for i, v in enumerate(timed) for f in (F.avg, F.stddev_pop, F.min, F.max)])
+        levels = levels.select("cell", F.inline(F.array(*[F.struct(
+            F.lit(m.lower()).alias("name"), F.lit(m).alias("measure"), F.col(f"avg{i}").alias("usual_mean"),
+            F.when(F.col(f"min{i}") == F.col(f"max{i}"), 0.0).otherwise(F.col(f"stddev_pop{i}")).alias("usual_sd")) for i, m in enumerate(names)])))
+        asked = salted_join(tickets, levels, ["cell", "name"], ["ticket_id", "reported"])
+        days = (hours.where("ts is not null").groupBy("cell", F.to_date("ts").alias("day")).agg(F.collect_list(F.struct("ts", "v")).alias("hours")))
+        recent = F.filter("hours", lambda h: (h["ts"] > F.col("reported") - _day()) & (h["ts"] <= F.col("reported")))
+        value = F.transform(recent, lambda h: reduce(lambda rest, m: F.when(F.col("measure") == m, h["v"][m]).otherwise(rest), names, F.lit(None).cast("double")))
+        own = _with_hours(asked, days, [-1, 0]).select(*keys, "measure", "usual_mean", "usual_sd", F.filter(value, lambda v: v.isNotNull()).alias("own"))
+        total = F.sum(F.aggregate("own", F.lit(0.0), lambda s, v: s + v))
+        parts.append(own.groupBy(*keys, "measure", "usual_mean", "usual_sd").agg(F.try_divide(total, F.sum(F.array_size("own"))).alias("ticket_mean")))
+    return reduce(DataFrame.unionByName, parts).select(
+        *keys, "measure", "ticket_mean", "usual_mean", "usual_sd", F.when(F.col("usual_sd") > 0, (F.col("ticket_mean") - F.col("usual_mean")) / F.col("usual_sd")).alias("z"))

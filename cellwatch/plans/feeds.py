@@ -12,6 +12,7 @@ from cellwatch.constants import ENRICHED_COLUMNS, EXPORT_TIME_PATTERN, TICKET_CO
 from cellwatch.operators import approx as A
 from cellwatch.operators import context as C
 from cellwatch.operators import versions as V
+from cellwatch.operators.enrich import kpi_tickets
 from cellwatch.plans import inputs
 from cellwatch.plans.inputs import DECODED_TICKETS_SQL, with_enriched
 from cellwatch.session import work_path
@@ -269,6 +270,31 @@ SELECT *, after_mean - before_mean AS change FROM s""")
 
 # ------------------------------------------------------------ sketches
 
+def ticket_kpi_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every KPI ticket with the KPI that it names over the last 24 hours against the cell's usual level."""
+    tickets = kpi_tickets(inputs.enriched(spark, folder))
+    return C.ticket_kpi_evidence(tickets, inputs.kpi(spark, folder), inputs.kpi_3g4g(spark, folder))
+
+
+TICKET_KPI_EVIDENCE_SQL = with_enriched("""
+, t AS (SELECT DISTINCT ticket_id, reported, cell, degraded_kpi, lower(regexp_replace(split_part(degraded_kpi, '(', 1), '^\\s+|\\s+$', '', 'g')) AS name
+        FROM enriched WHERE issue_type = 'KPI_TT' AND ticket_id IS NOT NULL AND reported IS NOT NULL AND degraded_kpi IS NOT NULL),
+wide2 AS (SELECT * FROM cell_kpi_hourly QUALIFY row_number() OVER (PARTITION BY cell, ts ORDER BY src_row DESC) = 1),
+wide3 AS (SELECT * FROM cell_kpi_hourly_3g4g QUALIFY row_number() OVER (PARTITION BY cell, ts ORDER BY src_row DESC) = 1),
+two AS (SELECT * EXCLUDE (src_row, bsc, region, province, lac, cid) FROM wide2),
+three AS (SELECT * EXCLUDE (src_row) FROM wide3),
+long AS (FROM two UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (cell, ts))))
+         UNION ALL FROM three UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (cell, ts))))),
+v AS (SELECT cell, ts, measure, CASE WHEN ts IS NOT NULL AND NOT isnan(value) THEN value END AS value FROM long),
+s AS (SELECT cell, measure, avg(value) AS usual_mean, stddev_pop(value) AS usual_sd FROM v GROUP BY 1, 2),
+m AS (SELECT t.ticket_id, t.reported, t.cell, t.degraded_kpi, s.measure, avg(v.value) AS ticket_mean, any_value(usual_mean) AS usual_mean, any_value(usual_sd) AS usual_sd
+      FROM t JOIN s ON t.cell = s.cell AND t.name = lower(s.measure)
+      LEFT JOIN v ON v.cell = t.cell AND v.measure = s.measure AND v.ts > t.reported - INTERVAL 24 HOUR AND v.ts <= t.reported
+      GROUP BY 1, 2, 3, 4, 5)
+SELECT ticket_id, reported, cell, degraded_kpi, measure, ticket_mean, usual_mean, usual_sd,
+       CASE WHEN usual_sd > 0 THEN (ticket_mean - usual_mean) / usual_sd END AS z FROM m""")
+
+
 def approx_distinct_cells_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct cells with KPI tickets per report day and province."""
     return A.approx_distinct_cells_per_day(inputs.enriched(spark, folder))

@@ -24,6 +24,27 @@ def kpi(spark: SparkSession, folder: str) -> DataFrame:
     return tables.cell_kpi_hourly(spark, folder)
 
 
+def kpi_3g4g(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide hourly KPI table of 3G and 4G cells."""
+    return tables.read_table(spark, folder, tables.CELL_KPI_HOURLY_3G4G)
+
+
+def cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The cell inventory with technologies and frequency bands."""
+    return tables.read_table(spark, folder, tables.CELL_INVENTORY)
+
+
+def all_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector inventories of the network and of its dense cities together."""
+    return sectors(spark, folder).unionByName(tables.read_table(spark, folder, tables.CITY_SECTORS))
+
+
+def all_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched tickets of the network and of its dense cities together, with the azimuth flag."""
+    feed = tickets(spark, folder).unionByName(tables.read_table(spark, folder, tables.CITY_TICKETS))
+    return enrich_tickets(feed, all_sectors(spark, folder), keep_fill_flag=True)
+
+
 def exports(spark: SparkSession, folder: str) -> DataFrame:
     """The raw CSV export records."""
     return tables.ticket_exports(spark, folder)

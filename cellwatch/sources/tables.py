@@ -18,10 +18,18 @@ SECTOR_INVENTORY = "sector_inventory"
 CELL_KPI_HOURLY = "cell_kpi_hourly"
 CELL_KPI_HOURLY_3G4G = "cell_kpi_hourly_3g4g"
 TICKET_EXPORTS = "ticket_exports"
+CITY_TICKETS = "city_tickets"
+CITY_SECTORS = "city_sectors"
+CELL_INVENTORY = "cell_inventory"
 
+SECTOR_COLUMNS = ("src_row", "site", "sector", "latitude", "longitude", "azimuth", "ta", "coverage")
 REQUIRED_COLUMNS = {
     TROUBLE_TICKETS: TICKET_COLUMNS,
-    SECTOR_INVENTORY: ("src_row", "site", "sector", "latitude", "longitude", "azimuth", "ta", "coverage"),
+    CITY_TICKETS: TICKET_COLUMNS,
+    SECTOR_INVENTORY: SECTOR_COLUMNS,
+    CITY_SECTORS: SECTOR_COLUMNS,
+    CELL_INVENTORY: ("cell", "sector", "technology", "band_mhz"),
+    CELL_KPI_HOURLY_3G4G: ("src_row", "ts", "cell"),
     CELL_KPI_HOURLY: KPI_ID_COLUMNS,
     TICKET_EXPORTS: ("file_name", "line_no", "line"),
 }

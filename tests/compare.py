@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trouble_tickets", "sector_inventory", "cell_kpi_hourly", "cell_kpi_hourly_3g4g", "ticket_exports")
+TABLES = ("trouble_tickets", "sector_inventory", "cell_kpi_hourly", "cell_kpi_hourly_3g4g", "ticket_exports",
+          "city_tickets", "city_sectors", "cell_inventory")
 
 
 def data_dir(scale: str) -> str:
@@ -74,13 +75,17 @@ def _close(a, b, tol: float) -> bool:
 
 
 def _match_with_tolerance(got_rows, want_rows, digits: int, tol: float = 1e-9) -> bool:
-    """Pair rows that differ only by float rounding at the last compared digit."""
-    coarse = digits - 2
+    """Pair the rows that rounding tells apart, if they differ by no more than float noise."""
+    got, want = multiset(got_rows, digits), multiset(want_rows, digits)
+
+    def leftovers(rows, extra):
+        return [r for r in rows if extra[tuple(_norm(v, digits) for v in r)] > 0]
+
     buckets = {}
-    for r in want_rows:
-        buckets.setdefault(tuple(_norm(v, coarse) for v in r), []).append(r)
-    for r in got_rows:
-        cands = buckets.get(tuple(_norm(v, coarse) for v in r), [])
+    for r in leftovers(want_rows, want - got):
+        buckets.setdefault(tuple(v for v in _flat(r) if not isinstance(v, float)), []).append(r)
+    for r in leftovers(got_rows, got - want):
+        cands = buckets.get(tuple(v for v in _flat(r) if not isinstance(v, float)), [])
         for i, c in enumerate(cands):
             if _close(r, c, tol):
                 cands.pop(i)
