@@ -67,13 +67,21 @@ def fill_root_cause(model, rows: DataFrame, keep: list[str]) -> DataFrame:
                        F.col("root_cause").isNull().alias("was_missing"))
 
 
+#: Days by which a series may outlast most others; what lies further ahead is a wrong date.
+DAYS_AHEAD = 7
+
+
 def _seasonal_profile(rows: DataFrame, key: str, season: Column, half_life: float) -> DataFrame:
     """(key, last_day, season -> mean and samples, level) from (key, day, value), in one pass over all of it.
 
     A value's weight doubles with every ``half_life`` days that it is younger, so old
-    history counts little but is never cut off.
+    history counts little but is never cut off.  Days are counted back from the last one that half of the series reach,
+    and rows over ``DAYS_AHEAD`` days later are left out, so a stray date harms no forecast.
     """
-    weight = F.pow(F.lit(2.0), F.datediff("day", F.lit("2020-01-01").cast("date")) / F.lit(half_life))
+    ends = rows.groupBy(key).agg(F.max("day").alias("day"))
+    newest = F.lit(ends.agg(F.expr("percentile_disc(0.5) within group (order by datediff(day, date'1970-01-01'))")).first()[0])
+    age = newest - F.datediff("day", F.lit("1970-01-01").cast("date"))
+    rows, weight = rows.where(age >= -DAYS_AHEAD), F.pow(F.lit(2.0), -age / F.lit(half_life))
     known = F.col("value").isNotNull()
     sums = rows.groupBy(key, season.alias("season")).agg(
         F.max("day").alias("last_day"), F.count("value").alias("samples"),

@@ -104,8 +104,8 @@ SELECT degraded_kpi, root_cause, tickets,
 # ------------------------------------------------------------ CSV exports
 
 def ingest_exports(records: DataFrame, output_path: str, quarantine_path: str,
-                   time_pattern: str = EXPORT_TIME_PATTERN) -> tuple[str, str]:
-    """Parse export records; write typed good rows and quarantined bad records.
+                   time_pattern: str = EXPORT_TIME_PATTERN, number: str = "line_no") -> tuple[str, str]:
+    """Parse export records; write typed good rows and quarantined bad records, which say where they are in the column ``number``.
 
     The parsed records are written once to the work folder, and both tables are
     split from there, so every record is parsed only once.
@@ -113,7 +113,7 @@ def ingest_exports(records: DataFrame, output_path: str, quarantine_path: str,
     spark, parsed = records.sparkSession, work_path(records.sparkSession, "parsed_exports")
     X.parse_export_records(records, time_pattern).write.parquet(parsed)
     sinks.write_table(X.good_records(spark.read.parquet(parsed)), output_path)
-    sinks.write_table(X.bad_records(spark.read.parquet(parsed)), quarantine_path)
+    sinks.write_table(X.bad_records(spark.read.parquet(parsed)).withColumnRenamed("line_no", number), quarantine_path)
     return output_path, quarantine_path
 
 
@@ -121,7 +121,7 @@ def ingest_ticket_csv_files(spark: SparkSession, path: str, time_pattern: str =
     """Typed ticket rows of the CSV files under ``path``, bad records written to quarantine."""
     base = work_path(spark, "ticket_csv_files")
     good, _ = ingest_exports(X.csv_file_records(spark, path), os.path.join(base, "tickets"),
-                             os.path.join(base, "quarantine"), time_pattern)
+                             os.path.join(base, "quarantine"), time_pattern, "start_line")
     return spark.read.parquet(good).select(*X.EXPORT_COLUMNS, "file_name", F.col("line_no").alias("start_line"))
 
 

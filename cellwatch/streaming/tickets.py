@@ -14,6 +14,9 @@ from cellwatch.streaming.sources import run_to_end
 from cellwatch.streaming.upserts import UpsertTable, last_complete
 
 
+TICKET_SCHEMA = ", ".join([*[f"{f.name} {f.dataType.simpleString()}" for f in X.EXPORT_SCHEMA.fields], "extracted timestamp_ntz"])
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
@@ -81,7 +84,7 @@ def current_state_stream(tickets: DataFrame, root: str, checkpoint: str):
 
 def read_current_state(spark: SparkSession, root: str) -> DataFrame:
     """One row per ticket, as of the last finished batch."""
-    return current_state(spark, root).read().select(*TICKET_COLUMNS)
+    return current_state(spark, root).read(TICKET_SCHEMA).select(*TICKET_COLUMNS)
 
 
 def merged_tickets(spark: SparkSession, root: str) -> UpsertTable:
@@ -121,7 +124,7 @@ def export_upsert_stream(records: DataFrame, target: DataFrame, root: str, check
 
 def read_upserted(spark: SparkSession, root: str) -> DataFrame:
     """The merged ticket table, as of the last finished batch."""
-    return merged_tickets(spark, os.path.join(root, "tickets")).read().select(*TICKET_COLUMNS, "origin")
+    return merged_tickets(spark, os.path.join(root, "tickets")).read(f"{TICKET_SCHEMA}, origin string").select(*TICKET_COLUMNS, "origin")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

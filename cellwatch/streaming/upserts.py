@@ -62,6 +62,7 @@ class UpsertTable:
         (self.spark.createDataFrame(sorted(versions.items()), "bucket int, version long").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/manifests/batch={batch}"))
 
-    def read(self) -> DataFrame | None:
-        """The table as last published; None before the first batch that had rows."""
-        return self._rows(self._versions(self._published()))
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        """The table as last published; before the first batch that had rows an empty one of ``schema``, or None without it."""
+        rows = self._rows(self._versions(self._published()))
+        return self.spark.createDataFrame([], schema) if rows is None and schema else rows

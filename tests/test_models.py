@@ -1,5 +1,6 @@
 """Held-out accuracy of the classifier and the forecasts."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -85,3 +86,16 @@ def test_traffic_forecast_beats_persistence_on_held_out_day(spark, sf001):
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
         F.avg(F.abs(F.col("persist") - F.col("actual"))).alias("persist_mae")).first()
     assert scored.mae <= scored.persist_mae
+
+
+def test_a_stray_date_changes_no_other_forecast(spark):
+    # Made-up series: two cells over four weeks, and one row of the second dated 2099.
+    days = [(c, dt.date(2024, 3, 1) + dt.timedelta(days=i), float(i % 7 + k)) for k, c in enumerate("ab") for i in range(28)]
+    schema = "cell string, day date, value double"
+
+    def forecast(rows):
+        return {(r.cell, r.day): r.forecast for r in M.daily_forecast(spark.createDataFrame(rows, schema), "cell", 7).collect()}
+
+    plain = forecast(days)
+    assert len(plain) == 14 and forecast(days + [("b", dt.date(2099, 1, 1), 50.0)]) == plain
+    assert forecast([]) == {}

@@ -132,3 +132,8 @@ def test_a_half_written_batch_is_replayed(spark, tmp_path):
     # Reads cover one version per bucket, whatever the number of batches.
     assert len(_rows(table.read())) == len({r[0] for r in after}) + 2
     assert len(table.read().inputFiles()) <= 5
+
+
+def test_tables_are_empty_before_the_first_rows(spark, tmp_path):
+    assert ST.read_current_state(spark, str(tmp_path)).columns == list(TICKET_COLUMNS)
+    assert ST.read_upserted(spark, str(tmp_path)).count() == 0
