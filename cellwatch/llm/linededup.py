@@ -4,7 +4,9 @@ Lines are parsed by a tree of fixed depth, as in log parsing: first by number of
 tokens, then by their leading tokens; tokens with digits count as variable from
 the start.  Within a leaf, lines gather around lines they resemble: every token
 names the first line that has it at the same position, and a line named often
-enough is compared token by token.  The tokens both have are constant, the others
+enough is compared token by token.  So are the lines named by whole groups of
+tokens, as halves, thirds and quarters of the line; they tell templates apart that
+share their words.  The tokens both have are constant, the others
 variable, so a template is found however many others share its leaf.  Lines that
 resemble no other (prose that happens to start alike) are their own template, and
 so are lines of one to three tokens, digits and all.
@@ -30,6 +32,8 @@ LEADING_TOKENS = 3
 SHORT_LINES = 2
 #: A line is compared with those that this share of its tokens names, so with no more than eight and the leaf's first.
 MIN_NAMED = 1 / 8
+#: Into so many groups a line's tokens are cut, once in a row and once in turn; up to three variable tokens leave one whole.
+GROUPS = (2, 3, 4)
 #: Share of a template's tokens that must be constant.
 MIN_CONSTANT = 0.7
 VARIABLE = "<*>"
@@ -54,6 +58,18 @@ def _parsed_lines(docs: DataFrame) -> DataFrame:
         F.xxhash64("tokens").alias("hash"))
 
 
+def _token_groups(tokens: str) -> Column:
+    """A key for every group of a line's tokens behind the leading ones."""
+    rest = F.slice(tokens, LEADING_TOKENS + 1, F.size(tokens))
+    size = F.size(tokens) - LEADING_TOKENS
+
+    def key(n: int, k: int, in_a_row: bool) -> Column:
+        return F.xxhash64(F.lit(n), F.lit(k), F.lit(in_a_row), F.filter(
+            rest, lambda t, i: (F.floor(i * n / size) if in_a_row else F.pmod(i, F.lit(n))) == k))
+
+    return F.array(*[key(n, k, in_a_row) for n in GROUPS for k in range(n) for in_a_row in (True, False)])
+
+
 def _general_templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> DataFrame:
     """(leaf, hash, template) for lines that a template with variable tokens describes."""
     variants = saved(lines.where("leaf is not null").groupBy("leaf", "hash", "doc").agg(F.min("line").alias("line"))
@@ -71,20 +87,27 @@ def _general_templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> Data
     # The leading tokens all name the leaf's first line.
     each = tokens.select("leaf", "hash", "docs", F.size("tokens").alias("size"), F.posexplode("tokens").alias("pos", "token")).where(
         F.col("pos") >= LEADING_TOKENS).withColumn("place", F.xxhash64("leaf", "pos", "token"))
-    names = (each.groupBy("place").agg(F.sum("docs").alias("docs"), F.count("*").alias("n"), F.min("hash").alias("like"))
+    groups = (tokens.where(F.size("tokens") > LEADING_TOKENS + 1).select("leaf", "hash", "docs", F.lit(0).alias("size"), F.explode(_token_groups("tokens")).alias("group"))
+              .withColumn("place", F.xxhash64("leaf", "group")))
+    places = saved(each.select("hash", "docs", "size", "place").unionByName(groups.select("hash", "docs", "size", "place")), "line_places")
+    names = (places.groupBy("place").agg(F.sum("docs").alias("docs"), F.count("*").alias("n"), F.min("hash").alias("like"))
              .where((F.col("n") > 1) & (F.col("docs") >= min_docs)).select("place", "like"))
-    named = (each.select("hash", "size", "place").join(saved(names, "line_names"), "place")
-             .groupBy("hash", "like").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    # One group is enough to be named, of single tokens it takes some; groups have size 0.
+    named = (places.join(saved(names, "line_names"), "place")
+             .groupBy("hash", "like").agg(F.count("*").alias("n"), F.min("size").alias("size"))
              .where(F.col("n") >= F.col("size") * MIN_NAMED).select("hash", "like"))
     others = tokens.select(F.col("hash").alias("like"), F.col("tokens").alias("others"))
     constants = F.size(F.filter(F.zip_with("tokens", "others", lambda a, b: a == b), lambda same: same))
     alike = saved(named.union(tokens.select("hash", F.col("first").alias("like"))).distinct()
                   .join(tokens, "hash").join(others, "like").where(constants >= F.size("tokens") * MIN_CONSTANT)
                   .select("leaf", "hash", "docs", "like"), "similar_lines")
-    # Of several lines that it resembles, a line follows the one with the most documents.
+    # Of several lines that it resembles, a line follows the one with the most documents, and that one's choice if it is better still:
+    # lines of a template that see different neighbours meet again.
     followed = alike.groupBy("like").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
-    return (alike.join(followed, "like").groupBy("leaf", "hash").agg(F.max(F.struct("n", "like")).alias("most"))
-            .select("leaf", "hash", F.col("most.like").alias("template")))
+    chosen = saved(alike.join(followed, "like").groupBy("leaf", "hash").agg(F.max(F.struct("n", "like")).alias("most")), "chosen_lines")
+    further = chosen.select("leaf", F.col("hash").alias("like"), F.col("most").alias("further"))
+    return (chosen.withColumn("like", F.col("most.like")).join(further, ["leaf", "like"], "left")
+            .select("leaf", "hash", F.greatest("most", "further").getField("like").alias("template")))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:

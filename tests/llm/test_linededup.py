@@ -1,5 +1,10 @@
 """Recurring templates in small documents whose right answer is plain to see."""
 
+import random
+from collections import Counter
+
+import pytest
+
 from cellwatch.llm import linededup
 from tests.llm.frames import docs_df, odd_docs
 
@@ -29,6 +34,17 @@ def test_many_templates_in_one_leaf(spark):
     assert [n for _, (_, _, n) in sorted(texts(spark, given).items())] == [0] * 20 + [1] * 60
 
 
+@pytest.mark.parametrize("choices", [20, 5, 3])
+def test_templates_that_share_their_words(spark, choices):
+    """Made-up log lines: 40 templates whose words come from a few per position, ten documents each."""
+    rnd, letters = random.Random(choices), "abcdefghijklmnopqrstuvwxyz"
+    templates = {tuple(rnd.randrange(choices) for _ in range(9)) for _ in range(40)}
+    given = [f"10:3{i} INFO job " + " ".join(f"w{letters[k]}{letters[x]}" for k, x in enumerate(t)) + f" user{letters[i]}" for i in range(10) for t in sorted(templates)]
+    got = texts(spark, given)
+    stays = Counter(i % len(templates) for i in range(len(given)) if got[i][2] == 0)
+    assert max(stays.values()) == 1  # a template is left in one document at most
+
+
 def test_prose_with_a_common_start_stays(spark):
     given = [f"In the beginning there {a} {b} {c} {d}" for a, b, c, d in
              [("was", "light", "and", "joy"), ("were", "two", "old", "men"), ("came", "rain", "or", "snow"), ("stood", "one", "big", "oak")]]
