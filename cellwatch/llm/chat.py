@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellwatch.llm.tables import saved, table
@@ -25,7 +25,7 @@ ROLES = ("system", "user", "assistant")
 #: Other names that exports use for the roles.
 ALIASES = {"human": "user", "prompter": "user", "bot": "assistant", "ai": "assistant", "gpt": "assistant", "model": "assistant"}
 MERGE, INSERT, RELABEL = 1.0, 2.0, 3.0
-#: Turn numbers per block.
+#: Turns per block.
 BLOCK = 1000
 
 # States: 0 before the first turn, then the role of the last turn plus one.
@@ -122,15 +122,15 @@ def render(turns: list[tuple[str | None, str | None]], start: int, stop: int, la
 def format_conversations(turns: DataFrame, block: int = BLOCK) -> DataFrame:
     """(conv_id, part, text, n_turns, n_changed) from turns (conv_id, turn, role, text).
 
-    A conversation comes as one part unless its turn numbers span several
-    blocks; its parts, in order, make up its text.  Turns are in the order of their number,
+    A conversation comes as one part unless it has more turns than a block;
+    its parts, in order, make up its text.  Turns are in the order of their number,
     null first, ties by role and text, and repeated rows are turns like any other.  Null texts are empty,
     unknown and null roles are relabelled, and turns without conv_id form one conversation.
     """
-    part = F.coalesce(F.floor(F.col("turn") / block), F.lit(0)).cast("long")
     key = F.struct("conv_id")  # equal even where the id is null
-    blocks = saved(turns.select(key.alias("conv"), part.alias("part"), F.struct(
-        F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text")).alias("t"))
+    turn = F.struct(F.col("turn").cast("long").alias("turn"), F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
+    rank = F.row_number().over(Window.partitionBy("conv").orderBy("t")) - 1  # streams through a conversation, however long
+    blocks = saved(turns.select(key.alias("conv"), turn.alias("t")).select("conv", "t", F.floor(rank / block).alias("part"))
         .groupBy("conv", "part").agg(F.sort_array(F.collect_list("t")).alias("turns")), "conversation_blocks")
 
     @F.pandas_udf("array<double>")

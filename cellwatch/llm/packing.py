@@ -12,6 +12,7 @@ open then take pieces of the next gathering.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -36,15 +37,22 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 @cache
 def encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary in a file of byte-pair ranks, read once per Python worker; no text counts as special."""
+    """The vocabulary in a file of byte-pair ranks, read once per Python worker.
+
+    Tokens that stand for themselves, such as the end of a text, come from the JSON file of the same name.
+    """
     with open(path, "rb") as f:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as f:
+        special = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks={k: v for k, v in ranks.items() if v not in special.values()}, special_tokens=special)
 
 
 def encode(text: str, path: str) -> bytes:
     """Token ids of a whole text as little-endian unsigned 32-bit numbers."""
-    return np.array(encoding(path).encode_ordinary(text), "<u4").tobytes()
+    known = encoding(path)
+    plain = not any(token in text for token in known.special_tokens_set)
+    return np.array(known.encode_ordinary(text) if plain else known.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 class OpenWindows:

@@ -109,8 +109,10 @@ class BlockReader(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if tag in ("body", "article", "main", "nav", "div") and self.hidden:  # a head or title that was never closed
-            self._close(next(i for i, e in enumerate(self.open) if e.tag in UNREAD))
+        if tag in ("body", "article", "main", "nav", "div") and self.hidden:
+            unread = [i for i, e in enumerate(self.open) if e.tag in UNREAD]
+            if tag == "body" or self.open[unread[-1]].tag in ("head", "title"):  # one that was never closed
+                self._close(unread[0])
         for i in range(len(self.open) - 1, max(len(self.open) - 4, -1), -1):
             if self.open[i].tag == tag and tag in REPEATED or self.open[i].tag == "p" and tag in BLOCKS:
                 self._close(i)

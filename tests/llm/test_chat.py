@@ -75,3 +75,10 @@ def test_odd_rows(spark):
     assert set(got) == {None, 2, 3, 4, 5} and all(legal(r.text) for r in got.values())
     assert got[3].text == "<|user|>x\nx<|end|><|assistant|><|end|>" and len(got[4].text) > 5 * 10 ** 6
     assert chat.format_conversations(df.limit(0)).collect() == []
+
+
+def test_the_size_of_turn_numbers_does_not_matter(spark):
+    """Made-up turns numbered by seconds, and many without a number."""
+    rows = [(1, 1_700_000_000 + 600 * i, (U, A)[i % 2], f"t{i}") for i in range(40)] + [(2, None, U, f"{i:04}") for i in range(2500)]
+    got = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id, r.part, r.n_turns) for r in got) == [(1, 0, 40), (2, 0, 1000), (2, 1, 1000), (2, 2, 500)]

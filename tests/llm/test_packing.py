@@ -16,12 +16,10 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-@pytest.mark.parametrize("text", ["", "a", " \n a  b ", "it's WE'LL 12ab 3,4 \xa0é　x", "日本 語\r\n\x1c \x85 ‍", "<|endoftext|> x"])
+@pytest.mark.parametrize("text", ["", "a", " \n a  b ", "it's WE'LL 12ab 3,4 \xa0é　x", "日本 語\r\n\x1c \x85 ‍", "<|endoftext|> x", "a <|endoftext|><|endoftext|>b <|endoftext"])
 def test_ids_equal_the_tokenizers(tokenizer, text):
     ids = np.frombuffer(packing.encode(text, FILE), "<u4").tolist()
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids

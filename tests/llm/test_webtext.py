@@ -68,3 +68,10 @@ def test_odd_rows(spark):
     assert len(texts) == 35 and [t for i, t in texts if i in (30, 31, 32)] == ["", "", ""]
     assert len({t for i, t in texts if i in (1, None)}) == 1
     assert webtext.extract_main_text(df.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("tag", ["noscript", "template", "svg"])
+def test_blocks_inside_hidden_elements_stay_hidden(tag):
+    page = f"<head><title>Made up</title><{tag}><div>not in the head</div></{tag}></head><body><p>one</p><{tag}><div>Enable scripts<p>now</p></div></{tag}><div>two</div>"
+    assert [b.text for b in webtext.blocks(page)] == ["one", "two"]
+    assert [b.text for b in webtext.blocks("<head><title>never closed<div>seen</div>")] == ["seen"]
