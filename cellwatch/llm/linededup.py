@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm.tables import saved, table, word_count, words
+from cellwatch.llm.tables import WORD, saved, table, word_count, words
 
 #: Documents that must share a template before it counts as recurring.
 MIN_DOCS = 3
@@ -50,10 +50,10 @@ def _parsed_lines(docs: DataFrame) -> DataFrame:
 
     Short lines have no leaf.
     """
-    lines = docs.select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = docs.select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.col("content").rlike(WORD))
     tokens = lines.select("doc", "doc_id", "line", _tokens(F.col("content")).alias("tokens"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))
-    return tokens.where(F.size("tokens") > 0).select(
+    return tokens.select(
         "doc", "doc_id", "line", F.when(F.size("tokens") > LEADING_TOKENS, leaf).alias("leaf"),
         F.xxhash64("tokens").alias("hash"))
 
