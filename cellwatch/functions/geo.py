@@ -116,10 +116,11 @@ def round_half_even(c, decimals: int = 3) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def ring_geojson(ring) -> Column:
-    """FeatureCollection text with one MultiPolygon feature wrapping ``ring``."""
+def ring_geojson(ring, *properties: str) -> Column:
+    """FeatureCollection text with one MultiPolygon feature wrapping ``ring``, which names the given columns as properties."""
     geometry = F.struct(F.lit("MultiPolygon").alias("type"),
                         F.array(F.array(_col(ring))).alias("coordinates"))
-    feature = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"))
+    named = [F.struct(*properties).alias("properties")] if properties else []
+    feature = F.struct(F.lit("Feature").alias("type"), *named, geometry.alias("geometry"))
     return F.to_json(F.struct(F.lit("FeatureCollection").alias("type"),
                               F.array(feature).alias("features")))

@@ -75,43 +75,37 @@ def footprint_geojson(footprints: DataFrame) -> DataFrame:
         "ticket_id", "sector", ring_geojson("ring").alias("geojson"))
 
 
-def sector_coverage_polygons(sectors: DataFrame, with_known: bool = False) -> DataFrame:
+def sector_coverage_polygons(sectors: DataFrame) -> DataFrame:
     """Wedge of every inventory row from its own position, azimuth and rounded TA."""
     rows = sectors.select("src_row", "site", "sector", "longitude", "latitude", "azimuth", "ta")
     return add_sector_ring(rows, "longitude", "latitude", "azimuth", round_half_even("ta", 3)).select(
-        "src_row", "site", "sector", "ring", *(["ring_known"] if with_known else []))
+        "src_row", "site", "sector", "ring")
 
 
 def province_footprint_collection(footprints_with_province: DataFrame,
                                   features_per_piece: int = 20_000) -> DataFrame:
-    """One FeatureCollection per province with every footprint feature of it.
-
-    A province may hold a large share of all tickets, so features are serialised
-    and joined in two steps: first within (province, bucket) groups of about
-    ``features_per_piece`` features each, spread over many tasks, then the
-    pieces of each province are concatenated.  The bucket count of a province
-    follows its feature count (from a small per-province count), so no task
-    serialises more than one piece.
+    """One FeatureCollection per province and report day with every footprint feature of it.
+
+    Tickets without a report time share a collection with a null day.  A busy day
+    is joined in two steps: first in hashed pieces of about
+    ``features_per_piece`` features each, spread over many tasks, then the pieces
+    are put together.
     """
-    rows = footprints_with_province.where(_known(footprints_with_province) & F.col("province").isNotNull())
+    rows = footprints_with_province.where(_known(footprints_with_province))
     geometry = F.struct(F.lit("MultiPolygon").alias("type"), F.array(F.array("ring")).alias("coordinates"))
     feature = F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.struct("ticket_id", "sector").alias("properties"),
         geometry.alias("geometry")))
-    featured = rows.select("province", feature.alias("feature"))
-    buckets = (featured.groupBy("province").agg(F.count("*").alias("_n"))
-               .select("province", F.ceil(F.col("_n") / F.lit(features_per_piece)).cast("long").alias("_b")))
-    bucket = F.pmod(F.xxhash64("feature"), F.col("_b"))
-    # One row per province, and a province is a two-character code: small by construction.
-    pieces = (featured.join(F.broadcast(buckets), "province")
-              .select("province", bucket.alias("bucket"), "feature")
-              .groupBy("province", "bucket")
-              .agg(F.count("*").alias("n"), F.concat_ws(",", F.collect_list("feature")).alias("piece")))
-    whole = (pieces.groupBy("province")
-             .agg(F.sum("n").alias("features"), F.concat_ws(",", F.collect_list("piece")).alias("body")))
+    featured = rows.select("province", "day", feature.alias("feature"))
+    sizes = featured.groupBy("province", "day").agg(F.ceil(F.count("*") / features_per_piece).alias("pieces")) \
+        .toDF("p", "d", "pieces")
+    pieces = (featured.join(sizes, F.col("province").eqNullSafe(F.col("p")) & F.col("day").eqNullSafe(F.col("d")))
+              .groupBy("province", "day", F.pmod(F.xxhash64("feature"), "pieces").alias("piece"))
+              .agg(F.count("*").alias("n"), F.concat_ws(",", F.collect_list("feature")).alias("body")))
+    whole = pieces.groupBy("province", "day").agg(F.sum("n").alias("features"), F.concat_ws(",", F.collect_list("body")).alias("body"))
     doc = F.concat(F.lit('{"type":"FeatureCollection","features":['), F.col("body"), F.lit("]}"))
-    return whole.select("province", F.col("features").cast("long").alias("features"), doc.alias("geojson"))
+    return whole.select("province", "day", "features", doc.alias("geojson"))
 
 
 def ticket_density_grid(enriched: DataFrame, cell_deg: float = 0.1) -> DataFrame:

@@ -88,30 +88,38 @@ FROM fp, range(1, 8) r(v) WHERE ring IS NOT NULL""")
 
 def ticket_footprint_geojson(spark: SparkSession, folder: str) -> DataFrame:
     """One GeoJSON FeatureCollection per footprint, also written one document per line."""
-    docs = G.footprint_geojson(G.ticket_footprints(inputs.enriched(spark, folder, keep_fill_flag=True), True))
+    docs = _computed_once(G.footprint_geojson(G.ticket_footprints(inputs.enriched(spark, folder, keep_fill_flag=True), True)),
+                          "ticket_footprints")
     sinks.write_text(docs, "geojson", work_path(spark, "ticket_footprints_geojson"))
     return docs
 
 
 def province_footprint_collection(spark: SparkSession, folder: str) -> DataFrame:
-    """One FeatureCollection per province, also written as one file per province."""
-    collections = G.province_footprint_collection(_footprints_with_province(inputs.enriched(spark, folder)))
-    sinks.write_text(collections, "geojson", work_path(spark, "province_footprints"), partition_by=["province"])
+    """One FeatureCollection per province and report day, also written as one file for each."""
+    collections = _computed_once(G.province_footprint_collection(_footprints_with_province(inputs.enriched(spark, folder))),
+                                 "province_collections")
+    sinks.write_text(collections, "geojson", work_path(spark, "province_footprints"), partition_by=["province", "day"])
     return collections
 
 
+def _computed_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table and read back, for a job that exports its documents and returns them too."""
+    path = work_path(df.sparkSession, name)
+    sinks.write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _footprints_with_province(enriched: DataFrame) -> DataFrame:
     rows = enriched.where(F.col("issue_type") == F.lit(KPI_TICKET)).select(
-        "province", "ticket_id", "sector", "longitude", "latitude", "azimuth", "ta")
+        "province", F.to_date("reported").alias("day"), "ticket_id", "sector", "longitude", "latitude", "azimuth", "ta")
     return add_sector_ring(rows, "longitude", "latitude", "azimuth", "ta").select(
-        "province", "ticket_id", "sector", "ring", "ring_known")
+        "province", "day", "ticket_id", "sector", "ring", "ring_known")
 
 
 def sector_coverage_polygons(spark: SparkSession, folder: str) -> DataFrame:
-    """Wedge of every inventory row, also written as one GeoJSON document per sector."""
-    polys = G.sector_coverage_polygons(inputs.sectors(spark, folder), with_known=True)
-    docs = polys.where(F.col("ring_known")).select(ring_geojson("ring").alias("geojson"))
-    polys = polys.drop("ring_known")
+    """Wedge of every inventory row, also written as one GeoJSON document per sector that names the sector and its row."""
+    polys = _computed_once(G.sector_coverage_polygons(inputs.sectors(spark, folder)), "sector_rings")
+    docs = polys.where("ring is not null").select(ring_geojson("ring", "sector", "src_row").alias("geojson"))
     sinks.write_text(docs, "geojson", work_path(spark, "sector_polygons"))
     return polys
 

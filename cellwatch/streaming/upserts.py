@@ -1,8 +1,10 @@
 """A keyed table that micro-batches keep up to date.
 
-Rows lie in hash buckets of their key.  A batch rewrites only the buckets it
+Rows lie in buckets named by the last bits of their key's hash.  A batch rewrites only the buckets it
 touches, as a new version beside the old one, and then publishes a small
-manifest that names the current version of every bucket.  Readers see the last
+manifest that names the current version of every bucket.  A bucket that grows past its size is
+split by further bits when it is rewritten, so the work of a batch follows its
+own rows and not those of the table.  Readers see the last
 published manifest: one row per key, however many batches came before.  A batch that stopped
 half-way has published nothing; when it runs again it starts from the same
 state and gives the same version.
@@ -10,12 +12,15 @@ state and gives the same version.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Bucket of rows without a key; they are kept as they are and never merged.
+#: Bits of the buckets for rows without a key.  Those rows are kept as they are and never merged, so every batch has its own bucket.
 NO_KEY = -1
-
+#: Rows of a bucket above which it is split.
+BUCKET_ROWS = 250_000
 
 def last_complete(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Number of the last completely written ``root/batch=<number>`` folder, or of the last one before a batch."""
@@ -28,41 +33,61 @@ def last_complete(spark: SparkSession, root: str, before: int | None = None) ->
 class UpsertTable:
     """The table at ``root``, one row per ``key``: the one with the greatest ``order`` columns, ties by the others."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: list[str], buckets: int = 32) -> None:
-        self.spark, self.root, self.key, self.order, self.buckets = spark, root, key, order, buckets
+    def __init__(self, spark: SparkSession, root: str, key: str, order: list[str], bucket_rows: int = BUCKET_ROWS) -> None:
+        self.spark, self.root, self.key, self.order, self.bucket_rows = spark, root, key, order, bucket_rows
 
-    def _published(self, before: int | None = None) -> int | None:
-        return last_complete(self.spark, f"{self.root}/manifests", before)
-
-    def _versions(self, number: int | None) -> dict[int, int]:
-        """Batch that wrote the current version of each bucket; at most one entry per bucket."""
+    def _buckets(self, before: int | None = None) -> dict[tuple[int, int], tuple[int, int]]:
+        """Version and rows of each bucket (bits, number) as last published; one small entry per bucket."""
+        number = last_complete(self.spark, f"{self.root}/manifests", before)
         if number is None:
             return {}
-        return {r.bucket: r.version for r in self.spark.read.parquet(f"{self.root}/manifests/batch={number}").collect()}
+        return {(r.bits, r.number): (r.version, r.rows) for r in self.spark.read.parquet(f"{self.root}/manifests/batch={number}").collect()}
 
-    def _rows(self, versions: dict[int, int]) -> DataFrame | None:
-        paths = [f"{self.root}/data/version={v}/bucket={b}" for b, v in sorted(versions.items())]
+    def _rows(self, buckets: dict[tuple[int, int], tuple[int, int]]) -> DataFrame | None:
+        paths = [f"{self.root}/data/version={v}/bits={bits}/number={n}" for (bits, n), (v, rows) in sorted(buckets.items()) if rows]
         return self.spark.read.parquet(*paths) if paths else None
 
+    def _placed(self, rows: DataFrame, buckets: list[tuple[int, int, int]]) -> DataFrame:
+        """The rows of ``buckets`` (bits, number, further bits to split by), each with the bucket it goes to."""
+        number = F.expr(f"pmod(xxhash64(`{self.key}`), shiftleft(1L, bits))")
+        depths = F.array(*[F.lit(bits) for bits in sorted({b[0] for b in buckets})])
+        # One small row per bucket; the caller holds the same list.
+        known = F.broadcast(self.spark.createDataFrame(buckets, "bits int, number long, more int"))
+        found = (rows.where(F.col(self.key).isNotNull()).withColumn("bits", F.explode(depths)).withColumn("number", number)
+                 .join(known, ["bits", "number"]))
+        return found.withColumn("bits", F.col("bits") + F.col("more")).withColumn("number", number).select("bits", "number", *rows.columns)
+
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Apply ``rows`` as batch number ``batch``; numbers must rise, and a repeated one replaces itself."""
-        bucket = F.when(F.col(self.key).isNull(), NO_KEY).otherwise(F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
-        marked = rows.withColumn("bucket", bucket)
-        versions = self._versions(self._published(before=batch))
-        touched = {r.bucket for r in marked.select("bucket").distinct().collect()}
-        old = self._rows({b: v for b, v in versions.items() if b in touched})
-        if old is not None:
-            marked = marked.unionByName(old.withColumn("bucket", bucket))
-        others = [c for c in rows.columns if c != self.key and c not in self.order]
-        newest = (marked.where(F.col(self.key).isNotNull()).groupBy("bucket", self.key)
-                  .agg(F.max(F.struct(*self.order, *others)).alias("row")).select("bucket", self.key, "row.*"))
-        kept = newest.unionByName(marked.where(F.col(self.key).isNull()).select(newest.columns))
-        kept.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/version={batch}")
-        versions |= dict.fromkeys(touched, batch)
-        (self.spark.createDataFrame(sorted(versions.items()), "bucket int, version long").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.root}/manifests/batch={batch}"))
+        buckets = self._buckets(before=batch)
+        whole = [b for b in buckets if b[0] != NO_KEY] or [(0, 0)]
+        arrived = {(r.bits, r.number): r["count"] for r in self._placed(rows, [(*b, 0) for b in whole])
+                   .groupBy("bits", "number").count().collect()}
+        old = self._rows({b: buckets[b] for b in arrived if b in buckets})
+        split = []
+        for b, new in arrived.items():
+            filled = (new + buckets.get(b, (0, 0))[1]) / self.bucket_rows
+            split.append((*b, max(0, math.ceil(math.log2(filled)))))
+        unkeyed = rows.where(F.col(self.key).isNull()).select(
+            F.lit(NO_KEY).alias("bits"), F.lit(batch).cast("long").alias("number"), *rows.columns)
+        kept = unkeyed
+        if split:
+            others = [c for c in rows.columns if c != self.key and c not in self.order]
+            merged = self._placed(rows if old is None else rows.unionByName(old), split)
+            kept = (merged.groupBy("bits", "number", self.key).agg(F.max(F.struct(*self.order, *others)).alias("row"))
+                    .select("bits", "number", self.key, "row.*").unionByName(unkeyed))
+        data = f"{self.root}/data/version={batch}"
+        kept.hint("rebalance", "bits", "number").write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy("bits", "number").parquet(data)
+        for bits, number, more in split:
+            buckets.pop((bits, number), None)
+            buckets |= {(bits + more, number + (i << bits)): (batch, 0) for i in range(1 << more)}
+        written = self.spark.read.schema("bits int, number long").parquet(data).groupBy("bits", "number").count()
+        buckets |= {(r.bits, r.number): (batch, r["count"]) for r in written.collect()}
+        (self.spark.createDataFrame([(*b, *v) for b, v in sorted(buckets.items())], "bits int, number long, version long, rows long")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifests/batch={batch}"))
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         """The table as last published; before the first batch that had rows an empty one of ``schema``, or None without it."""
-        rows = self._rows(self._versions(self._published()))
+        rows = self._rows(self._buckets())
         return self.spark.createDataFrame([], schema) if rows is None and schema else rows

@@ -1,5 +1,10 @@
 """Ticket CSV files: record borders, broken quotes and types.  All files are made up for the tests."""
 
+import random
+import re
+
+import pytest
+
 from cellwatch.plans import feeds
 from cellwatch.sources import exports as X
 
@@ -28,3 +33,49 @@ def test_time_pattern(spark, tmp_path):
     (tmp_path / "c.csv").write_text(HEADER + "\n" + record(1, time="2024-03-07 09:05"), encoding="utf-8")
     (row,) = feeds.ingest_ticket_csv_files(spark, str(tmp_path), "yyyy-MM-dd HH:mm").collect()
     assert (row.reported.day, row.reported.hour) == (7, 9)
+
+
+def read_by_hand(text):
+    """(line number, record), character by character from one record to the next."""
+    out, at, text = [], 0, text if text.endswith("\n") else text + "\n"
+    while at < len(text):
+        i = at
+        while True:
+            if text[i] == '"':
+                closed = re.compile(r'(?:[^"]|"")*"(?!")').match(text, i + 1)
+                if not closed or text[closed.end()] not in ",\n":
+                    i = text.index("\n", i)
+                    break
+                i = closed.end()
+            else:
+                i = min(text.index("\n", i), text.find(",", i) if "," in text[i:] else len(text))
+            if text[i] == "\n":
+                break
+            i += 1
+        out.append((text.count("\n", 0, at) + 1, text[at:i]))
+        at = i + 1
+    return out
+
+
+@pytest.mark.parametrize("part_size", [24, 1 << 20])
+def test_files_are_read_in_parts(spark, tmp_path, monkeypatch, part_size):
+    # Made-up files of quotes, commas and line ends, so that parts begin in every state.
+    rng = random.Random(3)
+    texts = {f"{i}.csv": "".join(rng.choices(['"', ",", "\n", "a", '""', '"b\nc",'], [3, 3, 3, 3, 1, 2], k=rng.choice([5, 60, 120])))
+             for i in range(12)}
+    texts |= {"open.csv": 'a,"b\n' + "c\n" * 50, "long.csv": 'a,"b\n' + 'c""\n' * 30 + '",d\ne', "late.csv": 'a,"b\n' + "c\n" * 50 + '"d\n"e\nf"'}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    read = X._stored_lines
+
+    def in_parts(*args):
+        usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part_size)
+        try:
+            return read(*args)
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+    monkeypatch.setattr(X, "_stored_lines", in_parts)
+    got = sorted(tuple(r) for r in X.csv_file_records(spark, str(tmp_path)).collect())
+    assert got == sorted((name, *r) for name, text in texts.items() for r in read_by_hand(text))

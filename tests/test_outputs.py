@@ -84,11 +84,11 @@ def test_footprint_geojson_parses_to_the_ring(spark, sf0001):
 
 def test_province_collection_holds_every_footprint(spark, sf0001):
     enriched = inputs.enriched(spark, sf0001)
-    want = {r.province: r["count"] for r in enriched.where(
+    want = {(r.province, r.day): r["count"] for r in enriched.where(
         (F.col("issue_type") == "KPI_TT") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-        & F.col("ta").isNotNull()).groupBy("province").count().collect()}
+        & F.col("ta").isNotNull()).groupBy("province", F.to_date("reported").alias("day")).count().collect()}
     got = geo.province_footprint_collection(spark, sf0001).collect()
-    assert {r.province: r.features for r in got} == want
+    assert {(r.province, r.day): r.features for r in got} == want and len(got) == len(want)
     for r in got:
         doc = json.loads(r.geojson)
         assert doc["type"] == "FeatureCollection" and len(doc["features"]) == r.features
@@ -141,7 +141,25 @@ def test_province_collection_pieces_do_not_change_documents(spark, sf0001):
     fps = _footprints_with_province(inputs.enriched(spark, sf0001))
 
     def features(df):
-        return {r.province: sorted(json.dumps(f, sort_keys=True) for f in json.loads(r.geojson)["features"])
+        return {(r.province, r.day): sorted(json.dumps(f, sort_keys=True) for f in json.loads(r.geojson)["features"])
                 for r in df.collect()}
     assert features(G.province_footprint_collection(fps, features_per_piece=3)) == \
         features(G.province_footprint_collection(fps))
+
+
+def test_tickets_without_a_report_time_have_their_own_collection(spark):
+    # Made-up footprints.
+    from cellwatch.operators import geo as G
+    ring = [[1.0, 2.0], [1.5, 2.0], [1.0, 2.0]]
+    rows = spark.createDataFrame([("KH", None, "1", "s", ring), ("KH", None, None, "s", ring), ("KH", "2024-03-05", "2", "s", ring)],
+                                 "province string, day string, ticket_id string, sector string, ring array<array<double>>")
+    got = {(r.province, r.day): r for r in G.province_footprint_collection(rows).collect()}
+    assert {k: r.features for k, r in got.items()} == {("KH", None): 2, ("KH", "2024-03-05"): 1}
+    assert json.loads(got["KH", "2024-03-05"].geojson)["features"][0]["properties"] == {"ticket_id": "2", "sector": "s"}
+
+
+def test_coverage_documents_name_their_sector(spark):
+    from cellwatch.functions.geo import ring_geojson
+    (row,) = spark.createDataFrame([("KH01A", 7, [[1.0, 2.0]])], "sector string, src_row long, ring array<array<double>>") \
+        .select(ring_geojson("ring", "sector", "src_row").alias("doc")).collect()
+    assert json.loads(row.doc)["features"][0]["properties"] == {"sector": "KH01A", "src_row": 7}

@@ -114,7 +114,7 @@ def test_alert_stream_restarts(spark, sf0001, tmp_path):
 
 def test_a_half_written_batch_is_replayed(spark, tmp_path):
     # Made-up states; a second batch stops after its data but before its manifest.
-    table = UpsertTable(spark, str(tmp_path), "k", ["at"], buckets=4)
+    table = UpsertTable(spark, str(tmp_path), "k", ["at"], bucket_rows=2)
     frame = lambda rows: spark.createDataFrame(rows, "k string, at int, v string")
     assert table.read() is None
     table.merge(frame([("a", 2, "x"), ("b", 1, "y"), (None, 1, "n"), (None, 1, "n")]), 0)
@@ -137,3 +137,16 @@ def test_a_half_written_batch_is_replayed(spark, tmp_path):
 def test_tables_are_empty_before_the_first_rows(spark, tmp_path):
     assert ST.read_current_state(spark, str(tmp_path)).columns == list(TICKET_COLUMNS)
     assert ST.read_upserted(spark, str(tmp_path)).count() == 0
+
+
+def test_a_small_batch_rewrites_a_small_part_of_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "k", ["at"], bucket_rows=100)
+    numbers = lambda *span: spark.range(*span).select(F.col("id").cast("string").alias("k"), F.lit(span[0]).alias("at"))
+    table.merge(numbers(0, 500), 0)
+    few = len(table._buckets())
+    table.merge(numbers(400, 3000), 1)
+    assert len(table._buckets()) > 3 * few  # buckets are split as the table grows
+    table.merge(numbers(2999, 3001), 2)
+    assert spark.read.parquet(str(tmp_path / "data" / "version=2")).count() <= 2 * 100 + 1
+    assert _rows(table.read()) == sorted([(str(i), 0) for i in range(400)] + [(str(i), 400) for i in range(400, 2999)]
+                                         + [("2999", 2999), ("3000", 2999)], key=repr)
