@@ -5,7 +5,8 @@ kept as a short code of its residual, one codeword per subspace.  A vector looks
 through the lists of its nearest centroids: table lookups give its product with
 each coded vector, a bound derived from that vector's own quantisation error
 discards what can't reach the threshold, and exact cosines settle the rest.  So the
-number of lists probed is the only thing that can cost a link.
+number of lists probed is the only thing that can cost a link.  It grows with the
+number of lists, which keeps the share of links found steady; probing all lists finds every link.
 
 Lists are dealt out in blocks of members and of searchers, so a crowded list is
 shared by many tasks.  A block reports counts of links and only as many links as it takes to keep
@@ -28,8 +29,9 @@ from cellwatch.operators.graph import connected_components
 MIN_COSINE = 0.9
 #: Vectors the centroids and codewords are fitted on, about.
 SAMPLE = 20_000
-#: Lists searched per vector.  Two in isotropic data at the threshold meet in the first eight in over 95 % of cases.
-PROBES = 8
+#: Lists searched per vector, times the cube root of their number.  Two vectors in isotropic data at the threshold
+#: meet in them in over 99 % of cases, from thousands of vectors to tens of millions.
+PROBES = 2.3
 SUBSPACES = 8
 CODEWORDS = 256
 #: Members and searchers of one list that meet in one task.
@@ -37,6 +39,11 @@ MEMBERS = 1024
 SEARCHERS = 8192
 
 
+def usual_probes(lists: int) -> int:
+    """Lists to search per vector out of ``lists``."""
+    return max(8, math.ceil(PROBES * lists ** (1 / 3)))
+
+
 def nearest(points: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
     """Indexes of the ``n`` nearest centres, nearest first, ties by index."""
     found = []
@@ -129,12 +136,13 @@ def block_links(members: pd.DataFrame, searchers: pd.DataFrame, quantiser: Quant
     return pd.concat([empty, totals[totals["n"] > 0], together]).astype(empty.dtypes.to_dict())
 
 
-def _links(classes: DataFrame, cosine: float, probes: int) -> DataFrame:
+def _links(classes: DataFrame, cosine: float, probes: int | None) -> DataFrame:
     """Link counts and links between classes (id, unit, copies) of different vectors; as in ``block_links``."""
     sample = hash_sample(classes.select("id", "unit"), "id", SAMPLE).toPandas().sort_values("id")
     n = classes.count()
     quantiser = Quantiser.fit(np.stack(sample["unit"]), math.isqrt(n) + 1) if n else None
-    probes = min(probes, math.isqrt(n) + 1, max(len(sample), 1))
+    lists = min(math.isqrt(n) + 1, max(len(sample), 1))
+    probes = min(probes or usual_probes(lists), lists)
 
     def route(batches):
         for b in batches:
@@ -161,14 +169,16 @@ def _links(classes: DataFrame, cosine: float, probes: int) -> DataFrame:
         lambda a, b: block_links(a, b, quantiser, cosine), "a long, b long, n long")
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, probes: int = PROBES) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, probes: int | None = None) -> DataFrame:
     """(vec_id, n_links, component_id, kept), one row per row of ``vectors`` (vec_id, embedding).
 
     n_links counts the other vectors within ``cosine``, component_id is the smallest
     vec_id reachable by links, and kept marks the rows that have it.  Null and
     zero vectors, those with null or non-finite components and rows without vec_id link
-    with nothing.  Equal vectors are compared as one and counted as many; a
-    repeated row is no other vector.  All usable vectors must have the same length.
+    with nothing, and neither do those of another length than most (of equally frequent lengths the
+    smallest counts).  Equal vectors are compared as one and counted as many; a
+    repeated row is no other vector.  ``probes`` as large as the number of lists, the square root
+    of that of the vectors, finds every link, at a cost that grows with the square of the table.
     """
     vector = F.col("embedding").cast("array<double>")
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
@@ -176,7 +186,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, probe
     rows = saved(vectors.select(F.col("vec_id").cast("long"), vector.alias("v"))
                  .select("vec_id", F.when(usable & F.col("vec_id").isNotNull(), F.col("v")).alias("v"))
                  .select("vec_id", F.when(length > 0, F.transform("v", lambda x: x / length)).alias("unit")), "unit_vectors")
-    classes = saved(rows.where("unit is not null").distinct().groupBy("unit")
+    lengths = rows.where("unit is not null").groupBy(F.size("unit").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    classes = saved(rows.where(F.size("unit") == (lengths.length if lengths else 0)).distinct().groupBy("unit")
                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).select("id", "unit", "copies"), "vector_classes")
     links = saved(_links(classes, cosine, probes), "vector_links")
     groups = connected_components(links.where("b is not null"))

@@ -69,3 +69,22 @@ def test_odd_rows(spark):
         [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True), (None, 0, None, True)]
         + [(i, 0, i, True) for i in range(5, 11)], key=str)
     assert vectors.near_duplicate_vectors(df.limit(0)).collect() == []
+
+
+def test_vectors_of_another_length_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [0.0, 0.0, 3.0])]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 1, True), (2, 1, 2, True), (3, 0, 3, True), (4, 1, 2, False), (5, 0, 5, True)]
+
+
+@pytest.mark.parametrize("n", [2_000, 2_000_000, 20_000_000])
+def test_probing_finds_links_in_tables_of_any_size(n):
+    """Pairs at the threshold, among as many lists as a table of ``n`` vectors has."""
+    rng = np.random.default_rng(5)
+    units = lambda k: (lambda v: v / np.linalg.norm(v, axis=1)[:, None])(rng.normal(size=(k, 64)))
+    centres = vectors.k_means(units(min(n, vectors.SAMPLE)), int(n ** 0.5) + 1, rounds=2)
+    one = units(1000)
+    other = np.array([at_cosine(rng, v, 0.9) for v in one])
+    probes = vectors.usual_probes(len(centres))
+    a, b = vectors.nearest(one, centres, probes), vectors.nearest(other, centres, probes)
+    assert ((a == b[:, :1]).any(1) | (b == a[:, :1]).any(1)).mean() >= 0.98
