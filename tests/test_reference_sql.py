@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-MODULES = ["tickets", "geo", "kpi", "quality", "feeds", "streams", "coverage", "outages"]
+MODULES = ["tickets", "geo", "kpi", "quality", "feeds", "streams", "coverage", "outages", "overview"]
 
 
 def _cases():
