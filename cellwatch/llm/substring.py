@@ -1,12 +1,13 @@
 """Removing passages that repeat across documents, word by word exact.
 
-Windows of ``window`` words are the edges of a De Bruijn graph of the corpus, and
-a document is a path through it.  Paths are cut where the smallest hash of the
+Windows of ``window`` words could be drawn as the edges of a De Bruijn graph, with a
+document as a path through it.  No such graph is built here: only its edges are
+compared.  Paths are cut where the smallest hash of the
 short word groups inside the windows changes.  Equal windows have equal smallest
 hashes, so every piece of path goes to the task of its hash (the way large
-genome graphs are compacted), and one shuffle brings all occurrences of a window
+genome graphs are partitioned), and one shuffle brings all occurrences of a window
 together without a row per window.  There, edges that an earlier document has
-already are marked, and neighbouring ones compact into spans.
+already are marked, and neighbouring ones are joined into spans.
 
 Hashes only find repeats.  Every span names the place it repeats; the words there
 are fetched and compared with the span's own before anything is removed.
