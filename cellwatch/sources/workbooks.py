@@ -121,7 +121,7 @@ def _row_decoder(names: list[str]):
     """Rows of every workbook in chunks, each file's cells put in the order of ``names`` by its own header."""
     def decode(batches):
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for path, content, place in zip(pdf["path"], pdf["content"], pdf["file_index"]):
                 rows = sheet_rows(content)
                 own = {name: i for i, name in enumerate(next(rows, []))}
                 places = [own.get(name) for name in names]
@@ -130,7 +130,7 @@ def _row_decoder(names: list[str]):
                              for row in itertools.islice(rows, ROWS_PER_CHUNK)]
                     if not cells:
                         break
-                    yield pd.DataFrame({"path": path, "row": range(start, start + len(cells)), "cells": cells})
+                    yield pd.DataFrame({"path": path, "file_index": place, "row": range(start, start + len(cells)), "cells": cells})
 
     return decode
 
@@ -148,13 +148,16 @@ def workbook_headers(files: DataFrame) -> list[str]:
 
 
 def workbook_cells(files: DataFrame, names: list[str]) -> DataFrame:
-    """(src_row, cells) of every data row, in file-then-row order through ``src_row``; cells in the order of ``names``."""
+    """(src_row, cells) of every data row, in file-then-row order through ``src_row``; cells in the order of ``names``.
+
+    Files get their place before they are decoded, from a short broadcast row
+    for each, so decoded rows are never shuffled.
+    """
     order = files.select("path").withColumn(
-        "file_index", F.dense_rank().over(Window.orderBy("path")) - 1)
-    rows = files.select("path", "content").mapInPandas(_row_decoder(names), "path string, row long, cells array<string>")
-    return (rows.join(order, "path")
-            .select((F.col("file_index") * F.lit(ROWS_PER_SHEET_LIMIT) + F.col("row")).alias("src_row"),
-                    "path", "cells"))
+        "file_index", F.dense_rank().over(Window.orderBy("path")).cast("long") - 1)
+    rows = files.select("path", "content").join(F.broadcast(order), "path").mapInPandas(
+        _row_decoder(names), "path string, file_index long, row long, cells array<string>")
+    return rows.select((F.col("file_index") * F.lit(ROWS_PER_SHEET_LIMIT) + F.col("row")).alias("src_row"), "path", "cells")
 
 
 def _serial_or_text_time(c):
