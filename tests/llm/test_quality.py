@@ -44,6 +44,13 @@ def test_verdicts(spark):
     assert [rows[i].base_failed for i in range(60, 65)] == [False, False, True, True, True]
 
 
+def test_references_count_every_labelled_document(spark):
+    docs = spark.range(45_000).selectExpr("id as doc_id", "if(id % 5 = 0, 'the OF', 'the in') as text", "if(id % 9 = 0, null, 'en') as lang")
+    [found] = quality.language_references(docs)
+    assert found.lang == "en" and found.words == {"the": 0.5, "in": 0.4, "of": 0.1}
+    assert found.classes == [16_000 / 240_000, 0, 0, 0, 224_000 / 240_000]
+
+
 def test_odd_rows(spark):
     docs = odd_docs(spark)
     got = quality.judge_quality(docs)
