@@ -57,6 +57,16 @@ class UpsertTable:
                  .join(known, ["bits", "number"]))
         return found.withColumn("bits", F.col("bits") + F.col("more")).withColumn("number", number).select("bits", "number", *rows.columns)
 
+    def _merged(self, rows: DataFrame, buckets: list[tuple[int, int, int]]) -> DataFrame:
+        """One row per key of ``buckets``, each with the bucket it goes to.
+
+        Rows travel once, to their bucket, and are sorted once, by bucket and
+        key: merging and writing both need no more.
+        """
+        others = [c for c in rows.columns if c != self.key and c not in self.order]
+        return (self._placed(rows, buckets).repartition("bits", "number").groupBy("bits", "number", self.key)
+                .agg(F.max(F.struct(*self.order, *others)).alias("row")).select("bits", "number", self.key, "row.*"))
+
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Apply ``rows`` as batch number ``batch``; numbers must rise, and a repeated one replaces itself."""
         buckets = self._buckets(before=batch)
@@ -68,17 +78,13 @@ class UpsertTable:
         for b, new in arrived.items():
             filled = (new + buckets.get(b, (0, 0))[1]) / self.bucket_rows
             split.append((*b, max(0, math.ceil(math.log2(filled)))))
+        data = f"{self.root}/data/version={batch}"
         unkeyed = rows.where(F.col(self.key).isNull()).select(
             F.lit(NO_KEY).alias("bits"), F.lit(batch).cast("long").alias("number"), *rows.columns)
-        kept = unkeyed
+        unkeyed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bits", "number").parquet(data)
         if split:
-            others = [c for c in rows.columns if c != self.key and c not in self.order]
-            merged = self._placed(rows if old is None else rows.unionByName(old), split)
-            kept = (merged.groupBy("bits", "number", self.key).agg(F.max(F.struct(*self.order, *others)).alias("row"))
-                    .select("bits", "number", self.key, "row.*").unionByName(unkeyed))
-        data = f"{self.root}/data/version={batch}"
-        kept.hint("rebalance", "bits", "number").write.mode("overwrite").option("partitionOverwriteMode", "static") \
-            .partitionBy("bits", "number").parquet(data)
+            merged = self._merged(rows if old is None else rows.unionByName(old), split)
+            merged.write.mode("append").partitionBy("bits", "number").parquet(data)
         for bits, number, more in split:
             buckets.pop((bits, number), None)
             buckets |= {(bits + more, number + (i << bits)): (batch, 0) for i in range(1 << more)}

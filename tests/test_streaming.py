@@ -150,3 +150,11 @@ def test_a_small_batch_rewrites_a_small_part_of_a_large_table(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "data" / "version=2")).count() <= 2 * 100 + 1
     assert _rows(table.read()) == sorted([(str(i), 0) for i in range(400)] + [(str(i), 400) for i in range(400, 2999)]
                                          + [("2999", 2999), ("3000", 2999)], key=repr)
+
+
+def test_merged_rows_travel_and_are_sorted_once(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "k string, at int, v string")
+    merged = UpsertTable(spark, str(tmp_path), "k", ["at"])._merged(rows, [(0, 0, 1)])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+    assert sorted((r.k, r.at, r.v) for r in merged.collect()) == [("a", 2, "y"), ("b", 1, "z")]
