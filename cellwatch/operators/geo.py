@@ -89,20 +89,22 @@ def province_footprint_collection(footprints_with_province: DataFrame,
     Tickets without a report time share a collection with a null day.  A busy day
     is joined in two steps: first in hashed pieces of about
     ``features_per_piece`` features each, spread over many tasks, then the pieces
-    are put together.
+    are put together.  Rings travel to their piece as numbers, half as long as
+    their text, which is written there.
     """
-    rows = footprints_with_province.where(_known(footprints_with_province))
+    rows = footprints_with_province.where(_known(footprints_with_province)).select("province", "day", "ticket_id", "sector", "ring")
+    # One short row per province and day.
+    sizes = F.broadcast(rows.groupBy("province", "day").agg(F.ceil(F.count("*") / features_per_piece).alias("pieces")).toDF("p", "d", "pieces"))
+    dealt = (rows.join(sizes, F.col("province").eqNullSafe(F.col("p")) & F.col("day").eqNullSafe(F.col("d")))
+             .select(*rows.columns, F.pmod(F.xxhash64("ticket_id", "sector", "ring"), "pieces").alias("piece"))
+             .repartition("province", "day", "piece"))
     geometry = F.struct(F.lit("MultiPolygon").alias("type"), F.array(F.array("ring")).alias("coordinates"))
     feature = F.to_json(F.struct(
         F.lit("Feature").alias("type"),
         F.struct("ticket_id", "sector").alias("properties"),
         geometry.alias("geometry")))
-    featured = rows.select("province", "day", feature.alias("feature"))
-    sizes = featured.groupBy("province", "day").agg(F.ceil(F.count("*") / features_per_piece).alias("pieces")) \
-        .toDF("p", "d", "pieces")
-    pieces = (featured.join(sizes, F.col("province").eqNullSafe(F.col("p")) & F.col("day").eqNullSafe(F.col("d")))
-              .groupBy("province", "day", F.pmod(F.xxhash64("feature"), "pieces").alias("piece"))
-              .agg(F.count("*").alias("n"), F.concat_ws(",", F.collect_list("feature")).alias("body")))
+    pieces = dealt.groupBy("province", "day", "piece").agg(
+        F.count("*").alias("n"), F.concat_ws(",", F.collect_list(feature)).alias("body"))
     whole = pieces.groupBy("province", "day").agg(F.sum("n").alias("features"), F.concat_ws(",", F.collect_list("body")).alias("body"))
     doc = F.concat(F.lit('{"type":"FeatureCollection","features":['), F.col("body"), F.lit("]}"))
     return whole.select("province", "day", "features", doc.alias("geojson"))

@@ -57,12 +57,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_text(df: DataFrame, column: str, path: str, partition_by: list[str] | None = None) -> None:
-    """One line per row holding ``column`` (for example a GeoJSON document)."""
+    """One line per row holding ``column`` (for example a GeoJSON document).
+
+    Documents are written by the tasks that hold them: they are long, and a
+    partition gets few of them.
+    """
     cols = [column] + (partition_by or [])
-    if partition_by:
-        _rebalanced(df.select(*cols), partition_by).write.mode("overwrite").partitionBy(*partition_by).text(path)
-    else:
-        df.select(*cols).write.mode("overwrite").text(path)
+    df.select(*cols).write.mode("overwrite").partitionBy(*(partition_by or [])).text(path)
 
 
 def write_by_day(df: DataFrame, path: str, ts: str = "reported", day_column: str = "report_day") -> None:

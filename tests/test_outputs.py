@@ -163,3 +163,13 @@ def test_coverage_documents_name_their_sector(spark):
     (row,) = spark.createDataFrame([("KH01A", 7, [[1.0, 2.0]])], "sector string, src_row long, ring array<array<double>>") \
         .select(ring_geojson("ring", "sector", "src_row").alias("doc")).collect()
     assert json.loads(row.doc)["features"][0]["properties"] == {"sector": "KH01A", "src_row": 7}
+
+
+def test_footprints_travel_to_their_piece_and_their_collection_only(spark):
+    # Made-up footprints.
+    from cellwatch.operators import geo as G
+    rows = spark.createDataFrame([("KH", "2024-03-05", "2", "s", [[1.0, 2.0]])],
+                                 "province string, day string, ticket_id string, sector string, ring array<array<double>>")
+    plan = G.province_footprint_collection(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") + plan.count("Exchange SinglePartition") == 3  # one of them counts
+    assert "SortMergeJoin" not in plan
