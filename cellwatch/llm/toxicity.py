@@ -122,7 +122,7 @@ def clear_words(token: str, letters: LetterModel) -> Sequence[str]:
     """The words behind a run of characters without blanks, or behind a row of single characters."""
     token = token.lower().strip(MARKS)
     if token.isalpha() and not THRICE.search(token):
-        return (token,)
+        return [token]
     if token not in letters.restored:
         if len(letters.restored) >= REMEMBERED:
             letters.restored.clear()
