@@ -81,7 +81,7 @@ class UpsertTable:
         data = f"{self.root}/data/version={batch}"
         unkeyed = rows.where(F.col(self.key).isNull()).select(
             F.lit(NO_KEY).alias("bits"), F.lit(batch).cast("long").alias("number"), *rows.columns)
-        unkeyed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bits", "number").parquet(data)
+        unkeyed.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bits", "number").parquet(data)
         if split:
             merged = self._merged(rows if old is None else rows.unionByName(old), split)
             merged.write.mode("append").partitionBy("bits", "number").parquet(data)
